@@ -12,10 +12,20 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """Text of ``<name>.sql`` in this package."""
-    return (_HERE / f"{name}.sql").read_text()
+    """Text of ``<name>.sql`` in this package.
+
+    A line ``-- include: other`` is replaced by the text of ``other.sql``, so
+    queries over the same derived inputs share one definition of them.
+    """
+    lines = []
+    for line in (_HERE / f"{name}.sql").read_text().splitlines():
+        if line.startswith("-- include: "):
+            lines.append(reference_sql(line.removeprefix("-- include: ").strip()))
+        else:
+            lines.append(line)
+    return "\n".join(lines)
 
 
 def available() -> list[str]:
     """Names of all reference SQL files."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("common_"))
