@@ -226,8 +226,8 @@ def courier_job(spark: SparkSession, couriers: DataFrame, feed: DataFrame, root:
 
 # --------------------------------------------------------------------------- query entry points
 
-def _wh(spark: SparkSession) -> CourierWarehouse:
-    return CourierWarehouse(warehouse_root(spark))
+def _wh(spark: SparkSession, folder: str) -> CourierWarehouse:
+    return CourierWarehouse(warehouse_root(spark, folder))
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -235,15 +235,15 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_couriers(spark, read_table(spark, folder, "couriers"), _wh(spark))
+    return stage_couriers(spark, read_table(spark, folder, "couriers"), _wh(spark, folder))
 
 
 def run_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    return stage_deliveries(spark, _feed(spark, folder), _wh(spark))
+    return stage_deliveries(spark, _feed(spark, folder), _wh(spark, folder))
 
 
 def run_delivery_bookmark(spark: SparkSession, folder: str) -> DataFrame:
-    wh = _wh(spark)
+    wh = _wh(spark, folder)
     stage_deliveries(spark, _feed(spark, folder), wh)
     marks = spark.read.schema(BOOKMARK_SCHEMA).parquet(wh.bookmarks)
     return (marks.where(F.col("src_name") == DELIVERIES_SRC)
@@ -252,7 +252,7 @@ def run_delivery_bookmark(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _detail(spark: SparkSession, folder: str):
-    wh = _wh(spark)
+    wh = _wh(spark, folder)
     stage_couriers(spark, read_table(spark, folder, "couriers"), wh)
     stage_deliveries(spark, _feed(spark, folder), wh)
     return load_detail_layer(spark, wh)
@@ -271,12 +271,12 @@ def run_dds_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_courier_order_payouts(spark: SparkSession, folder: str) -> DataFrame:
-    return courier_order_payouts(stage_deliveries(spark, _feed(spark, folder), _wh(spark)))
+    return courier_order_payouts(stage_deliveries(spark, _feed(spark, folder), _wh(spark, folder)))
 
 
 def run_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return courier_job(spark, read_table(spark, folder, "couriers"), _feed(spark, folder),
-                       warehouse_root(spark))
+                       warehouse_root(spark, folder))
 
 
 def run_deliveries_unknown_courier(spark: SparkSession, folder: str) -> DataFrame:

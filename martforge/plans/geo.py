@@ -279,14 +279,14 @@ def run_user_local_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_user_geo_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The user geo job: build the user mart and overwrite its lake folder."""
-    path = table_path(warehouse_root(spark), "lake_marts", "user_geo_mart")
+    path = table_path(warehouse_root(spark, folder), "lake_marts", "user_geo_mart")
     overwrite(user_geo_mart(_inputs(spark, folder).summary()), path)
     return spark.read.parquet(path)
 
 
 def run_zone_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The zone job: build the zone mart and overwrite its lake folder."""
-    path = table_path(warehouse_root(spark), "lake_marts", "zone_activity_mart")
+    path = table_path(warehouse_root(spark, folder), "lake_marts", "zone_activity_mart")
     overwrite(zone_activity_mart(_inputs(spark, folder).placed), path)
     return spark.read.parquet(path)
 
@@ -298,7 +298,7 @@ def run_nearby_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def run_friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendation job: suggest friends and overwrite its lake folder."""
     g = _inputs(spark, folder)
-    path = table_path(warehouse_root(spark), "lake_marts", "friend_recommendations")
+    path = table_path(warehouse_root(spark, folder), "lake_marts", "friend_recommendations")
     summary = g.summary().checkpoint(eager=True)
     overwrite(friend_recommendations(g.flat, summary), path)
     return spark.read.parquet(path)
@@ -332,4 +332,4 @@ def build_geo_marts(spark: SparkSession, events_path: str, cities_path: str, out
 def run_geo_daily_marts(spark: SparkSession, folder: str) -> DataFrame:
     f = folder.rstrip("/")
     return build_geo_marts(spark, f"{f}/geo_events.parquet", f"{f}/geo_cities.parquet",
-                           table_path(warehouse_root(spark), "lake", "marts"))
+                           table_path(warehouse_root(spark, folder), "lake", "marts"))

@@ -181,9 +181,9 @@ def run_rfm_monetary(spark: SparkSession, folder: str) -> DataFrame:
     return rfm_scores(_orders(spark, folder), ("monetary_value",))
 
 
-def publish_segments(spark: SparkSession, segments: DataFrame, root: str | None = None) -> DataFrame:
-    """Check the segments and replace the ``mart.rfm_segments`` table with them."""
-    path = table_path(root or warehouse_root(spark), "mart", "rfm_segments")
+def publish_segments(spark: SparkSession, segments: DataFrame, root: str) -> DataFrame:
+    """Check the segments and replace the ``mart.rfm_segments`` table under ``root`` with them."""
+    path = table_path(root, "mart", "rfm_segments")
     staged = segments.checkpoint(eager=True)
     check_segments(staged)
     overwrite(staged, path)
@@ -192,13 +192,13 @@ def publish_segments(spark: SparkSession, segments: DataFrame, root: str | None
 
 def run_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """The RFM job: score every user, check the tiles, replace the segments table."""
-    return publish_segments(spark, rfm_segments(_orders(spark, folder)))
+    return publish_segments(spark, rfm_segments(_orders(spark, folder)), warehouse_root(spark, folder))
 
 
 def run_rfm_segments_log_status(spark: SparkSession, folder: str) -> DataFrame:
     """The RFM job on orders whose status comes from the status log."""
     orders = orders_with_log_status(_orders(spark, folder), _log(spark, folder))
-    return publish_segments(spark, rfm_segments(orders))
+    return publish_segments(spark, rfm_segments(orders), warehouse_root(spark, folder))
 
 
 def run_rfm_tile_balance(spark: SparkSession, folder: str) -> DataFrame:

@@ -249,7 +249,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_stage_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the default business day and return the staged partition."""
-    wh = SalesWarehouse(warehouse_root(spark))
+    wh = SalesWarehouse(warehouse_root(spark, folder))
     overwrite_partitions(stage_sales_increment(_log(spark, folder), DEFAULT_DS), wh.staging, ["business_date"])
     return (spark.read.schema(STAGING_SCHEMA).parquet(wh.staging)
             .where(F.col("business_date") == F.lit(DEFAULT_DS).cast("date")).select(*STAGED_COLS))
@@ -280,4 +280,4 @@ def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sales_daily_load(spark: SparkSession, folder: str) -> DataFrame:
-    return sales_daily_load(spark, _log(spark, folder), warehouse_root(spark), DEFAULT_DS)
+    return sales_daily_load(spark, _log(spark, folder), warehouse_root(spark, folder), DEFAULT_DS)

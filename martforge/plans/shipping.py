@@ -313,7 +313,7 @@ def _tables(spark: SparkSession, t: ShippingTables):
 
 def run_shipping_datamart(spark: SparkSession, folder: str) -> DataFrame:
     """The shipping job: normalise, check keys and references, publish the mart."""
-    root = warehouse_root(spark)
+    root = warehouse_root(spark, folder)
     t = normalise(spark, _log(spark, folder), root)
     info, status, countries, transfers, agreements = _tables(spark, t)
     check_normalised(info, status, countries, transfers, agreements)
@@ -325,31 +325,31 @@ def run_shipping_datamart(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_shipping_country_rates(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
-    t = ShippingTables(warehouse_root(spark))
+    t = ShippingTables(warehouse_root(spark, folder))
     return load_lookup(spark, log, t.countries, COUNTRY_SCHEMA, COUNTRY_KEY,
                        "shipping_country_id", country_values(log))
 
 
 def run_shipping_transfers(spark: SparkSession, folder: str) -> DataFrame:
     log = _log(spark, folder)
-    t = ShippingTables(warehouse_root(spark))
+    t = ShippingTables(warehouse_root(spark, folder))
     return load_lookup(spark, log, t.transfers, TRANSFER_SCHEMA, TRANSFER_KEY,
                        "transfer_type_id", transfer_values(log))
 
 
 def run_shipping_agreements(spark: SparkSession, folder: str) -> DataFrame:
-    t = ShippingTables(warehouse_root(spark))
+    t = ShippingTables(warehouse_root(spark, folder))
     overwrite(shipping_agreements(_log(spark, folder)), t.agreements)
     return spark.read.parquet(t.agreements)
 
 
 def run_shipping_info(spark: SparkSession, folder: str) -> DataFrame:
-    t = normalise(spark, _log(spark, folder), warehouse_root(spark))
+    t = normalise(spark, _log(spark, folder), warehouse_root(spark, folder))
     return spark.read.parquet(t.info)
 
 
 def run_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
-    t = ShippingTables(warehouse_root(spark))
+    t = ShippingTables(warehouse_root(spark, folder))
     overwrite(shipping_status(_log(spark, folder)), t.status)
     return spark.read.parquet(t.status)
 
@@ -360,7 +360,7 @@ def run_shipping_mart_from_wide_log(spark: SparkSession, folder: str) -> DataFra
 
 def run_vendor_reliability(spark: SparkSession, folder: str) -> DataFrame:
     mart = run_shipping_datamart(spark, folder)
-    status = spark.read.parquet(ShippingTables(warehouse_root(spark)).status)
+    status = spark.read.parquet(ShippingTables(warehouse_root(spark, folder)).status)
     return vendor_reliability(mart, status)
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
@@ -48,12 +51,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def warehouse_root(spark: SparkSession) -> str:
+def warehouse_root(spark: SparkSession, source: str | None = None) -> str:
     """Folder under the session's warehouse where this application's tables live.
 
     Tables are grouped per application so that concurrent applications never
-    share half-written state; within one application, loads are incremental
-    and re-runs are idempotent.
+    share half-written state, and per ``source`` (the folder the raw inputs
+    come from) so that warehouses fed by different sources never mix; within
+    one application and source, loads are incremental and re-runs idempotent.
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/martforge/{spark.sparkContext.applicationId}"
+    root = f"{base}/martforge/{spark.sparkContext.applicationId}"
+    if source is None:
+        return root
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", source.rstrip("/").rsplit("/", 1)[-1]) or "source"
+    return f"{root}/{name}-{tag}"

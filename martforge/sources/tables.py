@@ -70,7 +70,7 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: list[str],
-                    partition_by: list[str], buckets: int | None = None) -> None:
+                    partition_by: list[str], buckets: int | None = None, mode: str = "overwrite") -> None:
     """Store rows hash-distributed by ``cluster_by``, sorted, partitioned by date.
 
     Rows with equal ``cluster_by`` land in the same file of each partition and
@@ -79,4 +79,4 @@ def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: list[str
     n = buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     laid_out = (df.repartition(int(n), *[F.col(c) for c in partition_by], F.col(cluster_by))
                   .sortWithinPartitions(*partition_by, *sort_by))
-    laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    laid_out.write.mode(mode).partitionBy(*partition_by).parquet(path)
