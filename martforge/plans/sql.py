@@ -1,4 +1,4 @@
-"""Reference SQL for the marts, kept as ``.sql`` files beside the plans.
+"""Reference SQL for the jobs, kept as ``.sql`` files beside their code.
 
 Each file states a query's result in plain SQL over the input tables; the
 tests run it on DuckDB and compare with the Spark plan.
@@ -9,6 +9,15 @@ from __future__ import annotations
 from pathlib import Path
 
 _HERE = Path(__file__).parent
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
+
+
+def _file(name: str) -> Path:
+    for folder in _FOLDERS:
+        path = folder / f"{name}.sql"
+        if path.exists():
+            return path
+    raise FileNotFoundError(f"no reference SQL named {name}")
 
 
 def reference_sql(name: str) -> str:
@@ -18,7 +27,7 @@ def reference_sql(name: str) -> str:
     queries over the same derived inputs share one definition of them.
     """
     lines = []
-    for line in (_HERE / f"{name}.sql").read_text().splitlines():
+    for line in _file(name).read_text().splitlines():
         if line.startswith("-- include: "):
             lines.append(reference_sql(line.removeprefix("-- include: ").strip()))
         else:
@@ -28,4 +37,5 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of all reference SQL files."""
-    return sorted(p.stem for p in _HERE.glob("*.sql") if not p.stem.startswith("common_"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql")
+                  if not p.stem.startswith("common_"))
