@@ -1,60 +1,95 @@
 """Nearest place for every point, without a join or a shuffle.
 
 The places (a city list) are read once, checked against a size bound and
-embedded in the plan as a literal array; each point then takes the
-``array_min`` of (distance, place id) over that array.  The scan of points
-stays a single pipelined stage with no exchange, whatever the skew of the
-points.  The cost is one distance per place and point, which suits a list of
-cities or zones; longer lists are refused rather than silently slowed down.
+embedded in the plan as constants, so placing points needs no exchange,
+whatever the skew of the points.  Candidates are ranked by the dot product of
+unit vectors, which grows as the great-circle distance shrinks: each point
+costs four trigonometric calls and three multiply-adds per place, instead of a
+haversine per place.  The exact haversine distance is then computed once, to
+the chosen place.  For short lists the ranking is unrolled into expressions
+compiled into the scan's generated code; longer lists use a literal array.
+Lists beyond the bound are refused rather than silently slowed down.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.geo import haversine_km
 
 MAX_PLACES = 5_000
+# Up to this many places the ranking is unrolled into generated code.
+UNROLL_PLACES = 256
 
 
 class TooManyPlaces(ValueError):
-    """The place list is longer than the bound the literal-array plan allows."""
-
-
-def place_array(places: DataFrame, id_col: str, lat_col: str, lon_col: str,
-                extra: list[str] = (), max_places: int = MAX_PLACES) -> Column:
-    """The located rows of ``places`` as a literal array of structs, ordered by id.
-
-    Places without coordinates are left out.  At most ``max_places`` rows are
-    read to the driver; a longer list raises :class:`TooManyPlaces`.
-    """
-    located = places.where(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull())
-    rows = located.select(id_col, lat_col, lon_col, *extra).orderBy(id_col).limit(max_places + 1).collect()
-    if len(rows) > max_places:
-        raise TooManyPlaces(f"more than {max_places} places; partition the places spatially instead")
-    dtypes = dict(located.dtypes)
-    structs = []
-    for r in rows:
-        fields = [F.lit(r[id_col]).cast(dtypes[id_col]).alias("id"),
-                  F.lit(float(r[lat_col])).alias("lat"), F.lit(float(r[lon_col])).alias("lon")]
-        fields += [F.lit(r[c]).cast(dtypes[c]).alias(c) for c in extra]
-        structs.append(F.struct(*fields))
-    if not structs:
-        fields = [f"id:{dtypes[id_col]}", "lat:double", "lon:double", *[f"{c}:{dtypes[c]}" for c in extra]]
-        return F.array().cast(f"array<struct<{','.join(fields)}>>")
-    return F.array(*structs)
-
-
-def nearest_place(lat: str | Column, lon: str | Column, places: Column, extra: list[str] = ()) -> Column:
-    """Struct (distance_km, id, *extra) of the place nearest to the point.
-
-    Ties in distance go to the smaller id.  NULL when the point has no
-    coordinates or there are no places.
-    """
-    lat_c = F.col(lat) if isinstance(lat, str) else lat
-    lon_c = F.col(lon) if isinstance(lon, str) else lon
-    candidates = F.transform(places, lambda p: F.struct(
-        haversine_km(lat_c, lon_c, p["lat"], p["lon"]).alias("distance_km"),
-        p["id"].alias("id"), *[p[c].alias(c) for c in extra]))
-    return F.when(lat_c.isNotNull() & lon_c.isNotNull(), F.array_min(candidates))
+    """The place list is longer than the bound the constant-embedding plan allows."""
+
+
+class Places:
+    """A bounded list of located places, embedded as constants in the plans that use it."""
+
+    def __init__(self, places: DataFrame, id_col: str, lat_col: str, lon_col: str,
+                 extra: list[str] = (), max_places: int = MAX_PLACES):
+        located = places.where(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull())
+        rows = located.select(id_col, lat_col, lon_col, *extra).orderBy(id_col).limit(max_places + 1).collect()
+        if len(rows) > max_places:
+            raise TooManyPlaces(f"more than {max_places} places; partition the places spatially instead")
+        types = dict(located.dtypes)
+        self.id_type = types[id_col]
+        self.extra = list(extra)
+        self.extra_types = {c: types[c] for c in extra}
+        self.rows = [(r[id_col], float(r[lat_col]), float(r[lon_col]), *[r[c] for c in extra]) for r in rows]
+
+    def _id(self, value) -> Column:
+        return F.lit(value).cast(self.id_type)
+
+    def attach(self, df: DataFrame, lat: str, lon: str, out: str) -> DataFrame:
+        """Add ``out``: struct (distance_km, id, *extra) of the nearest place.
+
+        Ties go to the smaller id; NULL when the point has no coordinates or
+        there are no places.  The point's unit vector, the dot products and the
+        winner's position are each projected into their own column, so the
+        generated code stays small and computes each once.
+        """
+        lat_c, lon_c = F.col(lat), F.col(lon)
+        tmp = f"__{out}"
+        empty = ",".join(["distance_km:double", f"id:{self.id_type}",
+                          *[f"{c}:{self.extra_types[c]}" for c in self.extra]])
+        if not self.rows:
+            return df.withColumn(out, F.lit(None).cast(f"struct<{empty}>"))
+        phi, lmb = F.radians(lat_c), F.radians(lon_c)
+        located = lat_c.isNotNull() & lon_c.isNotNull()
+        with_unit = (df.withColumn(f"{tmp}_x", F.cos(phi) * F.cos(lmb))
+                       .withColumn(f"{tmp}_y", F.cos(phi) * F.sin(lmb))
+                       .withColumn(f"{tmp}_z", F.sin(phi)))
+        x, y, z = F.col(f"{tmp}_x"), F.col(f"{tmp}_y"), F.col(f"{tmp}_z")
+        units = []
+        for r in self.rows:
+            p, q = math.radians(r[1]), math.radians(r[2])
+            units.append((math.cos(p) * math.cos(q), math.cos(p) * math.sin(q), math.sin(p)))
+        if len(self.rows) <= UNROLL_PLACES:
+            dots = F.array(*[x * F.lit(ux) + y * F.lit(uy) + z * F.lit(uz) for ux, uy, uz in units])
+        else:
+            unit_array = F.array(*[F.struct(F.lit(ux).alias("ux"), F.lit(uy).alias("uy"), F.lit(uz).alias("uz"))
+                                   for ux, uy, uz in units])
+            dots = F.transform(unit_array, lambda u: x * u["ux"] + y * u["uy"] + z * u["uz"])
+        ranked = with_unit.withColumn(f"{tmp}_dots", F.when(located, dots))
+        d = F.col(f"{tmp}_dots")
+        # Places are ordered by id, so the first position of the largest dot
+        # product is the nearest place with the smallest id.
+        positioned = ranked.withColumn(f"{tmp}_pos", F.array_position(d, F.array_max(d)))
+        catalogue = F.array(*[F.struct(self._id(r[0]).alias("id"), F.lit(r[1]).alias("lat"),
+                                       F.lit(r[2]).alias("lon"),
+                                       *[F.lit(v).cast(self.extra_types[c]).alias(c)
+                                         for c, v in zip(self.extra, r[3:])]) for r in self.rows])
+        found = positioned.withColumn(f"{tmp}_place", F.when(F.col(f"{tmp}_pos") > 0,
+                                                            F.element_at(catalogue, F.col(f"{tmp}_pos").cast("int"))))
+        p = F.col(f"{tmp}_place")
+        result = F.struct(haversine_km(lat_c, lon_c, p["lat"], p["lon"]).alias("distance_km"), p["id"].alias("id"),
+                          *[p[c].alias(c) for c in self.extra])
+        return (found.withColumn(out, F.when(p.isNotNull(), result))
+                     .drop(f"{tmp}_x", f"{tmp}_y", f"{tmp}_z", f"{tmp}_dots", f"{tmp}_pos", f"{tmp}_place"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions.text import decimal_comma_to_double
 from martforge.functions.time import parse_event_time, utc_to_local
-from martforge.operators.places import nearest_place, place_array
+from martforge.operators.places import Places
 from martforge.operators.proximity import pairs_within_km
 from martforge.session import warehouse_root
 from martforge.sources.tables import overwrite, read_date_window, read_table, table_path
@@ -51,18 +51,17 @@ def city_timezones(cities: DataFrame) -> DataFrame:
     """Every city's time zone: anchors their own, others the nearest anchor's."""
     anchors = cities.where(F.col("city").isin(*ANCHOR_CITIES)).withColumn(
         "timezone", F.concat(F.lit(ZONE_PREFIX), F.col("city")))
-    anchor_points = place_array(anchors, "id", "lat", "lng", ["timezone"])
-    nearest = nearest_place("lat", "lng", anchor_points, ["timezone"])
-    return cities.select(
+    placed = Places(anchors, "id", "lat", "lng", ["timezone"]).attach(cities, "lat", "lng", "__anchor")
+    return placed.select(
         "id", "city",
         F.when(F.col("city").isin(*ANCHOR_CITIES), F.concat(F.lit(ZONE_PREFIX), F.col("city")))
-         .otherwise(nearest["timezone"]).alias("timezone"))
+         .otherwise(F.col("__anchor.timezone")).alias("timezone"))
 
 
-def city_places(cities: DataFrame) -> Column:
-    """The located cities with name and zone, as the literal array events are placed with."""
-    return place_array(city_timezones(cities).join(cities.select("id", "lat", "lng"), "id"),
-                       "id", "lat", "lng", ["city", "timezone"])
+def city_places(cities: DataFrame) -> Places:
+    """The located cities with name and zone, as the constants events are placed with."""
+    return Places(city_timezones(cities).join(cities.select("id", "lat", "lng"), "id"),
+                  "id", "lat", "lng", ["city", "timezone"])
 
 
 # --------------------------------------------------------------------------- events
@@ -91,11 +90,10 @@ def lake_events(events: DataFrame) -> DataFrame:
         .where(F.col("event_time").isNotNull()))
 
 
-def event_city(events: DataFrame, places: Column) -> DataFrame:
+def event_city(events: DataFrame, places: Places) -> DataFrame:
     """Located events with the nearest city and its distance."""
     flat = lake_events(events).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    near = nearest_place("lat", "lon", places, ["city", "timezone"])
-    return flat.select("*", near.alias("__c")).select(
+    return places.attach(flat, "lat", "lon", "__c").select(
         "event_type", "kind", "user_id", "event_time", "lat", "lon", "message_id", "message_to",
         "subscription_channel", F.col("__c.id").alias("city_id"), F.col("__c.city").alias("city"),
         F.col("__c.timezone").alias("timezone"), F.col("__c.distance_km").alias("distance_km"))

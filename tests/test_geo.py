@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from martforge.functions.geo import haversine_km
 from martforge.functions.time import utc_to_local
-from martforge.operators.places import nearest_place, place_array
+from martforge.operators import places as places_mod
+from martforge.operators.places import Places
 from martforge.operators.proximity import pairs_within_km
 from martforge.plans import geo
 from martforge.plans.sql import reference_sql
@@ -61,10 +62,22 @@ def test_local_time_in_adelaide(spark):
 def test_nearest_place_prefers_closer_then_smaller_id(spark):
     places = spark.createDataFrame([(2, 0.0, 0.0), (1, 0.0, 50.0), (3, 0.0, 2.0), (4, None, None)],
                                    "id int, lat double, lon double")
-    arr = place_array(places, "id", "lat", "lon")
-    pts = spark.createDataFrame([(0.0, 1.0), (0.0, 49.0), (None, 1.0)], "lat double, lon double")
-    got = [r.n for r in pts.select(nearest_place("lat", "lon", arr)["id"].alias("n")).collect()]
-    assert got == [2, 1, None]
+    pts = spark.createDataFrame([(0.0, 1.0), (0.0, 49.0), (None, 1.0), (0.0, 49.0)], "lat double, lon double")
+    got = [r.n.id if r.n else None for r in Places(places, "id", "lat", "lon").attach(pts, "lat", "lon", "n").collect()]
+    assert got == [2, 1, None, 1]
+
+
+def test_unrolled_and_array_search_agree(spark, monkeypatch):
+    cities = spark.createDataFrame([(i, -40.0 + (i * 7) % 30, 110.0 + (i * 13) % 45, f"c{i}") for i in range(40)]
+                                   + [(99, -30.0, 120.0, "dup"), (98, -30.0, 120.0, "dup2")],
+                                   "id int, lat double, lon double, name string")
+    pts = spark.range(500).select((F.rand(3) * 40 - 45).alias("lat"), (F.rand(4) * 50 + 105).alias("lon"))
+    pts = pts.union(spark.createDataFrame([(-30.0, 120.0)], "lat double, lon double"))
+    unrolled = Places(cities, "id", "lat", "lon", ["name"]).attach(pts, "lat", "lon", "u")
+    monkeypatch.setattr(places_mod, "UNROLL_PLACES", 1)
+    rows = Places(cities, "id", "lat", "lon", ["name"]).attach(unrolled, "lat", "lon", "a").collect()
+    assert all(r.u == r.a for r in rows)
+    assert rows[-1].u.id == 98 and rows[-1].u.name == "dup2"
 
 
 def _brute_pairs(points, km):
