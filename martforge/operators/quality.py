@@ -24,6 +24,23 @@ def require_empty(violations: DataFrame, what: str, sample: int = 5) -> None:
         raise QualityError(f"{what}: {found}")
 
 
+def require_all_empty(checks: dict[str, DataFrame], sample: int = 5) -> None:
+    """Run several checks as one query; raise :class:`QualityError` naming those that fail.
+
+    Each check's rows are reduced to its name and a text rendering of the row,
+    and the checks are unioned, so one job evaluates them all.
+    """
+    parts = [df.select(F.lit(name).alias("check"), F.to_json(F.struct(*df.columns)).alias("row"))
+             for name, df in checks.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionByName(part)
+    found = union.take(sample)
+    if found:
+        failed = sorted({r.check for r in found})
+        raise QualityError(f"{', '.join(failed)}: {[r.row for r in found]}")
+
+
 def profile_columns(df: DataFrame, columns: list[str], time_columns: tuple[str, ...] = ()) -> DataFrame:
     """Minimum, maximum, mean and NULL count per column, in one scan.
 

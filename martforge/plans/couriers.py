@@ -152,7 +152,7 @@ class CourierWarehouse:
 def stage_couriers(spark: SparkSession, couriers: DataFrame, wh: CourierWarehouse) -> DataFrame:
     """Append unseen courier ids to staging; return the staging table."""
     staged = read_or_empty(spark, wh.stg_couriers, COURIER_STAGE_SCHEMA)
-    append(new_couriers(couriers, staged).checkpoint(eager=True), wh.stg_couriers)
+    append(new_couriers(couriers, staged), wh.stg_couriers)
     return spark.read.schema(COURIER_STAGE_SCHEMA).parquet(wh.stg_couriers)
 
 
@@ -172,7 +172,7 @@ def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
     start = saved_offset(spark, wh)
     pages, last_page = pages_from(feed, start, page_size)
     staged = read_or_empty(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA)
-    append(new_deliveries(pages, staged).checkpoint(eager=True), wh.stg_deliveries)
+    append(new_deliveries(pages, staged), wh.stg_deliveries)
     mark = spark.range(1).select(F.lit(DELIVERIES_SRC).alias("src_name"), F.lit(last_page).cast("long").alias(
         "max_offset"), F.current_timestamp().cast("timestamp_ntz").alias("load_dttm"))
     append(mark, wh.bookmarks)
@@ -181,8 +181,8 @@ def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
 
 def _promote_into(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: str,
                   cols: list[str]) -> DataFrame:
-    existing = read_or_empty(spark, path, schema).checkpoint(eager=True)
-    append(promote(rows, existing, key, cols).checkpoint(eager=True), path)
+    existing = read_or_empty(spark, path, schema)
+    append(promote(rows, existing, key, cols), path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.latest import latest_per_key
 from martforge.operators.quality import (
-    duplicate_rows, orphans, profile_columns, require_empty, rule_violations,
+    duplicate_rows, orphans, profile_columns, require_all_empty, rule_violations,
     tile_balance)
 from martforge.operators.ranking import equal_count_tiles
 from martforge.session import warehouse_root
@@ -147,9 +147,11 @@ def check_segments(segments: DataFrame, tiles: int = TILES) -> None:
     out_of_range = F.lit(False)
     for m in METRICS:
         out_of_range = out_of_range | ~F.col(m).between(1, tiles) | F.col(m).isNull()
-    require_empty(segments.where(out_of_range), "RFM score outside 1..%d" % tiles)
-    require_empty(segments.groupBy("user_id").count().where("count > 1"), "repeated user_id")
-    require_empty(rfm_tile_balance(segments).where(~F.col("balanced")), "unequal RFM tiles")
+    require_all_empty({
+        "RFM score outside 1..%d" % tiles: segments.where(out_of_range),
+        "repeated user_id": segments.groupBy("user_id").count().where("count > 1"),
+        "unequal RFM tiles": rfm_tile_balance(segments).where(~F.col("balanced")),
+    })
 
 
 # --------------------------------------------------------------------------- jobs

@@ -183,8 +183,7 @@ class SalesWarehouse:
 
 def _append_new(spark: SparkSession, path: str, schema: str, key: str, members: DataFrame) -> None:
     existing = read_or_empty(spark, path, schema)
-    new = members.join(existing.select(key), key, "left_anti").checkpoint(eager=True)
-    append(new, path)
+    append(members.join(existing.select(key), key, "left_anti"), path)
 
 
 def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -> None:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from martforge.functions.text import split_token
 from martforge.functions.time import full_days_between
 from martforge.operators.keys import assign_surrogate_keys
-from martforge.operators.quality import orphans, repeated_keys, require_empty, set_difference
+from martforge.operators.quality import (
+    orphans, repeated_keys, require_all_empty, require_empty, set_difference)
 from martforge.session import warehouse_root
 from martforge.sources.tables import append, overwrite, read_or_empty, read_table, table_path
 
@@ -252,15 +253,17 @@ def shipping_lossless_check(log: DataFrame, info: DataFrame, countries: DataFram
 
 def check_normalised(info: DataFrame, status: DataFrame, countries: DataFrame,
                      transfers: DataFrame, agreements: DataFrame) -> None:
-    """Key and reference checks run before the mart is published."""
-    require_empty(repeated_keys(info, ["shippingid"]), "shippingid repeated in shipping_info")
-    require_empty(repeated_keys(status, ["shippingid"]), "shippingid repeated in shipping_status")
-    require_empty(repeated_keys(countries, ["shipping_country_id"]), "country id repeated")
-    require_empty(repeated_keys(transfers, ["transfer_type_id"]), "transfer id repeated")
-    require_empty(repeated_keys(agreements, ["agreementid"]), "agreement id with several terms")
-    require_empty(orphans(info, countries, "shipping_country_id"), "unknown country id")
-    require_empty(orphans(info, transfers, "transfer_type_id"), "unknown transfer id")
-    require_empty(orphans(info, agreements, "agreementid"), "unknown agreement id")
+    """Key and reference checks run, as one query, before the mart is published."""
+    require_all_empty({
+        "shippingid repeated in shipping_info": repeated_keys(info, ["shippingid"]),
+        "shippingid repeated in shipping_status": repeated_keys(status, ["shippingid"]),
+        "country id repeated": repeated_keys(countries, ["shipping_country_id"]),
+        "transfer id repeated": repeated_keys(transfers, ["transfer_type_id"]),
+        "agreement id with several terms": repeated_keys(agreements, ["agreementid"]),
+        "unknown country id": orphans(info, countries, "shipping_country_id").select("shippingid"),
+        "unknown transfer id": orphans(info, transfers, "transfer_type_id").select("shippingid"),
+        "unknown agreement id": orphans(info, agreements, "agreementid").select("shippingid"),
+    })
 
 
 # --------------------------------------------------------------------------- jobs
@@ -280,9 +283,10 @@ class ShippingTables:
 def load_lookup(spark: SparkSession, log: DataFrame, path: str, schema: str, key_cols: list[str],
                 id_col: str, values: DataFrame) -> DataFrame:
     """Append unseen lookup values to the table at ``path``; existing ids never change."""
-    existing = read_or_empty(spark, path, schema).checkpoint(eager=True)
-    new = extend_lookup(values, existing, key_cols, id_col).checkpoint(eager=True)
-    append(new, path)
+    existing = read_or_empty(spark, path, schema)
+    # The scan of ``existing`` lists its files now, so appending to the same
+    # table below cannot feed the new rows back into the comparison.
+    append(extend_lookup(values, existing, key_cols, id_col), path)
     return spark.read.parquet(path)
 
 
@@ -295,9 +299,12 @@ def normalise(spark: SparkSession, log: DataFrame, root: str) -> ShippingTables:
                             "transfer_type_id", transfer_values(log))
     overwrite(shipping_agreements(log), t.agreements)
     agreements = spark.read.parquet(t.agreements)
-    info = shipping_info(log, countries, transfers, agreements).checkpoint(eager=True)
-    require_empty(repeated_keys(info, ["shippingid"]), "shippingid repeated in shipping_info")
-    overwrite(info, t.info)
+    info = shipping_info(log, countries, transfers, agreements).persist()
+    try:
+        require_empty(repeated_keys(info, ["shippingid"]), "shippingid repeated in shipping_info")
+        overwrite(info, t.info)
+    finally:
+        info.unpersist()
     overwrite(shipping_status(log), t.status)
     return t
 

@@ -238,7 +238,7 @@ class Vault:
 
 def load_staging(spark: SparkSession, log: DataFrame, vault: Vault, max_rejects: int = MAX_REJECTS) -> DataFrame:
     """Bulk-load the group log into staging, rejects aside; fail before writing over the limit."""
-    rejects = group_log_rejects(log).checkpoint(eager=True)
+    rejects = group_log_rejects(log)
     n = rejects.count()
     if n > max_rejects:
         raise TooManyRejects(f"{n} rejected rows exceed the limit of {max_rejects}")
@@ -254,7 +254,8 @@ def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str,
     for c in key:
         t = rows[c].eqNullSafe(existing[c])
         cond = t if cond is None else cond & t
-    append(rows.join(existing, cond, "left_anti").checkpoint(eager=True), path)
+    # ``existing`` lists its files now, so the append cannot feed back into the anti-join.
+    append(rows.join(existing, cond, "left_anti"), path)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -275,8 +276,8 @@ def load_vault(spark: SparkSession, log: DataFrame, dialogs: DataFrame, vault: V
         t = fresh[c].eqNullSafe(existing[c])
         cond = t if cond is None else cond & t
     new_rows = fresh.join(existing, cond, "left_anti").withColumn("load_date", F.to_date("load_dt"))
-    write_clustered(new_rows.checkpoint(eager=True), vault.satellite, "hk_l_user_group_activity", ["load_dt"],
-                    ["load_date"], mode="append")
+    write_clustered(new_rows, vault.satellite, "hk_l_user_group_activity", ["load_dt"], ["load_date"],
+                    mode="append")
     _append_unseen(spark, user_message_link(dialogs), vault.message_users, MSG_USER_SCHEMA, ["message_id"])
     _append_unseen(spark, group_dialog_link(dialogs), vault.message_groups, MSG_GROUP_SCHEMA, ["message_id"])
 
