@@ -74,9 +74,11 @@ def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: list[str
     """Store rows hash-distributed by ``cluster_by``, sorted, partitioned by date.
 
     Rows with equal ``cluster_by`` land in the same file of each partition and
-    are sorted inside it, which keeps later joins and range scans cheap.
+    are sorted inside it, which keeps later joins and range scans cheap.  With
+    no ``buckets`` the shuffle is sized by adaptive execution from the data, so
+    small loads write few files and large ones keep their parallelism.
     """
-    n = buckets or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    laid_out = (df.repartition(int(n), *[F.col(c) for c in partition_by], F.col(cluster_by))
-                  .sortWithinPartitions(*partition_by, *sort_by))
+    keys = [F.col(c) for c in partition_by] + [F.col(cluster_by)]
+    shuffled = df.repartition(int(buckets), *keys) if buckets else df.repartition(*keys)
+    laid_out = shuffled.sortWithinPartitions(*partition_by, *sort_by)
     laid_out.write.mode(mode).partitionBy(*partition_by).parquet(path)

@@ -62,3 +62,16 @@ def test_segments_are_checked(spark):
     bad = spark.createDataFrame([(1, 1, 1, 6)], "user_id long, recency int, frequency int, monetary_value int")
     with pytest.raises(Exception):
         rfm.check_segments(bad)
+
+
+ORDER_QUERIES = ["rfm_recency", "rfm_frequency", "rfm_monetary", "rfm_tile_balance", "orders_current_status",
+                 "rfm_segments_log_status", "order_column_profile", "order_rule_violations",
+                 "status_log_duplicate_rows", "status_log_orphans"]
+
+
+@pytest.mark.parametrize("name", ORDER_QUERIES)
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_order_queries_match_sql(spark, request, folder, name):
+    path = request.getfixturevalue(folder)
+    df = getattr(rfm, f"run_{name}")(spark, path)
+    assert_same(df, path, reference_sql(name))
