@@ -366,9 +366,13 @@ def run_shipping_mart_from_wide_log(spark: SparkSession, folder: str) -> DataFra
 
 
 def run_vendor_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    mart = run_shipping_datamart(spark, folder)
-    status = spark.read.parquet(ShippingTables(warehouse_root(spark, folder)).status)
-    return vendor_reliability(mart, status)
+    """Vendor shares over the shipping mart, computed from the wide log in one pass.
+
+    The wide-log mart has exactly the rows of the normalised one, so the
+    report needs neither the five tables nor their writes.
+    """
+    log = _log(spark, folder)
+    return vendor_reliability(shipping_mart_from_wide_log(log), shipping_status(log))
 
 
 def normalised_frames(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
