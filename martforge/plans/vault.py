@@ -29,6 +29,7 @@ from martforge.sources.tables import (
 
 MAX_EVENT_CHARS = 10
 MAX_REJECTS = 1000
+# Source tag written into the audit column of rows loaded from the group log file.
 LOAD_SRC = "S3"
 TOP_GROUPS = 10
 AGE_AS_OF = "2022-07-15"
