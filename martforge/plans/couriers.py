@@ -26,7 +26,7 @@ from martforge.operators.latest import first_per_key
 from martforge.operators.quality import orphans
 from martforge.session import warehouse_root
 from martforge.sources.feed import OFFSET_COL, PAGE_SIZE, pages_from, read_feed
-from martforge.sources.tables import append, overwrite, read_or_empty, read_table, table_path
+from martforge.sources.tables import append, create_table, overwrite, read_or_empty, read_table, table_path
 
 FEED_COLS = ["order_id", "order_ts", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum",
              "tip_sum"]
@@ -151,7 +151,7 @@ class CourierWarehouse:
 
 def stage_couriers(spark: SparkSession, couriers: DataFrame, wh: CourierWarehouse) -> DataFrame:
     """Append unseen courier ids to staging; return the staging table."""
-    staged = read_or_empty(spark, wh.stg_couriers, COURIER_STAGE_SCHEMA)
+    staged = create_table(spark, wh.stg_couriers, COURIER_STAGE_SCHEMA)
     append(new_couriers(couriers, staged), wh.stg_couriers)
     return spark.read.schema(COURIER_STAGE_SCHEMA).parquet(wh.stg_couriers)
 
@@ -171,7 +171,7 @@ def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
     """
     start = saved_offset(spark, wh)
     pages, last_page = pages_from(feed, start, page_size)
-    staged = read_or_empty(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA)
+    staged = create_table(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA)
     append(new_deliveries(pages, staged), wh.stg_deliveries)
     mark = spark.range(1).select(F.lit(DELIVERIES_SRC).alias("src_name"), F.lit(last_page).cast("long").alias(
         "max_offset"), F.current_timestamp().cast("timestamp_ntz").alias("load_dttm"))
@@ -181,7 +181,7 @@ def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
 
 def _promote_into(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: str,
                   cols: list[str]) -> DataFrame:
-    existing = read_or_empty(spark, path, schema)
+    existing = create_table(spark, path, schema)
     append(promote(rows, existing, key, cols), path)
     return spark.read.schema(schema).parquet(path)
 

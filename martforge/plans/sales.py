@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from martforge.session import warehouse_root
 from martforge.sources.tables import (
-    append, overwrite_partitions, read_or_empty, read_table, table_exists, table_path)
+    append, create_table, overwrite_partitions, read_table, table_exists, table_path)
 
 DEFAULT_DS = "2022-05-31"
 DEFAULT_STATUS = "shipped"
@@ -182,7 +182,7 @@ class SalesWarehouse:
 
 
 def _append_new(spark: SparkSession, path: str, schema: str, key: str, members: DataFrame) -> None:
-    existing = read_or_empty(spark, path, schema)
+    existing = create_table(spark, path, schema)
     append(members.join(existing.select(key), key, "left_anti"), path)
 
 

@@ -25,7 +25,7 @@ from martforge.operators.keys import assign_surrogate_keys
 from martforge.operators.quality import (
     orphans, repeated_keys, require_all_empty, require_empty, set_difference)
 from martforge.session import warehouse_root
-from martforge.sources.tables import append, overwrite, read_or_empty, read_table, table_path
+from martforge.sources.tables import append, create_table, overwrite, read_table, table_path
 
 # Shipment states of the log, in lifecycle order ("recieved" is the source's spelling).
 STATES = ("booked", "fulfillment", "queued", "transition", "pending", "recieved", "returned")
@@ -283,7 +283,7 @@ class ShippingTables:
 def load_lookup(spark: SparkSession, log: DataFrame, path: str, schema: str, key_cols: list[str],
                 id_col: str, values: DataFrame) -> DataFrame:
     """Append unseen lookup values to the table at ``path``; existing ids never change."""
-    existing = read_or_empty(spark, path, schema)
+    existing = create_table(spark, path, schema)
     # The scan of ``existing`` lists its files now, so appending to the same
     # table below cannot feed the new rows back into the comparison.
     append(extend_lookup(values, existing, key_cols, id_col), path)

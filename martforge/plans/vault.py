@@ -25,7 +25,7 @@ from martforge.operators.quality import orphans, require_empty
 from martforge.session import warehouse_root
 from martforge.sources.files import TooManyRejects
 from martforge.sources.tables import (
-    append, overwrite, read_or_empty, read_table, table_path, write_clustered)
+    append, create_table, overwrite, read_or_empty, read_table, table_path, write_clustered)
 
 MAX_EVENT_CHARS = 10
 MAX_REJECTS = 1000
@@ -164,8 +164,8 @@ def group_conversion(groups: DataFrame, satellite: DataFrame, dialogs: DataFrame
     out = (chosen.join(added, "group_id").join(posters, "group_id", "left")
                  .select("hk_group_id", "group_id", F.col("cnt_added_users").cast("long"),
                          F.col("cnt_users_in_group_with_messages").cast("long"),
-                         (F.col("cnt_users_in_group_with_messages") / F.col("cnt_added_users")).alias(
-                             "group_conversion")))
+                         F.try_divide(F.col("cnt_users_in_group_with_messages"),
+                                      F.col("cnt_added_users")).alias("group_conversion")))
     return out.orderBy(F.col("group_conversion").desc_nulls_last(), "group_id")
 
 
@@ -250,7 +250,7 @@ def load_staging(spark: SparkSession, log: DataFrame, vault: Vault, max_rejects:
 
 
 def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: list[str]) -> DataFrame:
-    existing = read_or_empty(spark, path, schema)
+    existing = create_table(spark, path, schema)
     cond = None
     for c in key:
         t = rows[c].eqNullSafe(existing[c])

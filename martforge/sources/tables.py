@@ -37,6 +37,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
 
 
+def create_table(spark: SparkSession, path: str, schema, if_absent: bool = True) -> DataFrame:
+    """Declare a typed table at ``path``: write it empty unless it exists (or always when not ``if_absent``).
+
+    Incremental loads create their targets this way first, so every later read
+    sees the declared types even before the first row arrives.
+    """
+    if not (if_absent and table_exists(spark, path)):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read the table at ``path``, or an empty frame of ``schema`` if absent."""
     if table_exists(spark, path):
