@@ -8,6 +8,11 @@ left side on the cube, then the exact haversine distance filters the
 candidates.  No pair is missed, at the poles or across the antimeridian, and
 no all-pairs product is formed; a crowded cube is handled by adaptive skew-join
 splitting.
+
+Distance is symmetric, so each unordered pair is found once: the right side is
+expanded only to the 13 neighbours that follow its cube in (x, y, z) order,
+plus its own cube where the left id must be the smaller; both orders are then
+emitted.  That halves the rows the expansion shuffles.
 """
 
 from __future__ import annotations
@@ -17,7 +22,10 @@ from pyspark.sql import functions as F
 
 from martforge.functions.geo import EARTH_RADIUS_KM, haversine_km, unit_xyz_km
 
-_OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
+# Neighbouring cubes after (0, 0, 0) in lexicographic order; with the cube
+# itself they cover each unordered pair of adjacent cubes exactly once.
+_FORWARD = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)
+            if (dx, dy, dz) > (0, 0, 0)]
 
 
 def _with_cube(points: DataFrame, lat: str, lon: str, km: float) -> DataFrame:
@@ -34,17 +42,23 @@ def pairs_within_km(points: DataFrame, id_col: str, lat: str, lon: str, km: floa
     """
     located = points.select(id_col, lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     cubes = _with_cube(located, lat, lon, km)
-    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"))
-                        for dx, dy, dz in _OFFSETS])
-    lhs = cubes.select(F.col(id_col).alias(left), F.col(lat).alias("__lat_l"), F.col(lon).alias("__lon_l"),
+    offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"),
+                                 F.lit(dx == dy == dz == 0).alias("same"))
+                        for dx, dy, dz in [(0, 0, 0), *_FORWARD]])
+    lhs = cubes.select(F.col(id_col).alias("__a"), F.col(lat).alias("__lat_a"), F.col(lon).alias("__lon_a"),
                        "__cx", "__cy", "__cz")
-    rhs = (cubes.select(F.col(id_col).alias(right), F.col(lat).alias("__lat_r"), F.col(lon).alias("__lon_r"),
+    rhs = (cubes.select(F.col(id_col).alias("__b"), F.col(lat).alias("__lat_b"), F.col(lon).alias("__lon_b"),
                         F.explode(offsets).alias("__o"), "__cx", "__cy", "__cz")
-                .select(right, "__lat_r", "__lon_r",
+                .select("__b", "__lat_b", "__lon_b", F.col("__o.same").alias("__same"),
                         (F.col("__cx") + F.col("__o.dx")).alias("__cx"),
                         (F.col("__cy") + F.col("__o.dy")).alias("__cy"),
                         (F.col("__cz") + F.col("__o.dz")).alias("__cz")))
-    joined = lhs.join(rhs, ["__cx", "__cy", "__cz"]).where(F.col(left) != F.col(right))
-    dist = haversine_km("__lat_l", "__lon_l", "__lat_r", "__lon_r")
-    return (joined.select(left, right, dist.alias("distance_km"))
-                  .where(F.col("distance_km") <= F.lit(float(km))))
+    # A pair in one cube is kept once (smaller id on the left); a pair across
+    # cubes is met exactly once, from the cube that comes first.
+    joined = (lhs.join(rhs, ["__cx", "__cy", "__cz"])
+                 .where(F.when(F.col("__same"), F.col("__a") < F.col("__b")).otherwise(F.col("__a") != F.col("__b"))))
+    dist = haversine_km("__lat_a", "__lon_a", "__lat_b", "__lon_b")
+    once = joined.select("__a", "__b", dist.alias("distance_km")).where(F.col("distance_km") <= F.lit(float(km)))
+    both = F.array(F.struct(F.col("__a").alias(left), F.col("__b").alias(right)),
+                   F.struct(F.col("__b").alias(left), F.col("__a").alias(right)))
+    return once.select(F.inline(both), "distance_km").select(left, right, "distance_km")
