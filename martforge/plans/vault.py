@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from martforge.functions.keys import hash_key
 from martforge.operators.quality import orphans, require_empty
 from martforge.session import warehouse_root
-from martforge.sources.files import TooManyRejects
+from martforge.sources.files import TooManyRejects, read_csv_with_rejects
 from martforge.sources.tables import (
     append, create_table, overwrite, read_or_empty, read_table, table_path, write_clustered)
 
@@ -283,6 +283,26 @@ def load_vault(spark: SparkSession, log: DataFrame, dialogs: DataFrame, vault: V
     _append_unseen(spark, group_dialog_link(dialogs), vault.message_groups, MSG_GROUP_SCHEMA, ["message_id"])
 
 
+GROUP_LOG_CSV_SCHEMA = ("group_id bigint, user_id bigint, user_id_from bigint, event string, "
+                        "event_dttm timestamp_ntz")
+
+
+def group_vault_job_from_csv(spark: SparkSession, csv_path: str, dialogs: DataFrame, root: str,
+                             max_rejects: int = MAX_REJECTS, k: int = TOP_GROUPS) -> DataFrame:
+    """The group job over a CSV export of the group log (any Hadoop path).
+
+    Rows that do not parse or whose event is too long are written to the
+    reject table with their reason; more than ``max_rejects`` of them stop the
+    job before anything is written.  The accepted rows then load the vault.
+    """
+    schema = spark.createDataFrame([], GROUP_LOG_CSV_SCHEMA).schema
+    good, rejects = read_csv_with_rejects(spark, csv_path, schema, max_rejects,
+                                          checks={f"event longer than {MAX_EVENT_CHARS}": event_fits()})
+    vault = Vault(root)
+    overwrite(rejects, vault.rejects + "_file")
+    return group_vault_job(spark, good, dialogs, root, k)
+
+
 def satellite(spark: SparkSession, vault: Vault) -> DataFrame:
     return spark.read.schema(SAT_SCHEMA).parquet(vault.satellite).select(*SAT_COLS)
 

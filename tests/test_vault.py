@@ -96,3 +96,26 @@ def test_csv_bulk_load_with_rejects(spark, tmp_path):
     assert sorted(r.reason for r in rejects.collect()) == ["event too long", "unparsable"]
     with pytest.raises(TooManyRejects):
         read_csv_with_rejects(spark, str(path), schema, 1, checks={"event too long": vault.event_fits()})
+
+
+def test_group_job_from_a_csv_export(spark, sf001, tmp_path):
+    # A made-up export: two groups, one unparsable row and one event that is too long.
+    path = tmp_path / "group_log.csv"
+    path.write_text("group_id,user_id,user_id_from,event,event_dttm\n"
+                    "1,10,,create,2022-01-01 10:00:00\n"
+                    "1,11,10,add,2022-01-02 10:00:00\n"
+                    "1,12,10,add,2022-01-02 11:00:00\n"
+                    "2,13,,create,2022-01-03 10:00:00\n"
+                    "oops,14,,add,2022-01-03 11:00:00\n"
+                    "2,15,13,added_by_invite,2022-01-03 12:00:00\n")
+    dialogs = spark.createDataFrame([(1, None, 11, None, "hi", 1), (2, None, 12, None, "hey", 1),
+                                     (3, None, 99, None, "yo", 2)],
+                                    "message_id long, message_ts timestamp_ntz, message_from long, message_to long, "
+                                    "message string, message_group long")
+    v = _fresh_vault(spark, "csv-")
+    report = {r.group_id: r for r in vault.group_vault_job_from_csv(spark, str(path), dialogs, v.hub_groups.rsplit("/dwh", 1)[0]).collect()}
+    assert set(report) == {1}
+    assert (report[1].cnt_added_users, report[1].cnt_users_in_group_with_messages) == (2, 2)
+    assert report[1].group_conversion == 1.0
+    reasons = sorted(r.reason for r in spark.read.parquet(v.rejects + "_file").collect())
+    assert reasons == ["event longer than 10", "unparsable"]
