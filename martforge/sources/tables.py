@@ -28,6 +28,12 @@ def table_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
+def read_layer_table(spark: SparkSession, root: str, qualified: str) -> DataFrame:
+    """Read a layer-qualified warehouse table such as ``"mart.f_sales"`` under ``root``."""
+    layer, name = qualified.split(".", 1)
+    return spark.read.parquet(table_path(root, layer, name))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path``."""
     jvm = spark.sparkContext._jvm

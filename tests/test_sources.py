@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martforge.plans import geo
 from martforge.sources.files import read_locale_csv
-from martforge.sources.tables import read_date_window, write_clustered
+from martforge.sources.tables import create_table, read_date_window, read_layer_table, table_path, write_clustered
 
 
 def explain(df) -> str:
@@ -58,3 +58,13 @@ def test_clustered_layout_is_partitioned_and_sorted(spark, sf001, tmp_path):
         times = pq.read_table(f).column("event_dttm").to_pylist()
         assert times == sorted(times)
     assert spark.read.parquet(out).count() == log.count()
+
+
+def test_declared_table_is_typed_before_any_row_and_read_by_layer(spark, tmp_path):
+    root = str(tmp_path / "wh")
+    schema = "id bigint, name string"
+    empty = create_table(spark, table_path(root, "stg", "things"), schema)
+    assert empty.count() == 0 and empty.dtypes == [("id", "bigint"), ("name", "string")]
+    spark.createDataFrame([(1, "a")], schema).write.mode("append").parquet(table_path(root, "stg", "things"))
+    create_table(spark, table_path(root, "stg", "things"), schema)
+    assert [tuple(r) for r in read_layer_table(spark, root, "stg.things").collect()] == [(1, "a")]
