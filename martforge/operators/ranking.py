@@ -32,9 +32,14 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
 
 
 def global_row_number(df: DataFrame, order: list[str | Column], out: str = "row_number", *,
-                      total: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS,
-                      rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
-    """Add ``out``: the 1-based position of each row in ``order`` over all rows."""
+                      total: int | None = None, single_task_rows: int | None = None,
+                      rows_per_range: int | None = None) -> DataFrame:
+    """Add ``out``: the 1-based position of each row in ``order`` over all rows.
+
+    ``single_task_rows`` and ``rows_per_range`` default to the module settings.
+    """
+    single_task_rows = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
+    rows_per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
     order_cols = _order_cols(order)
     n = df.count() if total is None else total
     if n <= single_task_rows:
@@ -79,8 +84,8 @@ def _int_div(a: Column, b: int) -> Column:
 
 
 def equal_count_tiles(df: DataFrame, order: list[str | Column], tiles: int, out: str, *,
-                      total: int | None = None, single_task_rows: int = SINGLE_TASK_ROWS,
-                      rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                      total: int | None = None, single_task_rows: int | None = None,
+                      rows_per_range: int | None = None) -> DataFrame:
     """Add ``out``: equal-count tiles 1..``tiles`` in ``order`` (SQL ``ntile``)."""
     n = df.count() if total is None else total
     ranked = global_row_number(df, order, "__rank", total=n, single_task_rows=single_task_rows,

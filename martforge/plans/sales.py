@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martforge.operators.joins import anti_join
 from martforge.session import warehouse_root
 from martforge.sources.tables import (
     append, create_table, overwrite_partitions, read_table, table_exists, table_path)
@@ -105,8 +106,7 @@ def customer_dimension(staged: DataFrame) -> DataFrame:
 
 def new_members(day: DataFrame, dimension: DataFrame, key: str, cols: list[str]) -> DataFrame:
     """Distinct ``cols`` rows of ``day`` whose non-NULL ``key`` is not yet in ``dimension``."""
-    return (day.where(F.col(key).isNotNull()).select(*cols).distinct()
-               .join(dimension.select(key), key, "left_anti"))
+    return anti_join(day.select(*cols).distinct(), dimension, key)
 
 
 # --------------------------------------------------------------------------- calendar and fact
@@ -183,7 +183,7 @@ class SalesWarehouse:
 
 def _append_new(spark: SparkSession, path: str, schema: str, key: str, members: DataFrame) -> None:
     existing = create_table(spark, path, schema)
-    append(members.join(existing.select(key), key, "left_anti"), path)
+    append(anti_join(members, existing, key), path)
 
 
 def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -> None:
