@@ -3,9 +3,9 @@
 A window ordered over the whole table, such as ``ntile(5) OVER (ORDER BY x)``,
 moves every row into one task.  Here that plan is used only when the row count
 is below a checked bound; above it the rows are range-partitioned on the full
-sort key, the partition contents are pinned by a reliable checkpoint, each
-range is counted, the running offsets (one number per range) are broadcast and
-a row number is taken within each range.  The sort key must end in a unique
+sort key and sorted within each range, positions inside a range are taken in
+the same stage, the result is pinned by a reliable checkpoint, each range is
+counted and the running offsets (one number per range) are broadcast.  The sort key must end in a unique
 column so that the order, and therefore the result, is deterministic.
 """
 
@@ -25,6 +25,7 @@ ROWS_PER_RANGE = 2_000_000
 
 _PART = "__range_id"
 _OFFSET = "__range_offset"
+_POS = "__range_position"
 
 
 def _order_cols(order: list[str | Column]) -> list[Column]:
@@ -47,8 +48,15 @@ def global_row_number(df: DataFrame, order: list[str | Column], out: str = "row_
 
     checkpoint_dir(df.sparkSession)
     ranges = max(2, math.ceil(n / rows_per_range))
+    # One shuffle: rows go to their range, are sorted there, and take their
+    # position from monotonically_increasing_id (partition index in the high
+    # bits, position in the partition in the low 33).  The checkpoint pins
+    # ranges and positions, so every later read sees the same numbering.
     ranged = (df.repartitionByRange(ranges, *order_cols)
+                .sortWithinPartitions(*order_cols)
                 .withColumn(_PART, F.spark_partition_id())
+                .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(
+                    F.col(_PART).cast("long"), 33))
                 .checkpoint(eager=True))
     sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("__n"))
     # One row per range: the offsets are bounded by the number of ranges.
@@ -56,10 +64,9 @@ def global_row_number(df: DataFrame, order: list[str | Column], out: str = "row_
         _PART,
         F.coalesce(F.sum("__n").over(Window.orderBy(_PART).rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)).alias(_OFFSET))
-    within = Window.partitionBy(_PART).orderBy(*order_cols)
     return (ranged.join(F.broadcast(offsets), _PART)
-                  .withColumn(out, (F.col(_OFFSET) + F.row_number().over(within)).cast("long"))
-                  .drop(_PART, _OFFSET))
+                  .withColumn(out, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
+                  .drop(_PART, _OFFSET, _POS))
 
 
 def tile_of_rank(rank: str | Column, total: int, tiles: int) -> Column:

@@ -71,3 +71,17 @@ def test_quality_checks(spark):
     right = spark.createDataFrame([(1, None), (3, "y")], "k int, v string")
     diff = {(r.side, r.k) for r in set_difference(left, right).collect()}
     assert diff == {("left_only", 2), ("right_only", 3)}
+
+
+@pytest.mark.parametrize("n,distinct,per_range", [(5000, 3, 97), (1234, 1000, 50), (7, 2, 1)])
+def test_distributed_row_number_equals_single_task_with_ties(spark, n, distinct, per_range):
+    from martforge.operators.ranking import equal_count_tiles, global_row_number
+    df = spark.range(n).select(F.col("id"), (F.hash("id") % distinct).alias("v"))
+    order = [F.col("v").desc(), F.col("id")]
+    one = {r.id: r.rn for r in global_row_number(df, order, "rn").collect()}
+    many = {r.id: r.rn for r in global_row_number(df, order, "rn", single_task_rows=0,
+                                                  rows_per_range=per_range).collect()}
+    assert one == many and sorted(many.values()) == list(range(1, n + 1))
+    tiles = equal_count_tiles(df, order, 5, "t", single_task_rows=0, rows_per_range=per_range)
+    sizes = sorted((r["count"] for r in tiles.groupBy("t").count().collect()), reverse=True)
+    assert max(sizes) - min(sizes) <= 1 and sum(sizes) == n
