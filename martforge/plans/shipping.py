@@ -184,17 +184,20 @@ def shipping_datamart(info: DataFrame, status: DataFrame, countries: DataFrame,
 
 
 def shipping_mart_from_wide_log(log: DataFrame) -> DataFrame:
-    """The same mart computed straight from the wide log, without the lookups.
+    """The same mart computed straight from the wide log, without writing lookups.
 
-    Shipments take their attributes and rates from their own rows; rows without
-    an agreement description drop out as they do in the normalised model.
+    Shipments are the distinct attribute tuples the shipment table holds, and
+    each meets the distinct terms its agreement id has in the log, so the rows
+    are exactly those of the normalised mart; rows without an agreement
+    description drop out as they do there.
     """
-    parsed = parsed_log(log).where(F.col("vendor_agreement_description").isNotNull())
+    parsed = parsed_log(log)
     shipments = parsed.select(
-        "shippingid", "vendorid", "payment_amount", "shipping_plan_datetime", "transfer_type",
-        "shipping_transfer_rate", "shipping_country_base_rate", "agreement_rate",
-        "agreement_commission").distinct()
-    return _mart_measures(shipments.join(shipping_status(log), "shippingid"))
+        "shippingid", "vendorid", "payment_amount", "shipping_plan_datetime", *TRANSFER_KEY, *COUNTRY_KEY,
+        "agreementid").distinct()
+    terms = (parsed.where(F.col("vendor_agreement_description").isNotNull())
+                   .select(*AGREEMENT_COLS).distinct())
+    return _mart_measures(shipments.join(terms, "agreementid").join(shipping_status(log), "shippingid"))
 
 
 def vendor_reliability(mart: DataFrame, status: DataFrame) -> DataFrame:

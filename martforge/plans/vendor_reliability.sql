@@ -1,25 +1,4 @@
--- Per vendor: shipments of the mart and the shares late, never delivered and returned.
-WITH ranked AS (
-    SELECT shippingid, status, state, state_datetime, id,
-           row_number() OVER (PARTITION BY shippingid ORDER BY state_datetime DESC, id DESC) AS rn
-    FROM shipping_log
-), times AS (
-    SELECT shippingid,
-           max(CASE WHEN state = 'recieved' THEN state_datetime END) AS s_end
-    FROM shipping_log GROUP BY shippingid
-), shipments AS (
-    SELECT DISTINCT shippingid, vendorid, payment_amount, shipping_plan_datetime,
-           split_part(shipping_transfer_description, ':', 1) AS transfer_type
-    FROM shipping_log WHERE vendor_agreement_description IS NOT NULL
-), mart AS (
-    SELECT sh.vendorid, r.state,
-           CASE WHEN r.status = 'finished' AND t.s_end > sh.shipping_plan_datetime THEN 1
-                WHEN r.status = 'finished' AND t.s_end <= sh.shipping_plan_datetime THEN 0 END AS is_delay,
-           CASE WHEN r.status = 'finished' THEN 1 ELSE 0 END AS is_shipping_finish
-    FROM shipments sh
-    JOIN times t ON t.shippingid = sh.shippingid
-    JOIN ranked r ON r.shippingid = sh.shippingid AND r.rn = 1
-)
+-- include: common_shipping_mart
 SELECT vendorid, count(*) AS shipments,
        count(*) FILTER (WHERE is_delay = 1) / count(*) AS late_share,
        count(*) FILTER (WHERE is_shipping_finish = 0) / count(*) AS undelivered_share,

@@ -74,3 +74,12 @@ def test_worked_mart_case(spark):
     r = r[0]
     assert (r.full_day_at_shipping, r.is_delay, r.is_shipping_finish, r.delay_day_at_shipping) == (1, 1, 1, 0)
     assert r.vat == Decimal("6") and r.profit == Decimal("5")
+
+
+def test_wide_log_mart_equals_normalised_mart_on_odd_rows(spark, odd):
+    log = spark.read.parquet(f"{odd}/shipping_log.parquet")
+    info, countries, transfers, agreements = shipping.normalised_frames(log)
+    normalised = shipping.shipping_datamart(info, shipping.shipping_status(log), countries, transfers, agreements)
+    wide = shipping.shipping_mart_from_wide_log(log)
+    assert sorted(wide.collect()) == sorted(normalised.collect())
+    assert wide.count() > wide.select("shippingid").distinct().count(), "odd rows repeat shipments"
