@@ -9,7 +9,7 @@ import pytest
 
 from martforge.plans import shipping
 from martforge.plans.sql import reference_sql
-from tests.conftest import assert_same
+from tests.conftest import assert_same, spark_rows
 
 
 @pytest.fixture(scope="module")
@@ -81,5 +81,5 @@ def test_wide_log_mart_equals_normalised_mart_on_odd_rows(spark, odd):
     info, countries, transfers, agreements = shipping.normalised_frames(log)
     normalised = shipping.shipping_datamart(info, shipping.shipping_status(log), countries, transfers, agreements)
     wide = shipping.shipping_mart_from_wide_log(log)
-    assert sorted(wide.collect()) == sorted(normalised.collect())
+    assert spark_rows(wide) == spark_rows(normalised.select(*wide.columns))
     assert wide.count() > wide.select("shippingid").distinct().count(), "odd rows repeat shipments"
