@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martforge.operators.joins import anti_join
 from martforge.session import warehouse_root
 from martforge.sources.tables import (
-    append, create_table, overwrite_partitions, read_table, table_exists, table_path)
+    append, create_table, overwrite, overwrite_partitions, read_table, table_exists, table_path)
 
 DEFAULT_DS = "2022-05-31"
 DEFAULT_STATUS = "shipped"
@@ -267,15 +267,24 @@ def run_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    return calendar_dimension(_log(spark, folder))
+    """Write the calendar of the whole sales period and return it."""
+    wh = SalesWarehouse(warehouse_root(spark, folder))
+    overwrite(calendar_dimension(_log(spark, folder)), wh.calendar)
+    return spark.read.parquet(wh.calendar)
 
 
 def run_daily_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return daily_sales_fact(staged_sales(_log(spark, folder)))
+    """Load every business date of the export into the fact, replacing those dates' partitions."""
+    wh = SalesWarehouse(warehouse_root(spark, folder))
+    overwrite_partitions(daily_sales_fact(staged_sales(_log(spark, folder))), wh.facts, ["sale_date"])
+    return spark.read.parquet(wh.facts).select(*FACT_COLS)
 
 
 def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
-    return customer_retention(daily_sales_fact(staged_sales(_log(spark, folder))), DEFAULT_DS)
+    """Publish the retention mart for the week ending at the default date, as a new version."""
+    wh = SalesWarehouse(warehouse_root(spark, folder))
+    mart = customer_retention(daily_sales_fact(staged_sales(_log(spark, folder))), DEFAULT_DS)
+    return publish_version(mart, wh.retention, "f_customer_retention")
 
 
 def run_sales_daily_load(spark: SparkSession, folder: str) -> DataFrame:

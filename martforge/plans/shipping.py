@@ -255,10 +255,12 @@ def shipping_lossless_check(log: DataFrame, info: DataFrame, countries: DataFram
 
 
 def check_normalised(info: DataFrame, status: DataFrame, countries: DataFrame,
-                     transfers: DataFrame, agreements: DataFrame) -> None:
-    """Key and reference checks run, as one query, before the mart is published."""
+                     transfers: DataFrame, agreements: DataFrame, lossless: DataFrame | None = None) -> None:
+    """Key, reference and (optionally) lossless checks, run as one query before publishing."""
     # The shipment table was checked for repeated ids before it was written.
+    extra = {} if lossless is None else {"normalised tables differ from the wide log": lossless}
     require_all_empty({
+        **extra,
         "shippingid repeated in shipping_status": repeated_keys(status, ["shippingid"]),
         "country id repeated": repeated_keys(countries, ["shipping_country_id"]),
         "transfer id repeated": repeated_keys(transfers, ["transfer_type_id"]),
@@ -322,11 +324,13 @@ def _tables(spark: SparkSession, t: ShippingTables):
 
 
 def run_shipping_datamart(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipping job: normalise, check keys and references, publish the mart."""
+    """The shipping job: normalise, check keys, references and losslessness, publish the mart."""
     root = warehouse_root(spark, folder)
-    t = normalise(spark, _log(spark, folder), root)
+    log = _log(spark, folder)
+    t = normalise(spark, log, root)
     info, status, countries, transfers, agreements = _tables(spark, t)
-    check_normalised(info, status, countries, transfers, agreements)
+    check_normalised(info, status, countries, transfers, agreements,
+                     lossless=shipping_lossless_check(log, info, countries, transfers, agreements))
     overwrite(shipping_datamart(info, status, countries, transfers, agreements), t.mart)
     mart = spark.read.parquet(t.mart)
     mart.createOrReplaceTempView("shipping_datamart")
