@@ -26,7 +26,8 @@ from martforge.operators.latest import first_per_key
 from martforge.operators.quality import orphans
 from martforge.session import warehouse_root
 from martforge.sources.feed import OFFSET_COL, PAGE_SIZE, pages_from, read_feed
-from martforge.sources.tables import append, create_table, overwrite, read_or_empty, read_table, table_path
+from martforge.sources.tables import (
+    append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_exists, table_path)
 
 FEED_COLS = ["order_id", "order_ts", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum",
              "tip_sum"]
@@ -42,6 +43,14 @@ COURIER_DIM_SCHEMA = "id bigint, courier_id string, name string"
 ORDER_DIM_SCHEMA = "id bigint, order_id string, order_ts timestamp_ntz, delivery_id string, sum int"
 DELIVERY_DIM_SCHEMA = ("id bigint, delivery_id string, delivery_ts timestamp_ntz, courier_id string, "
                        "address string, rate int, tip_sum int")
+LEDGER_KEY = ["courier_id", "settlement_year", "settlement_month"]
+LEDGER_COLS = ["id", "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
+               "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum", "courier_tips_sum",
+               "courier_reward_sum"]
+LEDGER_SCHEMA = ("id bigint, courier_id string, courier_name string, settlement_year smallint, "
+                 "settlement_month smallint, orders_count int, orders_total_sum decimal(14,2), rate_avg decimal(14,2), "
+                 "order_processing_fee decimal(14,2), courier_order_sum decimal(14,2), courier_tips_sum decimal(14,2), "
+                 "courier_reward_sum decimal(14,2)")
 LEDGER_REQUIRED = ["courier_id", "settlement_year", "settlement_month", "orders_count", "orders_total_sum",
                    "rate_avg", "order_processing_fee", "courier_order_sum", "courier_tips_sum",
                    "courier_reward_sum"]
@@ -97,8 +106,8 @@ def _round_ratio(num: Column, den: Column, scale: int = 2) -> Column:
     return (q.cast("decimal(38,0)") / F.lit(unit)).cast("decimal(14,2)")
 
 
-def courier_ledger(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Monthly payouts per courier, computed exactly and rounded once to cents."""
+def ledger_rows(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Ledger rows (without ids) per courier and month of the orders given."""
     rows = (orders.join(deliveries.select("delivery_id", "courier_id", "rate", "tip_sum"), "delivery_id", "left")
                   .select("courier_id", F.year("order_ts").alias("y"), F.month("order_ts").alias("m"),
                           "sum", "rate", "tip_sum", tiered_payout("sum", "rate").alias("payout")))
@@ -111,7 +120,7 @@ def courier_ledger(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame
         F.sum(F.col("tip_sum").cast("decimal(20,0)")).alias("tips"))
     names = couriers.select("courier_id", F.col("name").alias("courier_name")).dropDuplicates(["courier_id"])
     cents = "decimal(14,2)"
-    ledger = agg.join(names, "courier_id", "left").select(
+    return agg.join(names, "courier_id", "left").select(
         "courier_id", "courier_name",
         F.col("y").cast("smallint").alias("settlement_year"), F.col("m").cast("smallint").alias("settlement_month"),
         F.col("n").cast("int").alias("orders_count"),
@@ -121,10 +130,12 @@ def courier_ledger(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame
         F.round("payouts", 2).cast(cents).alias("courier_order_sum"),
         F.round("tips", 2).cast(cents).alias("courier_tips_sum"),
         F.round(F.col("payouts") + F.col("tips") * F.lit(TIP_SHARE), 2).cast(cents).alias("courier_reward_sum"))
-    return assign_surrogate_keys(ledger, None, "id", ["courier_id", "settlement_year", "settlement_month"]).select(
-        "id", "courier_id", "courier_name", "settlement_year", "settlement_month", "orders_count",
-        "orders_total_sum", "rate_avg", "order_processing_fee", "courier_order_sum", "courier_tips_sum",
-        "courier_reward_sum")
+
+
+def courier_ledger(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
+    """Monthly payouts per courier, computed exactly and rounded once to cents, with row ids."""
+    rows = ledger_rows(orders, deliveries, couriers)
+    return assign_surrogate_keys(rows, None, "id", LEDGER_KEY).select(*LEDGER_COLS)
 
 
 def deliveries_unknown_courier(feed: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -147,6 +158,7 @@ class CourierWarehouse:
         self.dm_deliveries = table_path(root, "dds", "dm_deliveries")
         self.ledger = table_path(root, "cdm", "dm_courier_ledger")
         self.ledger_rejects = table_path(root, "cdm", "dm_courier_ledger_rejects")
+        self.ledger_by_month = table_path(root, "cdm", "dm_courier_ledger_by_month")
 
 
 def stage_couriers(spark: SparkSession, couriers: DataFrame, wh: CourierWarehouse) -> DataFrame:
@@ -215,6 +227,50 @@ def rebuild_ledger(spark: SparkSession, wh: CourierWarehouse) -> DataFrame:
     return spark.read.parquet(wh.ledger)
 
 
+def refresh_ledger_months(spark: SparkSession, wh: CourierWarehouse, touched: DataFrame) -> DataFrame:
+    """Recompute the ledger rows of the months ``touched`` orders fall in; other months stay.
+
+    The months (a handful of rows) are broadcast to select their orders;
+    existing rows keep their ids and new (courier, month) rows get ids after
+    the maximum.  Only the partitions of those months are replaced.
+    """
+    months = touched.select(F.year("order_ts").alias("__y"), F.month("order_ts").alias("__m")).distinct()
+    orders = spark.read.schema(ORDER_DIM_SCHEMA).parquet(wh.dm_orders)
+    in_months = orders.join(F.broadcast(months), (F.year("order_ts") == F.col("__y"))
+                            & (F.month("order_ts") == F.col("__m")), "left_semi")
+    rows = ledger_rows(in_months, spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries),
+                       spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers))
+    existing = read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA).checkpoint(eager=True)
+    key_match = None
+    for c in LEDGER_KEY:
+        t = rows[c].eqNullSafe(existing[c])
+        key_match = t if key_match is None else key_match & t
+    with_old_ids = rows.join(existing.select(*LEDGER_KEY, "id"), key_match, "left").select(
+        *[rows[c] for c in rows.columns], existing["id"])
+    kept = with_old_ids.where(F.col("id").isNotNull())
+    fresh = assign_surrogate_keys(with_old_ids.where(F.col("id").isNull()).drop("id"), existing, "id",
+                                  LEDGER_KEY)
+    refreshed = kept.unionByName(fresh).select(*LEDGER_COLS).checkpoint(eager=True)
+    overwrite_partitions(refreshed, wh.ledger_by_month, ["settlement_year", "settlement_month"])
+    return spark.read.schema(LEDGER_SCHEMA).parquet(wh.ledger_by_month).select(*LEDGER_COLS)
+
+
+def courier_job_incremental(spark: SparkSession, couriers: DataFrame, feed: DataFrame, root: str) -> DataFrame:
+    """The courier job refreshing only the ledger months that newly promoted orders touch.
+
+    Order ids grow with every promotion, so the new orders are those above the
+    previous maximum id.
+    """
+    wh = CourierWarehouse(root)
+    stage_couriers(spark, couriers, wh)
+    stage_deliveries(spark, feed, wh)
+    before = create_table(spark, wh.dm_orders, ORDER_DIM_SCHEMA).agg(F.max("id")).first()[0] or 0
+    _, dm_orders, _ = load_detail_layer(spark, wh)
+    if not table_exists(spark, wh.ledger_by_month):
+        before = 0  # no ledger yet: every month is new to it
+    return refresh_ledger_months(spark, wh, dm_orders.where(F.col("id") > F.lit(before)))
+
+
 def courier_job(spark: SparkSession, couriers: DataFrame, feed: DataFrame, root: str) -> DataFrame:
     """The courier job: stage both feeds, promote to the detail layer, rebuild the ledger."""
     wh = CourierWarehouse(root)
@@ -279,6 +335,11 @@ def run_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
                        warehouse_root(spark, folder))
 
 
+def run_courier_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    return courier_job_incremental(spark, read_table(spark, folder, "couriers"), _feed(spark, folder),
+                                   warehouse_root(spark, folder))
+
+
 def run_deliveries_unknown_courier(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries_unknown_courier(read_table(spark, folder, "delivery_feed"),
                                       read_table(spark, folder, "couriers"))

@@ -97,3 +97,28 @@ def test_round_to_second_halves_up(spark):
                                "t timestamp_ntz")
     got = [r[0] for r in df.select(round_to_second("t")).collect()]
     assert got == [dt.datetime(2022, 1, 1, 0, 0, 1), dt.datetime(2022, 1, 1)]
+
+
+def test_incremental_ledger_equals_full_rebuild(spark, odd):
+    feed = read_feed(spark, f"{odd}/delivery_feed.parquet")
+    names = spark.read.parquet(f"{odd}/couriers.parquet")
+    root = _scratch(spark, "inc-")
+    # A first run that saw the feed up to offset 1,500, then runs over the whole feed.
+    couriers.courier_job_incremental(spark, names, feed.where(F.col("feed_offset") < 1500), root)
+    first = {tuple(r[c] for c in couriers.LEDGER_KEY): r.id for r in
+             spark.read.parquet(couriers.CourierWarehouse(root).ledger_by_month).collect()}
+    couriers.courier_job_incremental(spark, names, feed, root)
+    got = couriers.courier_job_incremental(spark, names, feed, root)
+    full = couriers.courier_job(spark, names, feed, _scratch(spark, "full-"))
+    cols = [c for c in couriers.LEDGER_COLS if c != "id"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == sorted(tuple(r) for r in full.select(*cols).collect())
+    ids = {tuple(r[c] for c in couriers.LEDGER_KEY): r.id for r in got.collect()}
+    assert len(set(ids.values())) == len(ids)
+    assert all(ids[k] == v for k, v in first.items())
+
+
+def test_incremental_ledger_after_a_full_load_builds_every_month(spark, sf001):
+    full = couriers.run_courier_ledger(spark, sf001)
+    inc = couriers.run_courier_ledger_incremental(spark, sf001)
+    cols = [c for c in couriers.LEDGER_COLS if c != "id"]
+    assert sorted(tuple(r) for r in inc.select(*cols).collect()) == sorted(tuple(r) for r in full.select(*cols).collect())
