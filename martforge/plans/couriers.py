@@ -252,7 +252,7 @@ def refresh_ledger_months(spark: SparkSession, wh: CourierWarehouse, touched: Da
                                   LEDGER_KEY)
     refreshed = kept.unionByName(fresh).select(*LEDGER_COLS).checkpoint(eager=True)
     overwrite_partitions(refreshed, wh.ledger_by_month, ["settlement_year", "settlement_month"])
-    return spark.read.schema(LEDGER_SCHEMA).parquet(wh.ledger_by_month).select(*LEDGER_COLS)
+    return read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA).select(*LEDGER_COLS)
 
 
 def courier_job_incremental(spark: SparkSession, couriers: DataFrame, feed: DataFrame, root: str) -> DataFrame:

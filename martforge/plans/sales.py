@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from martforge.operators.joins import anti_join
 from martforge.session import warehouse_root
 from martforge.sources.tables import (
-    append, create_table, overwrite, overwrite_partitions, read_table, table_exists, table_path)
+    append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_exists, table_path)
 
 DEFAULT_DS = "2022-05-31"
 DEFAULT_STATUS = "shipped"
@@ -37,6 +37,8 @@ FACT_COLS = ["date_id", "sale_date", "item_id", "customer_id", "city_id", "quant
 STAGING_SCHEMA = ("date_time timestamp_ntz, city_id int, city_name string, customer_id bigint, "
                   "first_name string, last_name string, item_id int, item_name string, quantity int, "
                   "payment_amount decimal(14,2), status string, business_date date")
+FACT_SCHEMA = ("date_id int, item_id int, customer_id bigint, city_id int, quantity int, "
+               "payment_amount decimal(14,2), status string, sale_date date")
 CITY_SCHEMA = "city_id int, city_name string"
 ITEM_SCHEMA = "item_id int, item_name string"
 CUSTOMER_SCHEMA = "customer_id bigint, first_name string, last_name string, city_id int"
@@ -189,7 +191,7 @@ def _append_new(spark: SparkSession, path: str, schema: str, key: str, members:
 def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -> None:
     """Stage day ``ds``, add its new dimension members and replace its fact partition."""
     overwrite_partitions(stage_sales_increment(log, ds), wh.staging, ["business_date"])
-    day = spark.read.schema(STAGING_SCHEMA).parquet(wh.staging).where(
+    day = read_or_empty(spark, wh.staging, STAGING_SCHEMA).where(
         F.col("business_date") == F.lit(ds).cast("date"))
     _append_new(spark, wh.cities, CITY_SCHEMA, "city_id",
                 day.where(F.col("city_id").isNotNull()).select("city_id", "city_name").distinct())
@@ -235,7 +237,7 @@ def sales_daily_load(spark: SparkSession, log: DataFrame, root: str, ds: str,
         if d not in done:
             load_day(spark, log, wh, d.isoformat())
     load_day(spark, log, wh, ds)
-    facts = spark.read.parquet(wh.facts)
+    facts = read_or_empty(spark, wh.facts, FACT_SCHEMA)
     publish_version(customer_retention(facts, ds), wh.retention, "f_customer_retention")
     return facts.where(F.col("sale_date") == F.lit(ds).cast("date")).select(*FACT_COLS)
 
@@ -250,7 +252,7 @@ def run_stage_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the default business day and return the staged partition."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
     overwrite_partitions(stage_sales_increment(_log(spark, folder), DEFAULT_DS), wh.staging, ["business_date"])
-    return (spark.read.schema(STAGING_SCHEMA).parquet(wh.staging)
+    return (read_or_empty(spark, wh.staging, STAGING_SCHEMA)
             .where(F.col("business_date") == F.lit(DEFAULT_DS).cast("date")).select(*STAGED_COLS))
 
 
@@ -277,7 +279,7 @@ def run_daily_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Load every business date of the export into the fact, replacing those dates' partitions."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
     overwrite_partitions(daily_sales_fact(staged_sales(_log(spark, folder))), wh.facts, ["sale_date"])
-    return spark.read.parquet(wh.facts).select(*FACT_COLS)
+    return read_or_empty(spark, wh.facts, FACT_SCHEMA).select(*FACT_COLS)
 
 
 def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:

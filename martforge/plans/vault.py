@@ -34,6 +34,8 @@ LOAD_SRC = "S3"
 TOP_GROUPS = 10
 AGE_AS_OF = "2022-07-15"
 STAGE_COLS = ["group_id", "user_id", "user_id_from", "event", "event_dttm"]
+STAGE_SCHEMA = ("group_id bigint, user_id bigint, user_id_from bigint, event string, event_dttm timestamp_ntz, "
+                "event_date date")
 
 HUB_GROUP_SCHEMA = "hk_group_id bigint, group_id bigint, registration_dt timestamp_ntz, load_dt timestamp_ntz, load_src string"
 HUB_USER_SCHEMA = "hk_user_id bigint, user_id bigint, load_dt timestamp_ntz, load_src string"
@@ -246,7 +248,7 @@ def load_staging(spark: SparkSession, log: DataFrame, vault: Vault, max_rejects:
     overwrite(rejects, vault.rejects)
     staged = staged_group_log(log).withColumn("event_date", F.to_date("event_dttm"))
     write_clustered(staged, vault.staging, "group_id", ["event_dttm"], ["event_date"])
-    return spark.read.parquet(vault.staging).select(*STAGE_COLS)
+    return read_or_empty(spark, vault.staging, STAGE_SCHEMA).select(*STAGE_COLS)
 
 
 def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: list[str]) -> DataFrame:
@@ -304,7 +306,7 @@ def group_vault_job_from_csv(spark: SparkSession, csv_path: str, dialogs: DataFr
 
 
 def satellite(spark: SparkSession, vault: Vault) -> DataFrame:
-    return spark.read.schema(SAT_SCHEMA).parquet(vault.satellite).select(*SAT_COLS)
+    return read_or_empty(spark, vault.satellite, SAT_SCHEMA).select(*SAT_COLS)
 
 
 def group_vault_job(spark: SparkSession, log: DataFrame, dialogs: DataFrame, root: str,
