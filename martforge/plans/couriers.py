@@ -291,14 +291,17 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the courier list in staging, adding only ids not staged yet; return staging."""
     return stage_couriers(spark, read_table(spark, folder, "couriers"), _wh(spark, folder))
 
 
 def run_stage_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivery feed from the saved bookmark into staging; return staging."""
     return stage_deliveries(spark, _feed(spark, folder), _wh(spark, folder))
 
 
 def run_delivery_bookmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivery feed, then return the latest saved bookmark of the deliveries source."""
     wh = _wh(spark, folder)
     stage_deliveries(spark, _feed(spark, folder), wh)
     marks = spark.read.schema(BOOKMARK_SCHEMA).parquet(wh.bookmarks)
@@ -315,31 +318,38 @@ def _detail(spark: SparkSession, folder: str):
 
 
 def run_courier_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage couriers and deliveries, promote them; return the detail-layer couriers."""
     return _detail(spark, folder)[0]
 
 
 def run_dds_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage and promote; return the detail-layer orders with surrogate keys."""
     return _detail(spark, folder)[1]
 
 
 def run_dds_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage and promote; return the detail-layer deliveries with surrogate keys."""
     return _detail(spark, folder)[2]
 
 
 def run_courier_order_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per staged order: courier, rating, sum and the tiered payout."""
     return courier_order_payouts(stage_deliveries(spark, _feed(spark, folder), _wh(spark, folder)))
 
 
 def run_courier_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """The courier job: stage, promote, rebuild the monthly ledger in full; return it."""
     return courier_job(spark, read_table(spark, folder, "couriers"), _feed(spark, folder),
                        warehouse_root(spark, folder))
 
 
 def run_courier_ledger_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """The courier job refreshing only the ledger months new orders touch; return the ledger."""
     return courier_job_incremental(spark, read_table(spark, folder, "couriers"), _feed(spark, folder),
                                    warehouse_root(spark, folder))
 
 
 def run_deliveries_unknown_courier(spark: SparkSession, folder: str) -> DataFrame:
+    """Courier ids of the delivery feed missing from the courier list, with delivery counts."""
     return deliveries_unknown_courier(read_table(spark, folder, "delivery_feed"),
                                       read_table(spark, folder, "couriers"))

@@ -246,32 +246,39 @@ def _inputs(spark: SparkSession, folder: str, as_of: str = AS_OF, depth: int = D
 
 
 def run_city_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """The city list with trimmed names and numeric coordinates."""
     return city_coordinates(read_table(spark, folder, "geo_cities"))
 
 
 def run_city_timezones(spark: SparkSession, folder: str) -> DataFrame:
+    """Every city's time zone: anchors their own, others the nearest anchor's."""
     return city_timezones(city_coordinates(read_table(spark, folder, "geo_cities")))
 
 
 def run_event_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Located window events with actor, kind, time and nearest city."""
     return _inputs(spark, folder).placed.select(
         "event_type", "kind", "user_id", "event_time", "lat", "lon", "city_id", "distance_km")
 
 
 def run_user_current_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's current city: that of the latest located channel message."""
     return _inputs(spark, folder).summary().select("user_id", "city_id", "city")
 
 
 def run_user_home_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's home city: latest channel message at least 27 days old, else current."""
     return _inputs(spark, folder).summary().select(
         "user_id", F.col("home_city_id").alias("city_id"), F.col("home_city").alias("city"))
 
 
 def run_user_travel_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, the number of distinct cities posted from and their names by first visit."""
     return _inputs(spark, folder).summary().select("user_id", "travel_count", "travel_array")
 
 
 def run_user_local_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Local wall-clock time of each user's latest channel message, with its zone."""
     return _inputs(spark, folder).summary().select("user_id", "timezone", "local_time")
 
 
@@ -290,6 +297,7 @@ def run_zone_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_nearby_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered pairs of users whose latest positions are within 1 km, with the distance."""
     return nearby_user_pairs(_inputs(spark, folder).summary())
 
 
@@ -328,6 +336,7 @@ def build_geo_marts(spark: SparkSession, events_path: str, cities_path: str, out
 
 
 def run_geo_daily_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily lake run: write the user, zone and recommendation marts; report their rows."""
     f = folder.rstrip("/")
     return build_geo_marts(spark, f"{f}/geo_events.parquet", f"{f}/geo_cities.parquet",
                            table_path(warehouse_root(spark, folder), "lake", "marts"))

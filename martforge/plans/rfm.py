@@ -172,14 +172,17 @@ def run_orders_current_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rfm_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency score 1..5 of every user of the order store."""
     return rfm_scores(_orders(spark, folder), ("recency",))
 
 
 def run_rfm_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequency score 1..5 of every user of the order store."""
     return rfm_scores(_orders(spark, folder), ("frequency",))
 
 
 def run_rfm_monetary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monetary score 1..5 of every user of the order store."""
     return rfm_scores(_orders(spark, folder), ("monetary_value",))
 
 
@@ -204,21 +207,26 @@ def run_rfm_segments_log_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_rfm_tile_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per RFM metric and score, and whether the tiles are equal-size."""
     return rfm_tile_balance(rfm_segments(_orders(spark, folder)))
 
 
 def run_order_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum, mean and NULL count of the order store's time and money columns."""
     return order_column_profile(_orders(spark, folder))
 
 
 def run_order_rule_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders breaking the order store's declared rules, one row per rule broken."""
     return order_rule_violations(_orders(spark, folder))
 
 
 def run_status_log_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Status-log rows occurring more than once, with their copies."""
     return status_log_duplicate_rows(_log(spark, folder))
 
 
 def run_status_log_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged order ids missing from the order store, with their log rows."""
     return status_log_orphans(_orders(spark, folder), _log(spark, folder))
 

@@ -257,14 +257,17 @@ def run_stage_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_city_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The city dimension as loading every business day in order would leave it."""
     return city_dimension(staged_sales(_log(spark, folder)))
 
 
 def run_item_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The item dimension as loading every business day in order would leave it."""
     return item_dimension(staged_sales(_log(spark, folder)))
 
 
 def run_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension as loading every business day in order would leave it."""
     return customer_dimension(staged_sales(_log(spark, folder)))
 
 
@@ -290,4 +293,5 @@ def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_sales_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled sales job for the default business day; return that day's facts."""
     return sales_daily_load(spark, _log(spark, folder), warehouse_root(spark, folder), DEFAULT_DS)

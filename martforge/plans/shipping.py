@@ -338,6 +338,7 @@ def run_shipping_datamart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_shipping_country_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the country lookup with unseen (country, rate) pairs; return it."""
     log = _log(spark, folder)
     t = ShippingTables(warehouse_root(spark, folder))
     return load_lookup(spark, log, t.countries, COUNTRY_SCHEMA, COUNTRY_KEY,
@@ -345,6 +346,7 @@ def run_shipping_country_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_shipping_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the transfer lookup with unseen (type, model, rate) kinds; return it."""
     log = _log(spark, folder)
     t = ShippingTables(warehouse_root(spark, folder))
     return load_lookup(spark, log, t.transfers, TRANSFER_SCHEMA, TRANSFER_KEY,
@@ -352,23 +354,27 @@ def run_shipping_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_shipping_agreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the vendor agreements parsed from the log; return them."""
     t = ShippingTables(warehouse_root(spark, folder))
     overwrite(shipping_agreements(_log(spark, folder)), t.agreements)
     return spark.read.parquet(t.agreements)
 
 
 def run_shipping_info(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalise the log and write the shipment table (failing on repeated shipments); return it."""
     t = normalise(spark, _log(spark, folder), warehouse_root(spark, folder))
     return spark.read.parquet(t.info)
 
 
 def run_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the latest status, state and fact times per shipment; return them."""
     t = ShippingTables(warehouse_root(spark, folder))
     overwrite(shipping_status(_log(spark, folder)), t.status)
     return spark.read.parquet(t.status)
 
 
 def run_shipping_mart_from_wide_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipping mart computed straight from the wide log."""
     return shipping_mart_from_wide_log(_log(spark, folder))
 
 
@@ -398,8 +404,10 @@ def run_shipping_lossless_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_shipping_state_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per shipment with the latest time of each state."""
     return shipping_state_milestones(_log(spark, folder))
 
 
 def run_shipping_lookup_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries with several rates and agreement ids with several terms."""
     return shipping_lookup_conflicts(_log(spark, folder))

@@ -306,6 +306,7 @@ def group_vault_job_from_csv(spark: SparkSession, csv_path: str, dialogs: DataFr
 
 
 def satellite(spark: SparkSession, vault: Vault) -> DataFrame:
+    """The membership-event satellite of ``vault`` (empty before the first load)."""
     return read_or_empty(spark, vault.satellite, SAT_SCHEMA).select(*SAT_COLS)
 
 
@@ -339,50 +340,61 @@ def _loaded(spark: SparkSession, folder: str) -> Vault:
 
 
 def run_group_log_staging_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Bulk-load the group log into staging with a reject table; return accepted rows."""
     return load_staging(spark, read_table(spark, folder, "group_log"), Vault(warehouse_root(spark, folder)))
 
 
 def run_hub_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault; return the group hub."""
     return spark.read.schema(HUB_GROUP_SCHEMA).parquet(_loaded(spark, folder).hub_groups)
 
 
 def run_hub_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault; return the user hub."""
     return spark.read.schema(HUB_USER_SCHEMA).parquet(_loaded(spark, folder).hub_users)
 
 
 def run_user_group_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault; return the user-group link."""
     return spark.read.schema(LINK_SCHEMA).parquet(_loaded(spark, folder).link)
 
 
 def run_auth_history_satellite(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault; return the membership-event satellite."""
     return satellite(spark, _loaded(spark, folder))
 
 
 def run_user_message_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault; return the message-author link."""
     return spark.read.schema(MSG_USER_SCHEMA).parquet(_loaded(spark, folder).message_users)
 
 
 def run_group_dialog_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault; return the message-group link."""
     return spark.read.schema(MSG_GROUP_SCHEMA).parquet(_loaded(spark, folder).message_groups)
 
 
 def run_group_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """The group job: load the vault and report conversion of the ten oldest groups."""
     return group_vault_job(spark, *_inputs(spark, folder), warehouse_root(spark, folder))
 
 
 def run_group_conversion_all_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault and report conversion of every group with an add event."""
     vault = _loaded(spark, folder)
     return group_conversion(spark.read.schema(HUB_GROUP_SCHEMA).parquet(vault.hub_groups),
                             satellite(spark, vault), read_table(spark, folder, "group_dialogs"), None)
 
 
 def run_auth_history_age_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault, rewrite the satellite by age tier; return rows per tier."""
     vault = _loaded(spark, folder)
     tier_satellite_storage(spark, vault)
     return auth_history_age_tiers(satellite(spark, vault))
 
 
 def run_vault_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the vault and return every broken key rule (empty when sound)."""
     vault = _loaded(spark, folder)
     r = spark.read.schema
     return vault_integrity_checks(r(HUB_GROUP_SCHEMA).parquet(vault.hub_groups),
@@ -391,4 +403,5 @@ def run_vault_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_group_vault_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled group job; its report is the oldest groups' conversion."""
     return run_group_conversion(spark, folder)
