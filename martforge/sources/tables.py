@@ -79,7 +79,14 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add the rows of ``df`` to the table at ``path``."""
+    """Add the rows of ``df`` to the table at ``path``; nothing is written when there are none.
+
+    Spark writes one empty file to keep the schema of an empty result, so
+    frequent incremental runs that find nothing new would otherwise pile up
+    empty files in the table.
+    """
+    if df.isEmpty():
+        return
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -95,6 +102,8 @@ def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: list[str
     no ``buckets`` the shuffle is sized by adaptive execution from the data, so
     small loads write few files and large ones keep their parallelism.
     """
+    if mode == "append" and df.isEmpty():
+        return
     keys = [F.col(c) for c in partition_by] + [F.col(cluster_by)]
     shuffled = df.repartition(int(buckets), *keys) if buckets else df.repartition(*keys)
     laid_out = shuffled.sortWithinPartitions(*partition_by, *sort_by)

@@ -68,3 +68,14 @@ def test_declared_table_is_typed_before_any_row_and_read_by_layer(spark, tmp_pat
     spark.createDataFrame([(1, "a")], schema).write.mode("append").parquet(table_path(root, "stg", "things"))
     create_table(spark, table_path(root, "stg", "things"), schema)
     assert [tuple(r) for r in read_layer_table(spark, root, "stg.things").collect()] == [(1, "a")]
+
+
+def test_empty_appends_write_no_files(spark, tmp_path):
+    from martforge.sources.tables import append
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([(1,)], "k int")
+    append(df, path)
+    before = sorted(glob.glob(os.path.join(path, "*.parquet")))
+    for _ in range(3):
+        append(df.where("k > 1"), path)
+    assert sorted(glob.glob(os.path.join(path, "*.parquet"))) == before
