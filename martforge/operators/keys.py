@@ -17,6 +17,13 @@ def assign_surrogate_keys(new_rows: DataFrame, existing: DataFrame | None, key:
     """
     if existing is None:
         start = 0
+    elif total is None:
+        # Both scalars in one job: the new-row count and the existing maximum.
+        stats = (new_rows.agg(F.count(F.lit(1)).cast("long").alias("v")).withColumn("k", F.lit("count"))
+                 .unionByName(existing.agg(F.max(key).cast("long").alias("v")).withColumn("k", F.lit("max")))
+                 .collect())
+        values = {r.k: r.v for r in stats}
+        total, start = values["count"], values["max"] or 0
     else:
         start = existing.agg(F.max(key)).first()[0] or 0
     numbered = global_row_number(new_rows, order, "__rn", total=total)
