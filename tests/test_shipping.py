@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.plans import shipping
 from martforge.plans.sql import reference_sql
@@ -83,3 +84,21 @@ def test_wide_log_mart_equals_normalised_mart_on_odd_rows(spark, odd):
     wide = shipping.shipping_mart_from_wide_log(log)
     assert spark_rows(wide) == spark_rows(normalised.select(*wide.columns))
     assert wide.count() > wide.select("shippingid").distinct().count(), "odd rows repeat shipments"
+
+
+def test_publish_gate_refuses_tampered_tables(spark, sf001):
+    from martforge.operators.quality import QualityError
+    log = spark.read.parquet(f"{sf001}/shipping_log.parquet")
+    info, countries, transfers, agreements = shipping.normalised_frames(log)
+    status = shipping.shipping_status(log)
+    lossless = shipping.shipping_lossless_check(log, info, countries, transfers, agreements)
+    shipping.check_normalised(info, status, countries, transfers, agreements, lossless=lossless)
+    dropped = info.where(F.col("shippingid") != info.first().shippingid)
+    with pytest.raises(QualityError, match="differ from the wide log"):
+        shipping.check_normalised(dropped, status, countries, transfers, agreements,
+                                  lossless=shipping.shipping_lossless_check(log, dropped, countries, transfers,
+                                                                            agreements))
+    bumped = countries.withColumn("shipping_country_base_rate", F.col("shipping_country_base_rate") + 1)
+    with pytest.raises(QualityError):
+        shipping.check_normalised(info, status, bumped, transfers, agreements,
+                                  lossless=shipping.shipping_lossless_check(log, info, bumped, transfers, agreements))
