@@ -85,3 +85,12 @@ def test_retention_worked_case(spark):
     assert (p3.new_customers_count, p3.returning_customers_count, p3.refunded_customer_count) == (2, 1, 1)
     assert (p3.new_customers_revenue, p3.returning_customers_revenue, p3.customers_refunded) == (0, 50, 1)
     assert out[None].new_customers_count == 1 and out[None].new_customers_revenue == 5
+
+
+@pytest.mark.parametrize("name", ["stage_sales_increment", "daily_sales_fact", "calendar_dimension"])
+def test_rerun_leaves_the_same_rows(spark, sf0001, name):
+    from tests.conftest import spark_rows
+    run = getattr(sales, f"run_{name}")
+    first = spark_rows(run(spark, sf0001))
+    again = spark_rows(run(spark, sf0001))
+    assert first == again and len(first) > 0
