@@ -75,3 +75,9 @@ def test_order_queries_match_sql(spark, request, folder, name):
     path = request.getfixturevalue(folder)
     df = getattr(rfm, f"run_{name}")(spark, path)
     assert_same(df, path, reference_sql(name))
+
+
+def test_running_the_segments_job_twice_gives_the_same_table(spark, sf0001):
+    first = sorted(tuple(r) for r in rfm.run_rfm_segments(spark, sf0001).collect())
+    again = sorted(tuple(r) for r in rfm.run_rfm_segments(spark, sf0001).collect())
+    assert first == again and len(first) > 0
