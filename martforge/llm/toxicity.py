@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.common import read_documents, texts_of
+from martforge.llm.common import read_documents, texts_of, whole_text
 from martforge.llm.labelled import fold_of, training_sample
 from martforge.llm.text_arrays import code_points, portions
 
@@ -219,6 +219,15 @@ def score_toxicity(docs: DataFrame, machine: SubsequenceMachine) -> DataFrame:
                          "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 
 
+def reject_toxic(docs: DataFrame, machine: SubsequenceMachine) -> DataFrame:
+    """``docs`` without the documents whose score reaches ``THRESHOLD``; all columns stay."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series(machine.score(texts.tolist()), dtype=float)
+
+    return docs.where(score(whole_text()) < THRESHOLD)
+
+
 def run_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the labelled documents and score all documents."""
     docs = read_documents(spark, folder)
