@@ -90,7 +90,7 @@ def _repeated_anchors(texts: DataFrame, rule: Passages) -> DataFrame:
                                                    return_counts=True)
                 settled = count[which] > 1
                 alone = settled & (first[which] != np.arange(len(at)))
-                own = mixed(ids[done + owner].astype(np.uint64) * _FACTOR + at.astype(np.uint64))
+                own = mixed(ids[done + owner].astype(np.uint64))
                 yield pd.DataFrame({"key": np.where(alone, own, grams).astype(np.int64),
                                     "doc_id": ids[done + owner], "at": at - begins[owner],
                                     "settled": settled})
@@ -113,11 +113,12 @@ def _contexts(texts: DataFrame, places: DataFrame, rule: Passages) -> DataFrame:
             rows: list[tuple] = []
             repeated: set[int] = set()
 
-            def settled(doc_id: int, at: int, low: int, high: int) -> tuple:
-                return -1 - zlib.crc32(b"%d %d" % (doc_id, at)), doc_id, at, low, high, None
+            def settled(doc_id: int, low: int, high: int) -> tuple:
+                return -1 - zlib.crc32(b"%d" % doc_id), doc_id, low, low, high, None
 
             for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
                 parts = rule.split(text)
+                runs: list[list[int]] = []
                 for at in sorted(places.tolist()):
                     low, high = max(0, at - rule.reach), min(len(parts), at + rule.window)
                     context = rule.cut(parts, low, high)
@@ -126,10 +127,15 @@ def _contexts(texts: DataFrame, places: DataFrame, rule: Passages) -> DataFrame:
                         gram = rule.cut(parts, at, at + rule.gram)
                         rows.append((zlib.crc32(gram), doc_id, at, low, high, context))
                     elif rows[first][1:3] != (doc_id, at):
-                        rows.append(settled(doc_id, at, low, high))
+                        if high - low >= rule.window:
+                            if runs and low <= runs[-1][1]:
+                                runs[-1][1] = high
+                            else:
+                                runs.append([low, high])
                         if not rule.keep_first and first not in repeated:
                             repeated.add(first)
-                            rows.append(settled(*rows[first][1:5]))
+                            rows.append(settled(rows[first][1], *rows[first][3:5]))
+                rows += [settled(doc_id, *run) for run in runs]
                 if len(rows) > 50_000:
                     yield pd.DataFrame(rows, columns=names)
                     rows, seen, repeated = [], {}, set()
