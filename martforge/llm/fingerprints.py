@@ -21,7 +21,7 @@ from martforge.llm.text_arrays import portions, shingles
 PERMUTATIONS = 128
 BANDS, BAND_PLACES = 21, 6
 #: Target bytes of text in one range of neighbouring documents.
-RANGE_BYTES = 32 << 20
+RANGE_BYTES = 8 << 20
 
 _random = np.random.default_rng(20)
 _FACTORS = _random.integers(0, 1 << 31, (PERMUTATIONS, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -80,7 +80,7 @@ def _neighbour_ranges(docs: DataFrame) -> DataFrame:
                                             F.struct(follows("place").alias("range"),
                                                      F.lit(True).alias("copy")))))
     return (dealt.withColumn("to", F.explode(copies)).select("doc_id", "place", "text", "to.*")
-            .repartition(max(ranges, 1), "range")
+            .repartition("range")
             .sortWithinPartitions("range", "copy", F.desc("place")))
 
 

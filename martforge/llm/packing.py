@@ -26,7 +26,7 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 #: Lengths are fitted in this many steps, so the number of patterns stays near STEPS ** 2 / 12.
 STEPS = 128
-_CACHED = 500_000
+_CACHED = 1_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, first_rank long, slots long, first_sequence long, offset long"
