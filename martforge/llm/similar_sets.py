@@ -3,10 +3,13 @@
 Chosen-path join: in each of ``RUNS`` independent runs a set is split on a few of its
 own tokens, chosen by a hash with probability 1 / (threshold * size), and each part is
 split again on a second token.  Sets that chose the same path share a bucket, which
-sets of the wanted similarity do in about half of the runs.  Every set is compared
-with the smallest or the largest member of its buckets, and whole token sets decide.
-Pairs that earlier links already connect are not compared again, so a group of
-thousands of near copies costs a few comparisons per member.
+sets of the wanted similarity do in about half of the runs.  Whole token sets decide
+whether two members of a bucket are linked.
+
+First every set is compared with one end of its buckets.  That connects most of a group
+of near copies, however large, with one comparison per member.  Buckets whose members
+are still apart are then split at random until they are small, and in each part all
+pairs that no link connects yet are compared.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from martforge.llm.text_arrays import mixed, portions, shingles
 THRESHOLD = 0.8
 #: A pair at the threshold misses all buckets with probability 0.54 ** RUNS, about 1 in 20,000.
 RUNS = 16
+#: Members of a part of a bucket in which all pairs are compared.
+PART = 16
 _SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64))
 
 
@@ -75,6 +80,21 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(jaccard("tokens_a", "tokens_b") >= threshold).select("a", "b"))
 
 
+def _apart(keyed: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs (a, b) of small parts of buckets that ``known`` components do not connect yet."""
+    placed = (keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed_buckets = (placed.groupBy("key")
+                     .agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"),
+                          F.max("component").alias("high"))
+                     .where("low < high").select("key", F.ceil(F.col("members") / PART).alias("parts")))
+    parts = placed.join(mixed_buckets, "key").select(
+        "key", F.pmod(F.xxhash64("doc_id", "key"), "parts").alias("part"), "doc_id", "component")
+    one, other = (parts.select("key", "part", F.col("doc_id").alias(side),
+                               F.col("component").alias(f"of_{side}")) for side in "ab")
+    return one.join(other, ["key", "part"]).where("a > b AND of_a <> of_b").select("a", "b").distinct()
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The class of similar documents that each document belongs to.
 
@@ -92,12 +112,10 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     members = materialise(split.select("doc_id", *same).join(firsts, same).drop(*same))
     heads = members.where("doc_id = first").select("doc_id").distinct()
     keyed = split.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    hubs = (keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-            .where("low < high").select("key", F.when(F.col("key") % 2 == 0, F.col("low"))
-                                        .otherwise(F.col("high")).alias("hub")))
-    pairs = materialise(keyed.join(hubs, "key").where("doc_id <> hub")
-                        .select(F.greatest("doc_id", "hub").alias("a"), F.least("doc_id", "hub").alias("b"))
-                        .distinct())
+    ends = (keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+            .where("low < high"))
+    keyed = materialise(keyed.join(ends, "key").select("doc_id", "key", "low"))
+    nearest = keyed.where("doc_id > low").groupBy(F.col("doc_id").alias("a")).agg(F.min("low").alias("b"))
 
     def token_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -105,17 +123,12 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
             yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
                 np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
 
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    involved = keyed.select("doc_id").distinct()
     sets = materialise(texts.join(involved, "doc_id").dropDuplicates(["doc_id"])
                        .mapInPandas(token_sets, "doc_id long, tokens binary"))
-    nearest = pairs.groupBy("a").agg(F.min("b").alias("b"))
     links = materialise(_verified(nearest, sets, threshold))
-    known = components(links)
-    label = lambda side: known.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-    open_pairs = (pairs.join(nearest, ["a", "b"], "left_anti").join(label("a"), "a", "left")
-                  .join(label("b"), "b", "left")
-                  .where(~F.coalesce(F.col("of_a") == F.col("of_b"), F.lit(False))).select("a", "b"))
-    links = materialise(links.unionAll(_verified(open_pairs, sets, threshold)))
+    apart = _apart(keyed.select("doc_id", "key"), components(links))
+    links = materialise(links.unionAll(_verified(apart, sets, threshold)).distinct())
     classes = components(links).select(F.col("node").alias("first"), "component")
     degrees = (links.select(F.col("a").alias("first")).unionAll(links.select("b"))
                .groupBy("first").agg(F.count(F.lit(1)).alias("links")))
