@@ -13,7 +13,7 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -29,7 +29,7 @@ from martforge.llm.text_arrays import code_points, portions
 FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
 #: Labelled documents of each class that training reads at most.
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 2_000
 LANDMARKS = 96
 ORDINARY_WORDS = 6_000
 #: Spans of a subsequence as the offsets of its second and third letter, and the decay per gap.
@@ -125,27 +125,33 @@ class SubsequenceMachine:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.decisions(texts) + self.shift, -30, 30)))
 
 
-def insulting_words(sentences: Iterable[tuple[str, int]], smallest: int = 4) -> tuple[list[str], list[str]]:
+def _sentences(texts: list[str], labels: np.ndarray) -> Iterator[tuple[list[str], int]]:
+    """The words of every sentence, between empty strings, and the label of its document."""
+    for text, label in zip(texts, labels):
+        for sentence in re.split(r"[.!?\n]+", text):
+            yield ["", *re.findall(r"\w+", sentence.lower()), ""], int(label)
+
+
+def insulting_words(texts: list[str], labels: np.ndarray, smallest: int = 4) -> tuple[list[str], list[str]]:
     """Words typical of sentences from toxic documents, and ordinary words.
 
     A word counts once per pair of neighbouring words, so text that is copied into
     many documents counts once.  A typical word has at least ``smallest`` such
     places in toxic documents, far more than its share of ordinary ones.
     """
-    places: dict[str, tuple[set, set]] = defaultdict(lambda: (set(), set()))
-    totals = [1, 1]
-    for sentence, label in sentences:
-        words = ["", *re.findall(r"\w+", sentence.lower()), ""]
-        totals[label] += len(words)
-        for before, word, after in zip(words, words[1:], words[2:]):
-            if len(word) > 2:
-                places[word][label].add(hash((before, after)))
-    counts = {w: (len(clean), len(toxic)) for w, (clean, toxic) in places.items()}
-    least = max(smallest, 0.25 * max((t for c, t in counts.values() if t > 20 * c * totals[1] / totals[0]),
-                                    default=0))
-    typical = [w for w, (c, t) in counts.items() if t >= least and t > 20 * c * totals[1] / totals[0]]
-    ordinary = sorted((w for w in counts if counts[w][0]), key=lambda w: (-counts[w][0], w))
-    return sorted(typical), ordinary
+    counts = Counter(), Counter()
+    for words, label in _sentences(texts, labels):
+        counts[label].update(w for w in words if len(w) > 2)
+    ratio = 20 * (1 + counts[1].total()) / (1 + counts[0].total())
+    places: dict[str, set] = {w: set() for w, n in counts[1].items()
+                              if n >= smallest and n > ratio * counts[0][w]}
+    for words, label in _sentences(texts, labels):
+        for before, word, after in zip(words, words[1:], words[2:]) if label else ():
+            if word in places:
+                places[word].add((before, after))
+    least = max(smallest, 0.25 * max(map(len, places.values()), default=0))
+    return (sorted(w for w, found in places.items() if len(found) >= least),
+            sorted(counts[0], key=lambda w: (-counts[0][w], w)))
 
 
 def _support_vector_weights(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -165,9 +171,7 @@ def _support_vector_weights(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
 
 def train(texts: list[str], labels: np.ndarray) -> SubsequenceMachine:
     """Train on documents cut into sentences; without typical insults the score is constant."""
-    sentences = ((s, int(label)) for text, label in zip(texts, labels)
-                 for s in re.split(r"[.!?\n]+", text))
-    typical, ordinary = insulting_words(sentences)
+    typical, ordinary = insulting_words(texts, labels)
     share = (labels.sum() + 1) / (len(labels) + 20)
     machine = SubsequenceMachine(np.zeros(LETTERS ** 3), 0.0, float(np.log(share / (1 - share))))
     if not typical or not ordinary:
