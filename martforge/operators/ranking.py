@@ -1,12 +1,11 @@
 """Exact global row numbers and equal-count tiles (``ntile``) at any scale.
 
 A window ordered over the whole table, such as ``ntile(5) OVER (ORDER BY x)``,
-moves every row into one task.  Here that plan is used only when the row count
-is below a checked bound; above it the rows are range-partitioned on the full
+moves every row into one task.  Here the rows are range-partitioned on the full
 sort key and sorted within each range, positions inside a range are taken in
 the same stage, the result is pinned by a reliable checkpoint, each range is
-counted and the running offsets (one number per range) are broadcast.  The sort key must end in a unique
-column so that the order, and therefore the result, is deterministic.
+counted and the running offsets (one number per range) are broadcast.  The sort
+key must end in a unique column so that the order, and therefore the result, is deterministic.
 """
 
 from __future__ import annotations
@@ -18,8 +17,6 @@ from pyspark.sql import functions as F
 
 from martforge.session import checkpoint_dir
 
-# Row counts up to which a single sorted task is acceptable.
-SINGLE_TASK_ROWS = 1_000_000
 # Target rows per range in the distributed plan.
 ROWS_PER_RANGE = 2_000_000
 
@@ -33,19 +30,15 @@ def _order_cols(order: list[str | Column]) -> list[Column]:
 
 
 def global_row_number(df: DataFrame, order: list[str | Column], out: str = "row_number", *,
-                      total: int | None = None, single_task_rows: int | None = None,
+                      total: int | None = None,
                       rows_per_range: int | None = None) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` over all rows.
 
-    ``single_task_rows`` and ``rows_per_range`` default to the module settings.
+    ``rows_per_range`` defaults to the module setting.
     """
-    single_task_rows = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     rows_per_range = ROWS_PER_RANGE if rows_per_range is None else rows_per_range
     order_cols = _order_cols(order)
     n = df.count() if total is None else total
-    if n <= single_task_rows:
-        return df.withColumn(out, F.row_number().over(Window.orderBy(*order_cols)).cast("long"))
-
     checkpoint_dir(df.sparkSession)
     ranges = max(2, math.ceil(n / rows_per_range))
     # One shuffle: rows go to their range, are sorted there, and take their
@@ -91,10 +84,9 @@ def _int_div(a: Column, b: int) -> Column:
 
 
 def equal_count_tiles(df: DataFrame, order: list[str | Column], tiles: int, out: str, *,
-                      total: int | None = None, single_task_rows: int | None = None,
+                      total: int | None = None,
                       rows_per_range: int | None = None) -> DataFrame:
     """Add ``out``: equal-count tiles 1..``tiles`` in ``order`` (SQL ``ntile``)."""
     n = df.count() if total is None else total
-    ranked = global_row_number(df, order, "__rank", total=n, single_task_rows=single_task_rows,
-                               rows_per_range=rows_per_range)
+    ranked = global_row_number(df, order, "__rank", total=n, rows_per_range=rows_per_range)
     return ranked.withColumn(out, tile_of_rank("__rank", n, tiles)).drop("__rank")

@@ -24,7 +24,7 @@ from martforge.functions.time import round_to_second
 from martforge.operators.keys import assign_surrogate_keys
 from martforge.operators.latest import first_per_key
 from martforge.operators.quality import orphans
-from martforge.session import warehouse_root
+from martforge.session import pinned, warehouse_root
 from martforge.sources.feed import OFFSET_COL, PAGE_SIZE, pages_from, read_feed
 from martforge.sources.tables import (
     append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_exists, table_path)
@@ -218,7 +218,7 @@ def rebuild_ledger(spark: SparkSession, wh: CourierWarehouse) -> DataFrame:
     dm_couriers = spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers)
     dm_orders = spark.read.schema(ORDER_DIM_SCHEMA).parquet(wh.dm_orders)
     dm_deliveries = spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries)
-    ledger = courier_ledger(dm_orders, dm_deliveries, dm_couriers).checkpoint(eager=True)
+    ledger = pinned(courier_ledger(dm_orders, dm_deliveries, dm_couriers))
     incomplete = F.lit(False)
     for c in LEDGER_REQUIRED:
         incomplete = incomplete | F.col(c).isNull()
@@ -240,7 +240,7 @@ def refresh_ledger_months(spark: SparkSession, wh: CourierWarehouse, touched: Da
                             & (F.month("order_ts") == F.col("__m")), "left_semi")
     rows = ledger_rows(in_months, spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries),
                        spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers))
-    existing = read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA).checkpoint(eager=True)
+    existing = pinned(read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA))
     key_match = None
     for c in LEDGER_KEY:
         t = rows[c].eqNullSafe(existing[c])
@@ -250,7 +250,7 @@ def refresh_ledger_months(spark: SparkSession, wh: CourierWarehouse, touched: Da
     kept = with_old_ids.where(F.col("id").isNotNull())
     fresh = assign_surrogate_keys(with_old_ids.where(F.col("id").isNull()).drop("id"), existing, "id",
                                   LEDGER_KEY)
-    refreshed = kept.unionByName(fresh).select(*LEDGER_COLS).checkpoint(eager=True)
+    refreshed = pinned(kept.unionByName(fresh).select(*LEDGER_COLS))
     overwrite_partitions(refreshed, wh.ledger_by_month, ["settlement_year", "settlement_month"])
     return read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA).select(*LEDGER_COLS)
 

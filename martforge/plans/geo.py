@@ -20,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.text import decimal_comma_to_double
+from martforge.functions.text import decimal_comma_to_double, trimmed
 from martforge.functions.time import parse_event_time, utc_to_local
 from martforge.operators.places import Places
 from martforge.operators.proximity import pairs_within_km
-from martforge.session import warehouse_root
+from martforge.session import pinned, warehouse_root
 from martforge.sources.tables import overwrite, read_date_window, read_table, table_path
 
 # Cities whose name is also an Australian time zone: their zone is "Australia/<name>".
@@ -42,7 +42,7 @@ CHANNEL_MESSAGE = "channel_message"
 
 def city_coordinates(raw: DataFrame) -> DataFrame:
     """City list with trimmed names and decimal-comma coordinates read as doubles."""
-    return raw.select(F.col("id").cast("int"), F.trim("city").alias("city"),
+    return raw.select(F.col("id").cast("int"), trimmed("city").alias("city"),
                       decimal_comma_to_double("lat").alias("lat"),
                       decimal_comma_to_double("lng").alias("lng"))
 
@@ -305,7 +305,7 @@ def run_friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The recommendation job: suggest friends and overwrite its lake folder."""
     g = _inputs(spark, folder)
     path = table_path(warehouse_root(spark, folder), "lake_marts", "friend_recommendations")
-    summary = g.summary().checkpoint(eager=True)
+    summary = pinned(g.summary())
     overwrite(friend_recommendations(g.flat, summary), path)
     return spark.read.parquet(path)
 
@@ -320,8 +320,8 @@ def build_geo_marts(spark: SparkSession, events_path: str, cities_path: str, out
     folder and row count.
     """
     g = GeoInputs(spark, events_path, cities_path, as_of, depth)
-    placed = g.placed.checkpoint(eager=True)
-    summary = user_summary(placed, as_of).checkpoint(eager=True)
+    placed = pinned(g.placed)
+    summary = pinned(user_summary(placed, as_of))
     paths = {name: f"{out_root.rstrip('/')}/{name}/date={as_of}"
              for name in ("user_geo_mart", "zone_activity_mart", "friend_recommendations")}
     overwrite(user_geo_mart(summary), paths["user_geo_mart"])

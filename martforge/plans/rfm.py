@@ -20,7 +20,7 @@ from martforge.operators.quality import (
     duplicate_rows, orphans, profile_columns, require_all_empty, rule_violations,
     tile_balance)
 from martforge.operators.ranking import equal_count_tiles
-from martforge.session import warehouse_root
+from martforge.session import pinned, warehouse_root
 from martforge.sources.tables import overwrite, read_table, table_path
 
 CLOSED_STATUS = 4
@@ -71,15 +71,14 @@ def user_measures(orders: DataFrame, closed_status: int = CLOSED_STATUS, since:
 
 
 def rfm_scores(orders: DataFrame, metrics: tuple[str, ...] = METRICS, *,
-               closed_status: int = CLOSED_STATUS, since: str = SINCE, tiles: int = TILES,
-               single_task_rows: int | None = None) -> DataFrame:
+               closed_status: int = CLOSED_STATUS, since: str = SINCE, tiles: int = TILES) -> DataFrame:
     """``user_id`` and the requested scores among recency, frequency, monetary_value.
 
     Ties are broken by ascending ``user_id``; earlier tiles take the remainder.
     The per-user measures are checkpointed once so that the row count, the
     stalest date and each ranking read them instead of the order store.
     """
-    measures = user_measures(orders, closed_status, since).checkpoint(eager=True)
+    measures = pinned(user_measures(orders, closed_status, since))
     stats = measures.agg(F.count(F.lit(1)).alias("n"), F.min("last_closed").alias("stalest")).first()
     total, stalest = stats["n"], stats["stalest"]
     # Users without a closed order take the largest gap: they tie with the stalest buyer.
@@ -90,10 +89,9 @@ def rfm_scores(orders: DataFrame, metrics: tuple[str, ...] = METRICS, *,
         "frequency": [F.col("closed_orders").asc(), F.col("user_id").asc_nulls_first()],
         "monetary_value": [F.col("spend").asc(), F.col("user_id").asc_nulls_first()],
     }
-    extra = {} if single_task_rows is None else {"single_task_rows": single_task_rows}
     scored = keyed
     for metric in metrics:
-        scored = equal_count_tiles(scored, orders_by[metric], tiles, metric, total=total, **extra)
+        scored = equal_count_tiles(scored, orders_by[metric], tiles, metric, total=total)
     return scored.select(F.col("user_id").cast("long"), *[F.col(m).cast("int") for m in metrics])
 
 
@@ -189,7 +187,7 @@ def run_rfm_monetary(spark: SparkSession, folder: str) -> DataFrame:
 def publish_segments(spark: SparkSession, segments: DataFrame, root: str) -> DataFrame:
     """Check the segments and replace the ``mart.rfm_segments`` table under ``root`` with them."""
     path = table_path(root, "mart", "rfm_segments")
-    staged = segments.checkpoint(eager=True)
+    staged = pinned(segments)
     check_segments(staged)
     overwrite(staged, path)
     return spark.read.parquet(path)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from martforge.operators.joins import anti_join
 from martforge.session import warehouse_root
 from martforge.sources.tables import (
-    append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_exists, table_path)
+    append, create_table, overwrite, overwrite_partitions, partition_path, read_or_empty, read_table,
+    replace_partition, table_exists, table_path)
 
 DEFAULT_DS = "2022-05-31"
 DEFAULT_STATUS = "shipped"
@@ -190,7 +191,7 @@ def _append_new(spark: SparkSession, path: str, schema: str, key: str, members:
 
 def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -> None:
     """Stage day ``ds``, add its new dimension members and replace its fact partition."""
-    overwrite_partitions(stage_sales_increment(log, ds), wh.staging, ["business_date"])
+    replace_partition(stage_sales_increment(log, ds), wh.staging, "business_date", ds)
     day = read_or_empty(spark, wh.staging, STAGING_SCHEMA).where(
         F.col("business_date") == F.lit(ds).cast("date"))
     _append_new(spark, wh.cities, CITY_SCHEMA, "city_id",
@@ -198,15 +199,12 @@ def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -
     _append_new(spark, wh.items, ITEM_SCHEMA, "item_id",
                 day.where(F.col("item_id").isNotNull()).select("item_id", "item_name").distinct())
     _append_new(spark, wh.customers, CUSTOMER_SCHEMA, "customer_id", customer_members(day))
-    overwrite_partitions(daily_sales_fact(day), wh.facts, ["sale_date"])
+    replace_partition(daily_sales_fact(day), wh.facts, "sale_date", ds)
 
 
-def staged_dates(spark: SparkSession, wh: SalesWarehouse) -> set[dt.date]:
-    """Business dates already present in staging."""
-    if not table_exists(spark, wh.staging):
-        return set()
-    return {r[0] for r in spark.read.schema(STAGING_SCHEMA).parquet(wh.staging)
-            .select("business_date").distinct().collect()}
+def is_loaded(spark: SparkSession, wh: SalesWarehouse, ds: str) -> bool:
+    """Whether the facts of day ``ds``, the last table a day's load writes, are complete."""
+    return table_exists(spark, partition_path(wh.facts, "sale_date", ds))
 
 
 def publish_version(df: DataFrame, path: str, view: str) -> DataFrame:
@@ -226,16 +224,15 @@ def sales_daily_load(spark: SparkSession, log: DataFrame, root: str, ds: str,
                      catch_up_days: int = CATCH_UP_DAYS) -> DataFrame:
     """The scheduled job for ``ds``: catch up missed days, load ``ds``, refresh retention.
 
-    Days from ``catch_up_days`` before ``ds`` up to the day before that are not
-    yet staged are loaded first, in date order.  Returns the fact rows of ``ds``.
+    Days from ``catch_up_days`` before ``ds`` up to the day before that have no
+    facts yet are loaded first, in date order.  Returns the fact rows of ``ds``.
     """
     wh = SalesWarehouse(root)
     day = dt.date.fromisoformat(ds)
-    done = staged_dates(spark, wh)
     for back in range(catch_up_days, 0, -1):
-        d = day - dt.timedelta(days=back)
-        if d not in done:
-            load_day(spark, log, wh, d.isoformat())
+        missed = (day - dt.timedelta(days=back)).isoformat()
+        if not is_loaded(spark, wh, missed):
+            load_day(spark, log, wh, missed)
     load_day(spark, log, wh, ds)
     facts = read_or_empty(spark, wh.facts, FACT_SCHEMA)
     publish_version(customer_retention(facts, ds), wh.retention, "f_customer_retention")
@@ -251,7 +248,7 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 def run_stage_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the default business day and return the staged partition."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
-    overwrite_partitions(stage_sales_increment(_log(spark, folder), DEFAULT_DS), wh.staging, ["business_date"])
+    replace_partition(stage_sales_increment(_log(spark, folder), DEFAULT_DS), wh.staging, "business_date", DEFAULT_DS)
     return (read_or_empty(spark, wh.staging, STAGING_SCHEMA)
             .where(F.col("business_date") == F.lit(DEFAULT_DS).cast("date")).select(*STAGED_COLS))
 

@@ -24,7 +24,7 @@ from martforge.functions.time import full_days_between
 from martforge.operators.keys import assign_surrogate_keys
 from martforge.operators.quality import (
     orphans, repeated_keys, require_all_empty, require_empty, set_difference)
-from martforge.session import warehouse_root
+from martforge.session import pinned, warehouse_root
 from martforge.sources.tables import append, create_table, overwrite, read_table, table_path
 
 # Shipment states of the log, in lifecycle order ("recieved" is the source's spelling).
@@ -390,8 +390,8 @@ def run_vendor_reliability(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalised_frames(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Shipment table and lookups built from ``log`` alone, without writing or gating."""
-    countries = shipping_country_rates(log).checkpoint(eager=True)
-    transfers = shipping_transfers(log).checkpoint(eager=True)
+    countries = pinned(shipping_country_rates(log))
+    transfers = pinned(shipping_transfers(log))
     agreements = shipping_agreements(log)
     info = shipping_info(log, countries, transfers, agreements)
     return info, countries, transfers, agreements

@@ -239,11 +239,14 @@ class Vault:
         self.satellite_tiers = table_path(root, "dwh", "s_auth_history_by_age")
 
 
-def load_staging(spark: SparkSession, log: DataFrame, vault: Vault, max_rejects: int = MAX_REJECTS) -> DataFrame:
-    """Bulk-load the group log into staging, rejects aside; fail before writing over the limit."""
+def load_staging(spark: SparkSession, log: DataFrame, vault: Vault,
+                 max_rejects: int | None = MAX_REJECTS) -> DataFrame:
+    """Bulk-load the group log into staging, rejects aside; fail before writing over the limit.
+
+    With ``max_rejects=None`` any number of rows may be rejected.
+    """
     rejects = group_log_rejects(log)
-    n = rejects.count()
-    if n > max_rejects:
+    if max_rejects is not None and (n := rejects.count()) > max_rejects:
         raise TooManyRejects(f"{n} rejected rows exceed the limit of {max_rejects}")
     overwrite(rejects, vault.rejects)
     staged = staged_group_log(log).withColumn("event_date", F.to_date("event_dttm"))
@@ -263,8 +266,11 @@ def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str,
 
 
 def load_vault(spark: SparkSession, log: DataFrame, dialogs: DataFrame, vault: Vault) -> None:
-    """Stage the log and load hubs, links and the satellite, append-only."""
-    staged = load_staging(spark, log, vault)
+    """Stage the log and load hubs, links and the satellite, append-only.
+
+    Rejected log rows go to the reject table, however many there are.
+    """
+    staged = load_staging(spark, log, vault, max_rejects=None)
     groups = _append_unseen(spark, hub_groups(log, dialogs), vault.hub_groups, HUB_GROUP_SCHEMA, ["group_id"])
     users = _append_unseen(spark, hub_users(log, dialogs), vault.hub_users, HUB_USER_SCHEMA, ["user_id"])
     links = _append_unseen(spark, user_group_link(staged, groups, users), vault.link, LINK_SCHEMA,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew
 # handling, and no web UI for batch runs.
@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     # that a stage runs faster with per-expression code than interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
+    # Checkpoint files go once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -54,16 +56,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def pinned(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession, source: str | None = None) -> str:
-    """Folder under the session's warehouse where this application's tables live.
+    """Folder under the session's warehouse where the jobs' tables live.
 
-    Tables are grouped per application so that concurrent applications never
-    share half-written state, and per ``source`` (the folder the raw inputs
-    come from) so that warehouses fed by different sources never mix; within
-    one application and source, loads are incremental and re-runs idempotent.
+    Tables are grouped per ``source`` (the folder the raw inputs come from) so
+    that warehouses fed by different sources never mix.  The folder stays the
+    same from one application to the next: bookmarks, surrogate keys and stream
+    checkpoints are found again.  Run one application at a time per source.
     """
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    root = f"{base}/martforge/{spark.sparkContext.applicationId}"
+    root = f"{base}/martforge"
     if source is None:
         return root
     tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]

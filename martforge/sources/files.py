@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType
 
 from martforge.functions.text import decimal_comma_to_double
+from martforge.session import checkpoint_dir
 
 CORRUPT = "_corrupt_record"
 
@@ -15,11 +16,21 @@ class TooManyRejects(RuntimeError):
     """More rows were rejected than a bulk load allows; nothing was written."""
 
 
+def _in_header_order(spark: SparkSession, path: str, schema: StructType, sep: str) -> StructType:
+    """``schema`` with its fields in the order of the file's header; other columns are text."""
+    names = spark.read.option("header", True).option("sep", sep).csv(path).columns
+    if missing := set(schema.names).difference(names):
+        raise ValueError(f"no column {sorted(missing)} in the header of {path}")
+    return StructType([schema[n] if n in schema.names else StructField(n, StringType()) for n in names])
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str, header: bool = True,
              sep: str = ",") -> DataFrame:
     """Read a CSV export with a declared schema (columns matched by header name)."""
+    wanted = spark.createDataFrame([], schema).schema
+    stored = _in_header_order(spark, path, wanted, sep) if header else wanted
     return (spark.read.option("header", header).option("sep", sep)
-                 .option("enforceSchema", False).schema(schema).csv(path))
+                 .option("enforceSchema", False).schema(stored).csv(path).select(*wanted.names))
 
 
 def read_locale_csv(spark: SparkSession, path: str, text_columns: list[str], number_columns: list[str],
@@ -41,7 +52,9 @@ def read_csv_with_rejects(spark: SparkSession, path: str, schema: StructType, ma
     ``max_rejects`` rows are rejected, :class:`TooManyRejects` is raised before
     the caller writes anything.
     """
-    with_corrupt = StructType([*schema.fields, StructField(CORRUPT, StringType())])
+    checkpoint_dir(spark)
+    stored = _in_header_order(spark, path, schema, ",") if header else schema
+    with_corrupt = StructType([*stored.fields, StructField(CORRUPT, StringType())])
     parsed = (spark.read.option("header", header).option("mode", "PERMISSIVE")
                    .option("columnNameOfCorruptRecord", CORRUPT).schema(with_corrupt).csv(path)
                    .checkpoint(eager=True))

@@ -78,6 +78,16 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
        .partitionBy(*partition_by).parquet(path))
 
 
+def partition_path(path: str, column: str, value: str) -> str:
+    """Folder of the partition ``column=value`` of the table at ``path``."""
+    return f"{path}/{column}={value}"
+
+
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Make ``df`` the whole content of one partition, also when ``df`` has no rows."""
+    df.drop(column).write.mode("overwrite").parquet(partition_path(path, column, value))
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add the rows of ``df`` to the table at ``path``; nothing is written when there are none.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martforge.functions.text import decimal_comma_to_double, split_token
@@ -49,10 +50,8 @@ def test_latest_and_first_per_key_break_ties(spark):
     assert latest == {1: "b", 2: "d"} and first == {1: "c", 2: "d"}
 
 
-@pytest.mark.parametrize("threshold", [10**9, 0])
-def test_surrogate_keys_continue_after_existing(spark, threshold, monkeypatch):
+def test_surrogate_keys_continue_after_existing(spark, monkeypatch):
     from martforge.operators import ranking
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", threshold)
     monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 1)
     existing = spark.createDataFrame([(1, "a"), (7, "b")], "id long, name string")
     new = spark.createDataFrame([("d",), ("c",)], "name string")
@@ -74,14 +73,14 @@ def test_quality_checks(spark):
 
 
 @pytest.mark.parametrize("n,distinct,per_range", [(5000, 3, 97), (1234, 1000, 50), (7, 2, 1)])
-def test_distributed_row_number_equals_single_task_with_ties(spark, n, distinct, per_range):
+def test_global_row_number_equals_a_window_over_all_rows(spark, n, distinct, per_range):
     from martforge.operators.ranking import equal_count_tiles, global_row_number
     df = spark.range(n).select(F.col("id"), (F.hash("id") % distinct).alias("v"))
     order = [F.col("v").desc(), F.col("id")]
-    one = {r.id: r.rn for r in global_row_number(df, order, "rn").collect()}
-    many = {r.id: r.rn for r in global_row_number(df, order, "rn", single_task_rows=0,
+    one = {r.id: r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
+    many = {r.id: r.rn for r in global_row_number(df, order, "rn",
                                                   rows_per_range=per_range).collect()}
     assert one == many and sorted(many.values()) == list(range(1, n + 1))
-    tiles = equal_count_tiles(df, order, 5, "t", single_task_rows=0, rows_per_range=per_range)
+    tiles = equal_count_tiles(df, order, 5, "t", rows_per_range=per_range)
     sizes = sorted((r["count"] for r in tiles.groupBy("t").count().collect()), reverse=True)
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == n

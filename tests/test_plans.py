@@ -63,12 +63,10 @@ def test_daily_staging_filter_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(date_time" in plan_text(df)
 
 
-@pytest.mark.parametrize("single_task_rows", [0])
-def test_distributed_ranking_moves_only_range_counts_to_one_task(spark, sf001, single_task_rows):
+def test_ranking_moves_only_range_counts_to_one_task(spark, sf001):
     from martforge.operators.ranking import equal_count_tiles
     df = spark.read.parquet(f"{sf001}/shop_orders.parquet").select("order_id", "cost")
-    tiles = equal_count_tiles(df, ["cost", "order_id"], 5, "t", single_task_rows=single_task_rows,
-                              rows_per_range=300)
+    tiles = equal_count_tiles(df, ["cost", "order_id"], 5, "t", rows_per_range=300)
     lines = plan_text(tiles).splitlines()
     singles = [i for i, line in enumerate(lines) if line.startswith("Arguments: SinglePartition")]
     assert singles, "the per-range offsets are summed in one small task"

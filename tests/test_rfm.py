@@ -20,19 +20,20 @@ def test_segments_match_sql(spark, sf001):
 
 
 @pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
-def test_distributed_ranking_equals_single_task(spark, request, folder_fixture):
+def test_scores_do_not_depend_on_the_number_of_ranges(spark, request, folder_fixture, monkeypatch):
     folder = request.getfixturevalue(folder_fixture)
     orders = spark.read.parquet(f"{folder}/shop_orders.parquet")
-    single = rfm.rfm_segments(orders).collect()
-    spread = rfm.rfm_segments(orders, single_task_rows=0).collect()
-    assert sorted(single) == sorted(spread)
+    few = rfm.rfm_segments(orders).collect()
+    monkeypatch.setattr("martforge.operators.ranking.ROWS_PER_RANGE", 20)
+    many = rfm.rfm_segments(orders).collect()
+    assert sorted(few) == sorted(many)
 
 
 def test_tiles_of_seven_rows(spark):
     df = spark.range(1, 8).withColumnRenamed("id", "k")
     got = [r.t for r in equal_count_tiles(df, ["k"], 5, "t").orderBy("k").collect()]
     assert got == [1, 1, 2, 2, 3, 4, 5]
-    spread = equal_count_tiles(df, ["k"], 5, "t", single_task_rows=0, rows_per_range=2)
+    spread = equal_count_tiles(df, ["k"], 5, "t", rows_per_range=2)
     assert [r.t for r in spread.orderBy("k").collect()] == [1, 1, 2, 2, 3, 4, 5]
 
 

@@ -59,9 +59,10 @@ def test_daily_job_returns_the_day_and_catches_up(spark, sf0001):
     got = sorted(sales.sales_daily_load(spark, log, root, "2022-05-31").collect())
     want = sales.daily_sales_fact(sales.stage_sales_increment(log, "2022-05-31"))
     assert got == sorted(want.collect())
-    loaded = sales.staged_dates(spark, sales.SalesWarehouse(root))
-    assert dt.date(2022, 5, 23) in loaded or dt.date(2022, 5, 23) not in {
-        r[0] for r in log.select(F.to_date("date_time")).distinct().collect()}
+    facts = spark.read.parquet(sales.SalesWarehouse(root).facts)
+    for day in range(23, 31):
+        expected = sales.stage_sales_increment(log, f"2022-05-{day}").count()
+        assert facts.where(F.col("sale_date") == dt.date(2022, 5, day)).count() == expected
     again = sales.sales_daily_load(spark, log, root, "2022-05-31")
     assert sorted(again.collect()) == got
     assert spark.table("f_customer_retention").count() > 0
