@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,3 +35,8 @@ def materialise(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def reference_sql(name: str) -> str:
+    """The DuckDB statement ``<name>.sql`` that states what an operator returns."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
