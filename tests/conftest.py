@@ -15,7 +15,7 @@ from martforge.session import build_session
 
 TABLES = ["shop_orders", "order_status_log", "shipping_log", "user_order_log", "couriers",
           "delivery_feed", "group_log", "group_dialogs", "geo_events", "geo_cities",
-          "campaign_messages", "restaurant_subscribers"]
+          "campaign_messages", "restaurant_subscribers", "documents", "pages"]
 
 
 def data_dir(name: str) -> str:
