@@ -91,12 +91,13 @@ def _repeated_anchors(texts: DataFrame, rule: Passages) -> DataFrame:
                 settled = count[which] > 1
                 alone = settled & (first[which] != np.arange(len(at)))
                 own = mixed(ids[done + owner].astype(np.uint64))
-                yield pd.DataFrame({"key": np.where(alone, own, grams).astype(np.int64),
-                                    "doc_id": ids[done + owner], "at": at - begins[owner],
-                                    "settled": settled})
+                # 48 bits tell grams apart well enough here, and zero bytes at a row's end compress.
+                keys = np.where(alone, own, grams) >> np.uint64(16)
+                yield pd.DataFrame({"doc_id": ids[done + owner], "at": at - begins[owner],
+                                    "settled": settled, "key": keys.astype(np.int64)})
                 done += len(some)
 
-    found = texts.mapInPandas(find, "key long, doc_id long, at long, settled boolean")
+    found = texts.mapInPandas(find, "doc_id long, at long, settled boolean, key long")
     same = F.count(F.lit(1)).over(Window.partitionBy("key"))
     return (found.withColumn("same", same).where(F.col("settled") | (F.col("same") > 1))
             .groupBy("doc_id").agg(F.collect_list(F.col("at").cast("int")).alias("places")))
