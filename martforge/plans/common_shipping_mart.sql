@@ -9,6 +9,8 @@ WITH parsed AS (
            tt[1] AS transfer_type, tt[2] AS transfer_model, shipping_transfer_rate,
            shipping_country, shipping_country_base_rate, CAST(ag[1] AS BIGINT) AS agreementid
     FROM parsed
+    WHERE tt[1] IS NOT NULL AND tt[2] IS NOT NULL AND shipping_transfer_rate IS NOT NULL
+      AND shipping_country IS NOT NULL AND shipping_country_base_rate IS NOT NULL
 ), terms AS (
     SELECT DISTINCT CAST(ag[1] AS BIGINT) AS agreementid, ag[2] AS agreement_number,
            CAST(ag[3] AS DECIMAL(14,3)) AS agreement_rate, CAST(ag[4] AS DECIMAL(14,3)) AS agreement_commission

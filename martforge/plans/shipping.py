@@ -8,14 +8,17 @@ days in transit, delay, VAT and profit.  The same mart computed straight from
 the wide log is the baseline the normalised model is measured against, and a
 set comparison proves the normalisation lossless.
 
-Scale notes: every step is one scan of the log plus a partially aggregated
-shuffle; the lookups are small and are joined by the optimizer (adaptive
+Scale notes: the job reads the log twice, once for the distinct shipment
+descriptions that all lookups and shipments come from and once for the
+statuses, each with a partially aggregated shuffle; the lookups are small and are joined by the optimizer (adaptive
 execution turns those joins into broadcasts at runtime from their measured
 size).  Descriptions are split once per row, inside generated code.
 """
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,11 @@ INFO_COLS = ["shippingid", "vendorid", "payment_amount", "shipping_plan_datetime
 MART_COLS = ["shippingid", "vendorid", "transfer_type", "full_day_at_shipping", "is_delay",
              "is_shipping_finish", "delay_day_at_shipping", "payment_amount", "vat", "profit"]
 
+# What the log repeats on every row of a shipment.
+DESCRIPTION_COLS = ["shippingid", "vendorid", "payment_amount", "shipping_plan_datetime",
+                    "shipping_transfer_description", "shipping_transfer_rate", *COUNTRY_KEY,
+                    "vendor_agreement_description"]
+
 COUNTRY_SCHEMA = ("shipping_country_id bigint, shipping_country string, "
                   "shipping_country_base_rate decimal(14,3)")
 TRANSFER_SCHEMA = ("transfer_type_id bigint, transfer_type string, transfer_model string, "
@@ -48,6 +56,14 @@ TRANSFER_SCHEMA = ("transfer_type_id bigint, transfer_type string, transfer_mode
 
 # --------------------------------------------------------------------------- parsing
 
+def shipment_descriptions(log: DataFrame) -> DataFrame:
+    """The log without its state changes: each shipment's descriptions once.
+
+    Lookups, agreements and shipments built from it equal those of the log.
+    """
+    return log.select(*DESCRIPTION_COLS).distinct()
+
+
 def parsed_log(log: DataFrame) -> DataFrame:
     """The log with its descriptions split into typed tokens (runs of ':' separate)."""
     return log.select(
@@ -115,19 +131,21 @@ def shipping_info(log: DataFrame, countries: DataFrame, transfers: DataFrame,
                   agreements: DataFrame) -> DataFrame:
     """One row per distinct shipment attribute tuple, descriptions replaced by lookup keys.
 
-    Rows whose transfer, country or agreement has no lookup row drop out.
+    Rows whose transfer, country or agreement has no lookup row drop out; a
+    missing part (type, model, rate, country or agreement id) matches nothing.
     """
-    shipments = parsed_log(log).select(
-        "shippingid", "vendorid", "payment_amount", "shipping_plan_datetime",
-        *TRANSFER_KEY, *COUNTRY_KEY, "agreementid").distinct()
-    with_transfer = shipments.join(transfers, _null_safe(shipments, transfers, TRANSFER_KEY))
-    with_country = with_transfer.join(
-        countries, _null_safe(with_transfer, countries, COUNTRY_KEY))
-    known_agreements = agreements.select("agreementid").distinct()
-    return (with_country.join(known_agreements, "agreementid", "left_semi")
+    return (complete_shipments(log).join(transfers, TRANSFER_KEY).join(countries, COUNTRY_KEY)
+            .join(agreements.select("agreementid"), "agreementid", "left_semi")
             .select(*INFO_COLS))
 
 
+def complete_shipments(log: DataFrame) -> DataFrame:
+    """Distinct shipment attribute tuples with a full transfer, country and agreement id."""
+    return (parsed_log(log).dropna(subset=[*TRANSFER_KEY, *COUNTRY_KEY, "agreementid"])
+            .select("shippingid", "vendorid", "payment_amount", "shipping_plan_datetime",
+                    *TRANSFER_KEY, *COUNTRY_KEY, "agreementid").distinct())
+
+
 def shipping_status(log: DataFrame) -> DataFrame:
     """Per shipment: latest status and state, last booking and last receipt time.
 
@@ -149,7 +167,7 @@ def shipping_state_milestones(log: DataFrame) -> DataFrame:
                .agg(F.max("state_datetime")).select("shippingid", *STATES))
 
 
-def _mart_measures(df: DataFrame) -> DataFrame:
+def _mart_measures(df: DataFrame, *carried: str) -> DataFrame:
     start, end = F.col("shipping_start_fact_datetime"), F.col("shipping_end_fact_datetime")
     plan = F.col("shipping_plan_datetime")
     finished = F.col("status") == FINISHED
@@ -164,6 +182,7 @@ def _mart_measures(df: DataFrame) -> DataFrame:
         (F.col("payment_amount") * (F.col("shipping_country_base_rate") + F.col("agreement_rate")
                                     + F.col("shipping_transfer_rate"))).alias("vat"),
         (F.col("payment_amount") * F.col("agreement_commission")).alias("profit"),
+        *carried,
     )
 
 
@@ -183,28 +202,24 @@ def shipping_datamart(info: DataFrame, status: DataFrame, countries: DataFrame,
     return _mart_measures(joined)
 
 
-def shipping_mart_from_wide_log(log: DataFrame) -> DataFrame:
+def shipping_mart_from_wide_log(log: DataFrame, status: DataFrame | None = None, *carried: str) -> DataFrame:
     """The same mart computed straight from the wide log, without writing lookups.
 
     Shipments are the distinct attribute tuples the shipment table holds, and
     each meets the distinct terms its agreement id has in the log, so the rows
-    are exactly those of the normalised mart; rows without an agreement
-    description drop out as they do there.
+    are exactly those of the normalised mart; rows with an incomplete
+    description drop out as they do there.  ``status`` may pass statuses that
+    are already computed; ``carried`` names status columns to keep.
     """
-    parsed = parsed_log(log)
-    shipments = parsed.select(
-        "shippingid", "vendorid", "payment_amount", "shipping_plan_datetime", *TRANSFER_KEY, *COUNTRY_KEY,
-        "agreementid").distinct()
-    terms = (parsed.where(F.col("vendor_agreement_description").isNotNull())
-                   .select(*AGREEMENT_COLS).distinct())
-    return _mart_measures(shipments.join(terms, "agreementid").join(shipping_status(log), "shippingid"))
+    status = status if status is not None else shipping_status(log)
+    return _mart_measures(complete_shipments(log).join(shipping_agreements(log), "agreementid")
+                                                 .join(status, "shippingid"), *carried)
 
 
-def vendor_reliability(mart: DataFrame, status: DataFrame) -> DataFrame:
-    """Per vendor: shipments and the shares late, never delivered and returned."""
-    rows = mart.join(status.select("shippingid", "state"), "shippingid", "left")
+def vendor_reliability(mart: DataFrame) -> DataFrame:
+    """Per vendor of mart rows with their latest ``state``: shipments, shares late, undelivered and returned."""
     n = F.count(F.lit(1))
-    return rows.groupBy("vendorid").agg(
+    return mart.groupBy("vendorid").agg(
         n.alias("shipments"),
         (F.count_if(F.col("is_delay") == 1) / n).alias("late_share"),
         (F.count_if(F.col("is_shipping_finish") == 0) / n).alias("undelivered_share"),
@@ -281,6 +296,7 @@ class ShippingTables:
         self.transfers = table_path(root, "shipping", "shipping_transfer")
         self.agreements = table_path(root, "shipping", "shipping_agreement")
         self.info = table_path(root, "shipping", "shipping_info")
+        self.info_repeats = table_path(root, "shipping", "shipping_info_repeats")
         self.status = table_path(root, "shipping", "shipping_status")
         self.mart = table_path(root, "shipping", "shipping_datamart")
 
@@ -295,23 +311,15 @@ def load_lookup(spark: SparkSession, log: DataFrame, path: str, schema: str, key
     return spark.read.parquet(path)
 
 
-def normalise(spark: SparkSession, log: DataFrame, root: str) -> ShippingTables:
-    """Write the five normalised tables for ``log`` under ``root``."""
-    t = ShippingTables(root)
+def write_lookups(spark: SparkSession, log: DataFrame, t: ShippingTables) -> DataFrame:
+    """Write the three lookups of ``log``; return its shipments with their keys, computed once."""
     countries = load_lookup(spark, log, t.countries, COUNTRY_SCHEMA, COUNTRY_KEY,
                             "shipping_country_id", country_values(log))
     transfers = load_lookup(spark, log, t.transfers, TRANSFER_SCHEMA, TRANSFER_KEY,
                             "transfer_type_id", transfer_values(log))
     overwrite(shipping_agreements(log), t.agreements)
     agreements = spark.read.parquet(t.agreements)
-    info = shipping_info(log, countries, transfers, agreements).persist()
-    try:
-        require_empty(repeated_keys(info, ["shippingid"]), "shippingid repeated in shipping_info")
-        overwrite(info, t.info)
-    finally:
-        info.unpersist()
-    overwrite(shipping_status(log), t.status)
-    return t
+    return pinned(shipping_info(log, countries, transfers, agreements))
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
@@ -324,14 +332,19 @@ def _tables(spark: SparkSession, t: ShippingTables):
 
 
 def run_shipping_datamart(spark: SparkSession, folder: str) -> DataFrame:
-    """The shipping job: normalise, check keys, references and losslessness, publish the mart."""
-    root = warehouse_root(spark, folder)
+    """The shipping job: normalise, check keys, references and equality with the wide log, publish the mart."""
     log = _log(spark, folder)
-    t = normalise(spark, log, root)
+    t = ShippingTables(warehouse_root(spark, folder))
+    described = pinned(shipment_descriptions(log))
+    shipments = write_lookups(spark, described, t)
+    require_empty(repeated_keys(shipments, ["shippingid"]), "shippingid repeated in shipping_info")
+    overwrite(shipments, t.info)
+    overwrite(shipping_status(log), t.status)
     info, status, countries, transfers, agreements = _tables(spark, t)
+    mart = pinned(shipping_datamart(info, status, countries, transfers, agreements))
     check_normalised(info, status, countries, transfers, agreements,
-                     lossless=shipping_lossless_check(log, info, countries, transfers, agreements))
-    overwrite(shipping_datamart(info, status, countries, transfers, agreements), t.mart)
+                     lossless=set_difference(shipping_mart_from_wide_log(described, status), mart))
+    overwrite(mart, t.mart)
     mart = spark.read.parquet(t.mart)
     mart.createOrReplaceTempView("shipping_datamart")
     return mart
@@ -361,9 +374,20 @@ def run_shipping_agreements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_shipping_info(spark: SparkSession, folder: str) -> DataFrame:
-    """Normalise the log and write the shipment table (failing on repeated shipments); return it."""
-    t = normalise(spark, _log(spark, folder), warehouse_root(spark, folder))
-    return spark.read.parquet(t.info)
+    """Normalise the log, return its shipments and write them unless a shipment is repeated.
+
+    A shipment whose attributes differ between log rows has several rows.  The
+    stored table then stays as it was, and the repeated ids go to a table beside it.
+    """
+    t = ShippingTables(warehouse_root(spark, folder))
+    shipments = write_lookups(spark, pinned(shipment_descriptions(_log(spark, folder))), t)
+    overwrite(repeated_keys(shipments, ["shippingid"]), t.info_repeats)
+    repeats = spark.read.parquet(t.info_repeats).count()
+    if repeats:
+        warnings.warn(f"shipment table not replaced: {repeats} repeated shipments, listed in {t.info_repeats}")
+    else:
+        overwrite(shipments, t.info)
+    return shipments
 
 
 def run_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,13 +403,12 @@ def run_shipping_mart_from_wide_log(spark: SparkSession, folder: str) -> DataFra
 
 
 def run_vendor_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    """Vendor shares over the shipping mart, computed from the wide log in one pass.
+    """Vendor shares over the shipping mart, computed from the wide log.
 
     The wide-log mart has exactly the rows of the normalised one, so the
     report needs neither the five tables nor their writes.
     """
-    log = _log(spark, folder)
-    return vendor_reliability(shipping_mart_from_wide_log(log), shipping_status(log))
+    return vendor_reliability(shipping_mart_from_wide_log(_log(spark, folder), None, "state"))
 
 
 def normalised_frames(log: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
