@@ -27,11 +27,12 @@ from martforge.operators.quality import orphans
 from martforge.session import pinned, warehouse_root
 from martforge.sources.feed import OFFSET_COL, PAGE_SIZE, pages_from, read_feed
 from martforge.sources.tables import (
-    append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_exists, table_path)
+    append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_path)
 
 FEED_COLS = ["order_id", "order_ts", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum",
              "tip_sum"]
 DELIVERIES_SRC = "deliveries"
+LEDGER_SRC = "courier_ledger"
 FEE_SHARE = Decimal("0.25")
 TIP_SHARE = Decimal("0.95")
 
@@ -174,6 +175,13 @@ def saved_offset(spark: SparkSession, wh: CourierWarehouse, src: str = DELIVERIE
     return marks.where(F.col("src_name") == src).agg(F.max("max_offset")).first()[0] or 0
 
 
+def save_offset(spark: SparkSession, wh: CourierWarehouse, src: str, offset: int) -> None:
+    """Append ``offset`` to the bookmarks of ``src``."""
+    append(spark.range(1).select(
+        F.lit(src).alias("src_name"), F.lit(offset).cast("long").alias("max_offset"),
+        F.current_timestamp().cast("timestamp_ntz").alias("load_dttm")), wh.bookmarks)
+
+
 def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
                      page_size: int = PAGE_SIZE) -> DataFrame:
     """Load the feed from the bookmark into staging, then save the new bookmark.
@@ -185,9 +193,7 @@ def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
     pages, last_page = pages_from(feed, start, page_size)
     staged = create_table(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA)
     append(new_deliveries(pages, staged), wh.stg_deliveries)
-    mark = spark.range(1).select(F.lit(DELIVERIES_SRC).alias("src_name"), F.lit(last_page).cast("long").alias(
-        "max_offset"), F.current_timestamp().cast("timestamp_ntz").alias("load_dttm"))
-    append(mark, wh.bookmarks)
+    save_offset(spark, wh, DELIVERIES_SRC, last_page)
     return spark.read.schema(DELIVERY_STAGE_SCHEMA).parquet(wh.stg_deliveries)
 
 
@@ -219,34 +225,42 @@ def rebuild_ledger(spark: SparkSession, wh: CourierWarehouse) -> DataFrame:
     dm_orders = spark.read.schema(ORDER_DIM_SCHEMA).parquet(wh.dm_orders)
     dm_deliveries = spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries)
     ledger = pinned(courier_ledger(dm_orders, dm_deliveries, dm_couriers))
-    incomplete = F.lit(False)
-    for c in LEDGER_REQUIRED:
-        incomplete = incomplete | F.col(c).isNull()
-    overwrite(ledger.where(incomplete), wh.ledger_rejects)
-    overwrite(ledger.where(~incomplete), wh.ledger)
+    overwrite(ledger.where(~_complete()), wh.ledger_rejects)
+    overwrite(ledger.where(_complete()), wh.ledger)
     return spark.read.parquet(wh.ledger)
 
 
+def _complete() -> Column:
+    """Whether a ledger row has all its required values."""
+    complete = F.lit(True)
+    for c in LEDGER_REQUIRED:
+        complete = complete & F.col(c).isNotNull()
+    return complete
+
+
 def refresh_ledger_months(spark: SparkSession, wh: CourierWarehouse, touched: DataFrame) -> DataFrame:
     """Recompute the ledger rows of the months ``touched`` orders fall in; other months stay.
 
-    The months (a handful of rows) are broadcast to select their orders;
+    Months with a nameless courier who is listed by now are recomputed too.
+    Rows missing a required value stay out.  The months (a handful of rows) are broadcast to select their orders;
     existing rows keep their ids and new (courier, month) rows get ids after
     the maximum.  Only the partitions of those months are replaced.
     """
-    months = touched.select(F.year("order_ts").alias("__y"), F.month("order_ts").alias("__m")).distinct()
+    existing = pinned(read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA))
+    couriers = spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers)
+    named = (existing.where(F.col("courier_name").isNull())
+                     .join(couriers.where(F.col("name").isNotNull()), "courier_id", "left_semi")
+                     .select(F.col("settlement_year").cast("int").alias("__y"),
+                             F.col("settlement_month").cast("int").alias("__m")))
+    months = (touched.select(F.year("order_ts").alias("__y"), F.month("order_ts").alias("__m"))
+                     .unionByName(named).distinct())
     orders = spark.read.schema(ORDER_DIM_SCHEMA).parquet(wh.dm_orders)
     in_months = orders.join(F.broadcast(months), (F.year("order_ts") == F.col("__y"))
                             & (F.month("order_ts") == F.col("__m")), "left_semi")
     rows = ledger_rows(in_months, spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries),
-                       spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers))
-    existing = pinned(read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA))
-    key_match = None
-    for c in LEDGER_KEY:
-        t = rows[c].eqNullSafe(existing[c])
-        key_match = t if key_match is None else key_match & t
-    with_old_ids = rows.join(existing.select(*LEDGER_KEY, "id"), key_match, "left").select(
-        *[rows[c] for c in rows.columns], existing["id"])
+                       couriers).where(_complete())
+    # Keys are never NULL here: such rows are incomplete.
+    with_old_ids = rows.join(existing.select(*LEDGER_KEY, "id"), LEDGER_KEY, "left")
     kept = with_old_ids.where(F.col("id").isNotNull())
     fresh = assign_surrogate_keys(with_old_ids.where(F.col("id").isNull()).drop("id"), existing, "id",
                                   LEDGER_KEY)
@@ -259,16 +273,18 @@ def courier_job_incremental(spark: SparkSession, couriers: DataFrame, feed: Data
     """The courier job refreshing only the ledger months that newly promoted orders touch.
 
     Order ids grow with every promotion, so the new orders are those above the
-    previous maximum id.
+    last id the ledger includes.  That id is saved once the ledger is written:
+    a run that stops earlier, or orders promoted by another job, are caught up.
     """
     wh = CourierWarehouse(root)
     stage_couriers(spark, couriers, wh)
     stage_deliveries(spark, feed, wh)
-    before = create_table(spark, wh.dm_orders, ORDER_DIM_SCHEMA).agg(F.max("id")).first()[0] or 0
     _, dm_orders, _ = load_detail_layer(spark, wh)
-    if not table_exists(spark, wh.ledger_by_month):
-        before = 0  # no ledger yet: every month is new to it
-    return refresh_ledger_months(spark, wh, dm_orders.where(F.col("id") > F.lit(before)))
+    included = saved_offset(spark, wh, LEDGER_SRC)
+    last = dm_orders.agg(F.max("id")).first()[0] or 0
+    ledger = refresh_ledger_months(spark, wh, dm_orders.where(F.col("id") > F.lit(included)))
+    save_offset(spark, wh, LEDGER_SRC, last)
+    return ledger
 
 
 def courier_job(spark: SparkSession, couriers: DataFrame, feed: DataFrame, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,7 +187,7 @@ class SalesWarehouse:
 
 def _append_new(spark: SparkSession, path: str, schema: str, key: str, members: DataFrame) -> None:
     existing = create_table(spark, path, schema)
-    append(anti_join(members, existing, key), path)
+    append(anti_join(members, existing, key).select(*existing.columns), path)
 
 
 def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -> None:
@@ -208,18 +209,27 @@ def is_loaded(spark: SparkSession, wh: SalesWarehouse, ds: str) -> bool:
 
 
 def publish_version(df: DataFrame, path: str, view: str) -> DataFrame:
-    """Write ``df`` as a new version folder and point the temp view ``view`` at it.
+    """Replace the contents of the mart at ``path`` with ``df``; also show them as the temp view ``view``.
 
-    Readers of the view see the previous version until the new one is complete,
-    so a refresh never exposes an empty mart.
+    Rows are written as a new version folder, which is then named in a table of
+    versions beside the mart.  :func:`published_version` reads the last one
+    named, so readers see the previous contents until the new ones are complete.
     """
-    target = f"{path}/version={uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(target)
-    published = df.sparkSession.read.parquet(target)
+    spark, version = df.sparkSession, uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{path}/version={version}")
+    append(spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at")),
+           f"{path}_versions")
+    published = published_version(spark, path)
     published.createOrReplaceTempView(view)
     return published
 
 
+def published_version(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of a mart written by :func:`publish_version`."""
+    version = spark.read.parquet(f"{path}_versions").agg(F.max_by("version", "published_at")).first()[0]
+    return spark.read.parquet(f"{path}/version={version}")
+
+
 def sales_daily_load(spark: SparkSession, log: DataFrame, root: str, ds: str,
                      catch_up_days: int = CATCH_UP_DAYS) -> DataFrame:
     """The scheduled job for ``ds``: catch up missed days, load ``ds``, refresh retention.
@@ -253,19 +263,28 @@ def run_stage_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("business_date") == F.lit(DEFAULT_DS).cast("date")).select(*STAGED_COLS))
 
 
+def _load_dimension(spark: SparkSession, folder: str, path: str, schema: str, key: str,
+                    members: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    _append_new(spark, path, schema, key, members(staged_sales(_log(spark, folder))))
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_city_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The city dimension as loading every business day in order would leave it."""
-    return city_dimension(staged_sales(_log(spark, folder)))
+    """Add the cities of all business days, in order, that the city table lacks; return the table."""
+    wh = SalesWarehouse(warehouse_root(spark, folder))
+    return _load_dimension(spark, folder, wh.cities, CITY_SCHEMA, "city_id", city_dimension)
 
 
 def run_item_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The item dimension as loading every business day in order would leave it."""
-    return item_dimension(staged_sales(_log(spark, folder)))
+    """Add the items of all business days, in order, that the item table lacks; return the table."""
+    wh = SalesWarehouse(warehouse_root(spark, folder))
+    return _load_dimension(spark, folder, wh.items, ITEM_SCHEMA, "item_id", item_dimension)
 
 
 def run_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension as loading every business day in order would leave it."""
-    return customer_dimension(staged_sales(_log(spark, folder)))
+    """Add the customers of all business days, in order, that the customer table lacks; return the table."""
+    wh = SalesWarehouse(warehouse_root(spark, folder))
+    return _load_dimension(spark, folder, wh.customers, CUSTOMER_SCHEMA, "customer_id", customer_dimension)
 
 
 def run_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:

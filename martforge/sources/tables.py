@@ -95,12 +95,16 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
     frequent incremental runs that find nothing new would otherwise pile up
     empty files in the table.
     """
-    if df.isEmpty():
-        return
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    rows = df.persist()  # the test and the write share one computation
+    try:
+        if rows.isEmpty():
+            return
+        writer = rows.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        rows.unpersist()
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: list[str],

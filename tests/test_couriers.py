@@ -117,6 +117,22 @@ def test_incremental_ledger_equals_full_rebuild(spark, odd):
     assert all(ids[k] == v for k, v in first.items())
 
 
+def test_incremental_ledger_includes_orders_promoted_before_and_late_names(spark, sf0001):
+    feed = read_feed(spark, f"{sf0001}/delivery_feed.parquet")
+    names = spark.read.parquet(f"{sf0001}/couriers.parquet")
+    root = _scratch(spark, "late-")
+    wh = couriers.CourierWarehouse(root)
+    half = feed.count() // 2
+    couriers.courier_job_incremental(spark, names.limit(1), feed.where(F.col("feed_offset") < half), root)
+    # Another job promotes the other orders first, as would a run that stopped before the ledger.
+    couriers.stage_deliveries(spark, feed, wh)
+    couriers.load_detail_layer(spark, wh)
+    got = couriers.courier_job_incremental(spark, names, feed, root)
+    full = couriers.rebuild_ledger(spark, wh)
+    cols = [c for c in couriers.LEDGER_COLS if c != "id"]
+    assert sorted(map(str, got.select(*cols).collect())) == sorted(map(str, full.select(*cols).collect()))
+
+
 def test_incremental_ledger_after_a_full_load_builds_every_month(spark, sf001):
     full = couriers.run_courier_ledger(spark, sf001)
     inc = couriers.run_courier_ledger_incremental(spark, sf001)

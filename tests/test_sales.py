@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martforge.plans import sales
 from martforge.plans.sql import reference_sql
+from martforge.session import warehouse_root
 from tests.conftest import assert_same
 
 NAMES = ["stage_sales_increment", "city_dimension", "item_dimension", "customer_dimension",
@@ -68,6 +69,22 @@ def test_daily_job_returns_the_day_and_catches_up(spark, sf0001):
     assert spark.table("f_customer_retention").count() > 0
 
 
+def test_dimension_tables_gain_nothing_on_reload(spark, sf0001):
+    wh = sales.SalesWarehouse(warehouse_root(spark, sf0001))
+    for name, path in [("city", wh.cities), ("item", wh.items), ("customer", wh.customers)]:
+        run = getattr(sales, f"run_{name}_dimension")
+        first = sorted(run(spark, sf0001).collect())
+        assert first == sorted(run(spark, sf0001).collect()) == sorted(spark.read.parquet(path).collect())
+
+
+def test_readers_find_one_version_of_a_mart(spark):
+    path = tempfile.mkdtemp(prefix="mart-", dir=os.path.dirname(
+        spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))) + "/retention"
+    for n in (3, 2):
+        sales.publish_version(spark.range(n), path, "numbers")
+        assert sales.published_version(spark, path).count() == n
+
+
 def test_missing_status_column_defaults_to_shipped(spark):
     df = spark.createDataFrame([(1, "x")], "id long, v string")
     assert sales.with_status(df).first().status == "shipped"
