@@ -27,6 +27,9 @@ END_OF_DOCUMENT = 0
 #: Lengths are fitted in this many steps, so the number of patterns stays near STEPS ** 2 / 12.
 STEPS = 128
 _CACHED = 1_000_000
+#: Signs that often end a word, and a control character that separates words.
+_ENDS = ",.;:!?"
+_MARK = "\x01"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, first_rank long, slots long, first_sequence long, offset long"
@@ -41,6 +44,36 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition), {}
 
 
+def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
+    """Ids of each word, encoded in groups with a control character between the words."""
+    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
+    groups = [f" {_MARK} ".join(words[at:at + 64]) + f" {_MARK}" for at in range(0, len(words), 64)]
+    for encoded in tokenizer.encode_batch(groups, add_special_tokens=False):
+        ids = np.array(encoded.ids, "<u4")
+        start, raw = 0, ids.tobytes()
+        for end in (4 * np.flatnonzero(ids == mark)).tolist():
+            yield raw[start:end]
+            start = end + 4
+
+
+def _learn(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
+    """Add the ids of ``words`` to ``known``.
+
+    The vocabulary never joins letters or digits with punctuation, so a sign that ends
+    a word is encoded apart, and the word is learned once for all signs after it.  Only
+    ASCII is split so: other letters can turn into a letter and a mark, which joins the sign.
+    """
+    ended = [word for word in words
+             if word[-1:] in _ENDS and word[-2:-1].isalnum() and word[-2:].isascii()]
+    alone = words.difference(ended).union(word[:-1] for word in ended).union(_ENDS).difference(known)
+    marked = [word for word in alone if _MARK in word]
+    plain = list(alone.difference(marked))
+    known.update(zip(plain, _ids_of_words(plain, tokenizer)))
+    for word in marked:
+        known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    known.update([(word, known[word[:-1]] + known[word[-1]]) for word in ended])
+
+
 def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
     """Ids of each text.  The vocabulary never joins words, so each distinct word is encoded once."""
     tokenizer, known = _tokenizer(definition)
@@ -48,9 +81,7 @@ def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts[start:start + 256]]
         if len(known) > _CACHED:
             known.clear()
-        new = list(set().union(*words).difference(known))
-        encoded = tokenizer.encode_batch(new, add_special_tokens=False)
-        known.update((word, np.array(e.ids, "<u4").tobytes()) for word, e in zip(new, encoded))
+        _learn(set().union(*words).difference(known), tokenizer, known)
         for some in words:
             yield b"".join(map(known.__getitem__, some))
 

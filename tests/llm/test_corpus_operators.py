@@ -104,6 +104,17 @@ def test_packing_places_every_token_once(odd_docs, no_docs):
     assert packing.pack_documents(no_docs, path).count() == 0
 
 
+def test_words_learned_apart_give_the_ids_of_whole_texts():
+    path = tokenizer_file(packing.TOKENIZER_FILE)
+    # Made up for the test: signs after letters, marks and signs, and the separating control character.
+    texts = TEXTS + ["It's, x's. THE END!! a., b,. é, ΣΑΣ. İ, 12, ½, क़, x\t,y\r\n e.", " , . a",
+                     "a\x01b \x01 \x01\x01, x\x01."]
+    with open(path, encoding="utf-8") as source:
+        found = list(packing._encode(texts, source.read()))
+    known = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in known]
+
+
 def test_packing_plan_is_near_the_lower_bound():
     rng = np.random.default_rng(1)
     lengths = np.minimum(rng.lognormal(6.3, 0.9, 40_000).astype(int) + 1, 2048)
