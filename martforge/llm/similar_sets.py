@@ -48,16 +48,28 @@ def chosen_paths(tokens: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray
     return np.unique(np.concatenate(keys)).astype(np.int64)
 
 
+def _shingled(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Ids and shingle sets of some documents at a time, so that few sets are in memory."""
+    for batch in batches:
+        ids, start = batch["doc_id"].to_numpy(), 0
+        for some in portions(batch["text"].tolist()):
+            yield ids[start:start + len(some)], shingles(some)
+            start += len(some)
+
+
+def _sum(hashes: np.ndarray) -> int:
+    """Sum of 64-bit hashes as a signed number."""
+    return int(hashes.sum(dtype=np.uint64).astype(np.int64))
+
+
 def _bucketed(texts: DataFrame) -> DataFrame:
     """One row per distinct token set: smallest ``doc_id``, bucket keys; and all members."""
     def split(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [s for some in portions(batch["text"].tolist()) for s in shingles(some)]
-            weights = [mixed(s * np.uint64(0x9E3779B97F4A7C15)) for s in sets]
+        for ids, sets in _shingled(batches):
             yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "same": [int(s.sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-                "same_too": [int(w.sum(dtype=np.uint64).astype(np.int64)) for w in weights],
+                "doc_id": ids,
+                "same": [_sum(s) for s in sets],
+                "same_too": [_sum(mixed(s * np.uint64(0x9E3779B97F4A7C15))) for s in sets],
                 "keys": [chosen_paths(s) for s in sets]})
 
     return texts.mapInPandas(split, "doc_id long, same long, same_too long, keys array<long>")
@@ -118,9 +130,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     nearest = keyed.where("doc_id > low").groupBy(F.col("doc_id").alias("a")).agg(F.min("low").alias("b"))
 
     def token_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [s for some in portions(batch["text"].tolist()) for s in shingles(some)]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "tokens": [
+        for ids, sets in _shingled(batches):
+            yield pd.DataFrame({"doc_id": ids, "tokens": [
                 np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
 
     involved = keyed.select("doc_id").distinct()
