@@ -63,16 +63,17 @@ def _sum(hashes: np.ndarray) -> int:
 
 
 def _bucketed(texts: DataFrame) -> DataFrame:
-    """One row per distinct token set: smallest ``doc_id``, bucket keys; and all members."""
+    """Every document's token set, two sums that tell sets apart, and its bucket keys."""
     def split(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, sets in _shingled(batches):
             yield pd.DataFrame({
                 "doc_id": ids,
                 "same": [_sum(s) for s in sets],
                 "same_too": [_sum(mixed(s * np.uint64(0x9E3779B97F4A7C15))) for s in sets],
-                "keys": [chosen_paths(s) for s in sets]})
+                "keys": [chosen_paths(s) for s in sets],
+                "tokens": [np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
 
-    return texts.mapInPandas(split, "doc_id long, same long, same_too long, keys array<long>")
+    return texts.mapInPandas(split, "doc_id long, same long, same_too long, keys array<long>, tokens binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -129,14 +130,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     keyed = materialise(keyed.join(ends, "key").select("doc_id", "key", "low"))
     nearest = keyed.where("doc_id > low").groupBy(F.col("doc_id").alias("a")).agg(F.min("low").alias("b"))
 
-    def token_sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for ids, sets in _shingled(batches):
-            yield pd.DataFrame({"doc_id": ids, "tokens": [
-                np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
-
-    involved = keyed.select("doc_id").distinct()
-    sets = materialise(texts.join(involved, "doc_id").dropDuplicates(["doc_id"])
-                       .mapInPandas(token_sets, "doc_id long, tokens binary"))
+    # Both joins of a check use this distribution by doc_id, so token sets move once for each check.
+    # Of different texts under one doc_id, always the same one is compared.
+    sets = split.groupBy("doc_id").agg(F.max_by("tokens", "same").alias("tokens"))
     links = materialise(_verified(nearest, sets, threshold))
     apart = _apart(keyed.select("doc_id", "key"), components(links))
     links = materialise(links.unionAll(_verified(apart, sets, threshold)).distinct())
