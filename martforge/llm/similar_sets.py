@@ -6,14 +6,15 @@ split again on a second token.  Sets that chose the same path share a bucket, wh
 sets of the wanted similarity do in about half of the runs.  Whole token sets decide
 whether two members of a bucket are linked.
 
-First every set is compared with one end of its buckets.  That connects most of a group
-of near copies, however large, with one comparison per member.  Buckets whose members
-are still apart are then split at random until they are small, and in each part all
-pairs that no link connects yet are compared.
+First every set is compared with the smallest member that most of its buckets have.
+That connects most of a group of near copies, however large, with one comparison per
+member.  Buckets whose members are still apart are then split at random until they are
+small, and in each part all pairs that no link connects yet are compared.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -57,6 +58,18 @@ def _shingled(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[np.ndarray, lis
             start += len(some)
 
 
+def packed(ordered: np.ndarray) -> bytes:
+    """Ascending 32-bit numbers as compressed steps; all high bytes come first, as most are 0."""
+    steps = np.diff(ordered, prepend=np.zeros(1, "<u4")).astype(">u4")
+    return zlib.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` stored."""
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(">u4").ravel(), dtype=np.uint32)
+
+
 def _sum(hashes: np.ndarray) -> int:
     """Sum of 64-bit hashes as a signed number."""
     return int(hashes.sum(dtype=np.uint64).astype(np.int64))
@@ -71,7 +84,7 @@ def _bucketed(texts: DataFrame) -> DataFrame:
                 "same": [_sum(s) for s in sets],
                 "same_too": [_sum(mixed(s * np.uint64(0x9E3779B97F4A7C15))) for s in sets],
                 "keys": [chosen_paths(s) for s in sets],
-                "tokens": [np.unique((s >> np.uint64(32)).astype("<u4")).tobytes() for s in sets]})
+                "tokens": [packed(np.unique((s >> np.uint64(32)).astype("<u4"))) for s in sets]})
 
     return texts.mapInPandas(split, "doc_id long, same long, same_too long, keys array<long>, tokens binary")
 
@@ -82,7 +95,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     def jaccard(one: pd.Series, other: pd.Series) -> pd.Series:
         out = []
         for a, b in zip(one, other):
-            a, b = np.frombuffer(a, "<u4"), np.frombuffer(b, "<u4")
+            a, b = unpacked(a), unpacked(b)
             common = len(np.intersect1d(a, b, assume_unique=True))
             out.append(common / max(1, len(a) + len(b) - common))
         return pd.Series(out, dtype=float)
@@ -128,7 +141,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     ends = (keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
             .where("low < high"))
     keyed = materialise(keyed.join(ends, "key").select("doc_id", "key", "low"))
-    nearest = keyed.where("doc_id > low").groupBy(F.col("doc_id").alias("a")).agg(F.min("low").alias("b"))
+    nearest = keyed.where("doc_id > low").groupBy(F.col("doc_id").alias("a")).agg(
+        F.mode("low", True).alias("b"))
 
     # Both joins of a check use this distribution by doc_id, so token sets move once for each check.
     # Of different texts under one doc_id, always the same one is compared.

@@ -115,6 +115,12 @@ def test_words_learned_apart_give_the_ids_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in known]
 
 
+@pytest.mark.parametrize("numbers", [[], [0], [7], [0, 1, 255, 256, 2 ** 31, 2 ** 32 - 1]])
+def test_packed_token_sets_come_back_whole(numbers):
+    stored = similar_sets.packed(np.array(numbers, "<u4"))
+    assert similar_sets.unpacked(stored).tolist() == numbers
+
+
 def test_packing_plan_is_near_the_lower_bound():
     rng = np.random.default_rng(1)
     lengths = np.minimum(rng.lognormal(6.3, 0.9, 40_000).astype(int) + 1, 2048)
