@@ -35,27 +35,30 @@ def _with_cube(points: DataFrame, lat: str, lon: str, km: float) -> DataFrame:
 
 
 def pairs_within_km(points: DataFrame, id_col: str, lat: str, lon: str, km: float,
-                    left: str = "left_id", right: str = "right_id") -> DataFrame:
+                    left: str = "left_id", right: str = "right_id", sharing: str | None = None) -> DataFrame:
     """Ordered pairs (``left``, ``right``, ``distance_km``) of different points at most ``km`` apart.
 
-    ``points`` holds one row per id with non-NULL coordinates.
+    ``points`` holds one row per id; rows without coordinates are left out.  With
+    ``sharing``, it holds one row per id and value of that column, and only points with
+    a value in common are paired, once for each such value.
     """
-    located = points.select(id_col, lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
+    shared = F.lit(0) if sharing is None else F.col(sharing)
+    located = points.select(id_col, lat, lon, shared.alias("__shared")).where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
     cubes = _with_cube(located, lat, lon, km)
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"), F.lit(dz).alias("dz"),
                                  F.lit(dx == dy == dz == 0).alias("same"))
                         for dx, dy, dz in [(0, 0, 0), *_FORWARD]])
     lhs = cubes.select(F.col(id_col).alias("__a"), F.col(lat).alias("__lat_a"), F.col(lon).alias("__lon_a"),
-                       "__cx", "__cy", "__cz")
+                       "__shared", "__cx", "__cy", "__cz")
     rhs = (cubes.select(F.col(id_col).alias("__b"), F.col(lat).alias("__lat_b"), F.col(lon).alias("__lon_b"),
-                        F.explode(offsets).alias("__o"), "__cx", "__cy", "__cz")
-                .select("__b", "__lat_b", "__lon_b", F.col("__o.same").alias("__same"),
+                        F.explode(offsets).alias("__o"), "__shared", "__cx", "__cy", "__cz")
+                .select("__b", "__lat_b", "__lon_b", "__shared", F.col("__o.same").alias("__same"),
                         (F.col("__cx") + F.col("__o.dx")).alias("__cx"),
                         (F.col("__cy") + F.col("__o.dy")).alias("__cy"),
                         (F.col("__cz") + F.col("__o.dz")).alias("__cz")))
     # A pair in one cube is kept once (smaller id on the left); a pair across
     # cubes is met exactly once, from the cube that comes first.
-    joined = (lhs.join(rhs, ["__cx", "__cy", "__cz"])
+    joined = (lhs.join(rhs, ["__shared", "__cx", "__cy", "__cz"])
                  .where(F.when(F.col("__same"), F.col("__a") < F.col("__b")).otherwise(F.col("__a") != F.col("__b"))))
     dist = haversine_km("__lat_a", "__lon_a", "__lat_b", "__lon_b")
     once = joined.select("__a", "__b", dist.alias("distance_km")).where(F.col("distance_km") <= F.lit(float(km)))

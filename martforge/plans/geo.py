@@ -206,13 +206,14 @@ def contacts(flat: DataFrame) -> DataFrame:
 
 def friend_recommendations(flat: DataFrame, summary: DataFrame, km: float = FRIEND_KM,
                            processed: Column | None = None) -> DataFrame:
-    """Users within ``km`` who share a channel and have never written to each other."""
-    pairs = nearby_user_pairs(summary, km).select("user_left", "user_right")
-    members = channel_members(flat)
-    left_channels = pairs.join(members.withColumnRenamed("user_id", "user_left"), "user_left")
-    sharing = (left_channels.join(members.withColumnRenamed("user_id", "user_right"),
-                                  ["user_right", "channel"], "left_semi")
-                            .select("user_left", "user_right").distinct())
+    """Users within ``km`` who share a channel and have never written to each other.
+
+    Users are joined on place and channel together, so a crowded spot gives no pairs
+    of users without a common channel.
+    """
+    members = channel_members(flat).join(summary.select("user_id", "lat", "lon"), "user_id")
+    sharing = (pairs_within_km(members, "user_id", "lat", "lon", km, "user_left", "user_right", "channel")
+               .select("user_left", "user_right").distinct())
     strangers = sharing.join(contacts(flat).withColumnRenamed("a", "user_left").withColumnRenamed("b", "user_right"),
                              ["user_left", "user_right"], "left_anti")
     stamp = processed if processed is not None else F.current_timestamp().cast("timestamp_ntz")

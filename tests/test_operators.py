@@ -11,6 +11,7 @@ from martforge.functions.time import full_days_between
 from martforge.operators.joins import anti_join
 from martforge.operators.keys import assign_surrogate_keys
 from martforge.operators.latest import first_per_key, latest_per_key
+from martforge.operators.proximity import pairs_within_km
 from martforge.operators.quality import duplicate_rows, rule_violations, set_difference
 
 
@@ -84,3 +85,11 @@ def test_global_row_number_equals_a_window_over_all_rows(spark, n, distinct, per
     tiles = equal_count_tiles(df, order, 5, "t", rows_per_range=per_range)
     sizes = sorted((r["count"] for r in tiles.groupBy("t").count().collect()), reverse=True)
     assert max(sizes) - min(sizes) <= 1 and sum(sizes) == n
+
+
+def test_nearby_pairs_share_a_value(spark):
+    points = spark.createDataFrame(
+        [(1, 0.0, 0.0, 7), (1, 0.0, 0.0, 8), (2, 0.0, 0.001, 7), (2, 0.0, 0.001, 8), (3, 0.0, 0.0, 9),
+         (4, 5.0, 5.0, 7), (5, None, None, 7)], "id int, lat double, lon double, channel int")
+    found = pairs_within_km(points, "id", "lat", "lon", 1.0, sharing="channel").collect()
+    assert sorted((r["left_id"], r["right_id"]) for r in found) == [(1, 2), (1, 2), (2, 1), (2, 1)]
