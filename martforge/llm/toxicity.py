@@ -5,7 +5,12 @@ in between weaken a match but do not prevent it, so an insult with inserted or
 separated letters stays close to the plain one.  The machine works on the Nystroem
 map of a few landmark words.  Its decision is linear in the subsequences, hence all
 landmarks collapse into one weight per subsequence, and whole texts are scored by
-lookups in that table.  A document is as toxic as its most toxic word.
+lookups in that table.
+
+Insults are found by their stems, so that a word with many endings counts as one.  A
+word that ordinary texts hardly ever use makes a document toxic at its first place.
+Stems with many endings, or that ordinary texts also form by chance, do so only if they
+come back often enough for the length of the text; a second table finds these words.
 """
 
 from __future__ import annotations
@@ -30,8 +35,13 @@ FOLDS, HELD_OUT = 5, 0
 THRESHOLD = 0.5
 #: Labelled documents of each class that training reads at most.
 TRAINING_ROWS = 2_000
-LANDMARKS = 96
+#: Words of each insulting stem that training uses, and ordinary words among the landmarks.
+FORMS, ORDINARY_LANDMARKS = 12, 48
 ORDINARY_WORDS = 6_000
+#: A typical stem has at least so many places in toxic texts and is so many times as frequent there.
+SMALLEST, LIFT = 4, 10
+#: Toxic places for each ordinary one, and one more, of a word that counts at its first place.
+PLAIN = 20
 #: Spans of a subsequence as the offsets of its second and third letter, and the decay per gap.
 SPANS = [(a, b) for b in range(2, 7) for a in range(1, b)]
 DECAY = 0.7
@@ -96,33 +106,46 @@ def word_features(words: list[str]) -> np.ndarray:
 
 @dataclass
 class SubsequenceMachine:
-    """Weight of every subsequence, and the logistic curve from decisions to probabilities."""
+    """Weights of every subsequence for plain and for repeated insults, and two logistic curves.
+
+    ``slope`` and ``shift`` turn the decision of the most toxic word into a probability;
+    ``evidence`` does so with the number of repeated insults, the number of words and 1.
+    """
 
     weights: np.ndarray
     slope: float
     shift: float
+    bias: float
+    evidence: np.ndarray
 
     def decisions(self, texts: list[str]) -> np.ndarray:
-        """Decision of the most toxic word of each text; 0 for texts without long enough words."""
-        out = np.zeros(len(texts))
+        """For each text the decision of its most toxic word, its repeated insults and its words."""
+        out = np.zeros((len(texts), 3))
         done = 0
         for some in portions(texts):
             joined = "\n\n".join(some) + "\n\n"
             codes, units = _units(code_points(joined))
-            total, size = np.zeros(units[-1] + 1), np.zeros(units[-1] + 1)
+            total, size = np.zeros((2, units[-1] + 1)), np.zeros(units[-1] + 1)
             for at, sub, weight in _subsequences(codes, units):
                 unit = units[at]
-                total += np.bincount(unit, self.weights[sub], len(total)) * weight
-                size += np.bincount(unit, minlength=len(total)) * weight ** 2
+                for row, weights in zip(total, self.weights):
+                    row += np.bincount(unit, weights[sub], len(row)) * weight
+                size += np.bincount(unit, minlength=len(size)) * weight ** 2
             total /= np.sqrt(np.maximum(size, 1))
-            begins = np.cumsum([0, *(len(t) + 2 for t in some[:-1])])
-            out[done:done + len(some)] = np.maximum.reduceat(total, units[begins])
+            begins = units[np.cumsum([0, *(len(t) + 2 for t in some[:-1])])]
+            out[done:done + len(some)] = np.column_stack([
+                np.maximum.reduceat(total[0], begins),
+                np.add.reduceat((total[1] + self.bias > 0) & (size > 0), begins, dtype=int),
+                np.add.reduceat(size > 0, begins, dtype=int)])
             done += len(some)
         return out
 
     def score(self, texts: list[str]) -> np.ndarray:
         """Probability of label 1 for each text."""
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.decisions(texts) + self.shift, -30, 30)))
+        top, repeated, words = self.decisions(texts).T
+        plain = self.slope * top + self.shift
+        often = np.where(repeated > 0, _evidence(repeated, words) @ self.evidence, -np.inf)
+        return 1 / (1 + np.exp(-np.clip(np.maximum(plain, often), -30, 30)))
 
 
 def _sentences(texts: list[str], labels: np.ndarray) -> Iterator[tuple[list[str], int]]:
@@ -132,26 +155,52 @@ def _sentences(texts: list[str], labels: np.ndarray) -> Iterator[tuple[list[str]
             yield ["", *re.findall(r"\w+", sentence.lower()), ""], int(label)
 
 
-def insulting_words(texts: list[str], labels: np.ndarray, smallest: int = 4) -> tuple[list[str], list[str]]:
-    """Words typical of sentences from toxic documents, and ordinary words.
+def _places(texts: list[str], labels: np.ndarray) -> tuple[Counter, Counter]:
+    """In how many places ordinary and toxic texts have each word.
 
     A word counts once per pair of neighbouring words, so text that is copied into
-    many documents counts once.  A typical word has at least ``smallest`` such
-    places in toxic documents, far more than its share of ordinary ones.
+    many documents counts once.
     """
-    counts = Counter(), Counter()
+    counts, seen = (Counter(), Counter()), (set(), set())
     for words, label in _sentences(texts, labels):
-        counts[label].update(w for w in words if len(w) > 2)
-    ratio = 20 * (1 + counts[1].total()) / (1 + counts[0].total())
-    places: dict[str, set] = {w: set() for w, n in counts[1].items()
-                              if n >= smallest and n > ratio * counts[0][w]}
-    for words, label in _sentences(texts, labels):
-        for before, word, after in zip(words, words[1:], words[2:]) if label else ():
-            if word in places:
-                places[word].add((before, after))
-    least = max(smallest, 0.25 * max(map(len, places.values()), default=0))
-    return (sorted(w for w, found in places.items() if len(found) >= least),
-            sorted(counts[0], key=lambda w: (-counts[0][w], w)))
+        for place in zip(words, words[1:], words[2:]):
+            # Hashes take a fraction of the memory of the words.
+            if len(place[1]) > 2 and (key := hash(place)) not in seen[label]:
+                seen[label].add(key)
+                counts[label][place[1]] += 1
+    return counts
+
+
+def insulting_stems(ordinary: Counter, toxic: Counter) -> list[str]:
+    """Beginnings of words that are typical of toxic texts.
+
+    A stem is typical if it is at least ``LIFT`` times as frequent in toxic texts and if
+    chance alone would hardly give one such stem among all beginnings.  What other insults
+    are how common does not matter.  Of stems that continue each other the clearest is taken.
+    """
+    counts = Counter(), Counter()
+    for own, words in zip(counts, (ordinary, toxic)):
+        for word, n in words.items():
+            for end in range(3, len(word) + 1):
+                own[word[:end]] += n
+    all_ordinary, all_toxic = 1 + sum(ordinary.values()), 1 + sum(toxic.values())
+    share = all_toxic / (all_ordinary + all_toxic)
+    found = []
+    for stem, n in counts[1].items():
+        other = counts[0][stem]
+        often = n / all_toxic * all_ordinary
+        if n < SMALLEST or often < LIFT * (other + 1):
+            continue
+        clear = n * np.log(n / (n + other) / share)
+        if other:
+            clear += other * np.log(other / (n + other) / (1 - share))
+        if clear > np.log(len(counts[1])) + 3:
+            found.append((-clear, stem))
+    stems: list[str] = []
+    for _, stem in sorted(found):
+        if not any(stem.startswith(s) or s.startswith(stem) for s in stems):
+            stems.append(stem)
+    return stems
 
 
 def _support_vector_weights(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
@@ -169,18 +218,10 @@ def _support_vector_weights(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> n
     return w
 
 
-def train(texts: list[str], labels: np.ndarray) -> SubsequenceMachine:
-    """Train on documents cut into sentences; without typical insults the score is constant."""
-    typical, ordinary = insulting_words(texts, labels)
-    share = (labels.sum() + 1) / (len(labels) + 20)
-    machine = SubsequenceMachine(np.zeros(LETTERS ** 3), 0.0, float(np.log(share / (1 - share))))
-    if not typical or not ordinary:
-        return machine
-    rng = np.random.default_rng(7)
-    picked = rng.permutation(len(ordinary))[:ORDINARY_WORDS // 2]
-    ordinary = list(dict.fromkeys([*ordinary[:ORDINARY_WORDS // 2], *(ordinary[k] for k in picked)]))
-    near = rng.permutation(len(ordinary))[:max(8, LANDMARKS - len(typical))]
-    landmarks = word_features([*typical[:LANDMARKS], *(ordinary[k] for k in near)])
+def _word_weights(typical: list[str], ordinary: list[str]) -> tuple[np.ndarray, float]:
+    """Weight of every subsequence, and the bias, that tell typical from ordinary words."""
+    near = np.random.default_rng(7).permutation(len(ordinary))[:ORDINARY_LANDMARKS]
+    landmarks = word_features([*typical, *(ordinary[k] for k in near)])
     kernel = landmarks @ landmarks.T
     values, vectors = np.linalg.eigh(kernel.astype(float))
     good = values > 1e-4 * values.max()
@@ -190,14 +231,59 @@ def train(texts: list[str], labels: np.ndarray) -> SubsequenceMachine:
     y = np.where(np.arange(len(mapped)) < len(typical), 1.0, -1.0)
     cost = np.where(y > 0, len(ordinary) / len(typical), 1.0)
     weights = _support_vector_weights(mapped @ whiten, y, cost)
-    machine.weights = landmarks.T @ (whiten @ weights[:-1])
-    decisions = machine.decisions(texts)
-    plain = float(np.median(word_features(typical) @ machine.weights))
-    # The curve passes 0.5 halfway between ordinary documents and plain insults.
-    clean = float(np.quantile(decisions[labels == 0], 0.99)) if (labels == 0).any() else 0.0
-    middle = (plain + clean) / 2
-    machine.slope = 6 / max(plain - clean, 1e-3)
-    machine.shift = -machine.slope * middle
+    return landmarks.T @ (whiten @ weights[:-1]), float(weights[-1])
+
+
+def _evidence(repeated: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """What the probability of a text with repeated insults depends on."""
+    return np.column_stack([repeated, words / 100, np.ones(len(words))])
+
+
+def _logistic_weights(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Logistic regression with a small ridge, by Newton steps."""
+    w = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+        curve = x.T @ (x * (p * (1 - p))[:, None]) + 0.1 * np.eye(len(w))
+        w += np.linalg.solve(curve, x.T @ (y - p) - 0.1 * w)
+    return w
+
+
+def train(texts: list[str], labels: np.ndarray) -> SubsequenceMachine:
+    """Train on labelled documents; without typical insults the score is constant."""
+    places = _places(texts, labels)
+    common = [sorted(some, key=lambda w: (-some[w], w)) for some in places]
+    stems = insulting_stems(*places)
+    share = (labels.sum() + 1) / (len(labels) + 20)
+    machine = SubsequenceMachine(np.zeros((2, LETTERS ** 3)), 0.0, float(np.log(share / (1 - share))),
+                                 0.0, np.array([0.0, 0.0, -30.0]))
+    ordinary = [w for w in common[0] if not w.startswith(tuple(stems))]
+    if not stems or not ordinary:
+        return machine
+    picked = np.random.default_rng(7).permutation(len(ordinary))[:ORDINARY_WORDS // 2]
+    ordinary = list(dict.fromkeys([*ordinary[:ORDINARY_WORDS // 2], *(ordinary[k] for k in picked)]))
+    plain, repeated = [], []
+    for stem in stems:
+        forms = [w for w in common[1] if w.startswith(stem)]
+        most, every = places[1][forms[0]], sum(places[1][w] for w in forms)
+        chance = sum(n for w, n in places[0].items() if w.startswith(stem))
+        one_word = 2 * most >= every >= PLAIN * (chance + 1)
+        (plain if one_word else repeated).extend(w for w in forms[:FORMS] if 4 * places[1][w] >= most)
+    if plain:
+        # Spaced out letters are examples too: they share only the widest subsequences.
+        machine.weights[0], _ = _word_weights([*plain, *map(" ".join, plain)], ordinary)
+    if repeated:
+        machine.weights[1], machine.bias = _word_weights(repeated, ordinary)
+    top, often, words = machine.decisions(texts).T
+    if plain:
+        # The curve passes 0.5 halfway between ordinary documents and plain insults.
+        insult = float(np.median(word_features(plain) @ machine.weights[0]))
+        clean = float(np.quantile(top[labels == 0], 0.999)) if (labels == 0).any() else 0.0
+        machine.slope = 6 / max(insult - clean, 1e-3)
+        machine.shift = -machine.slope * (insult + clean) / 2
+    unsure = (machine.slope * top + machine.shift < 0) & (often > 0)
+    if repeated and unsure.any():
+        machine.evidence = _logistic_weights(_evidence(often, words)[unsure], labels[unsure])
     return machine
 
 

@@ -258,5 +258,8 @@ def test_toxicity_tolerates_gaps(spark, odd_docs):
     assert (machine.score(["", "a kind and patient reader", "the station is near"]) < 0.5).all()
     held_out = toxicity.score_toxicity(docs, machine).where("held_out").join(labels, "doc_id").toPandas()
     assert held_out[held_out["predicted"] == 1]["toxic"].mean() > 0.95
+    toxic = held_out[held_out["toxic"] == 1].merge(docs.select("doc_id", "lang").toPandas(), on="doc_id")
+    recall = toxic.groupby("lang")["predicted"].mean()
+    assert set(recall.index) == {"de", "en", "es", "fr"} and (recall > 0.8).all()
     untrained = toxicity.fit_toxicity(odd_docs, labels.limit(0))
     assert toxicity.reject_toxic(odd_docs, untrained).count() == len(TEXTS)
