@@ -10,10 +10,14 @@ First every set is compared with the smallest member that most of its buckets ha
 That connects most of a group of near copies, however large, with one comparison per
 member.  Buckets whose members are still apart are then split at random until they are
 small, and in each part all pairs that no link connects yet are compared.
+
+At last the links of every text are counted: all members of a class are compared with
+each other, a block of them with a block at a time.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -31,6 +35,8 @@ THRESHOLD = 0.8
 RUNS = 16
 #: Members of a part of a bucket in which all pairs are compared.
 PART = 16
+#: Members of a class that meet another such block of it in one step.
+BLOCK = 256
 _SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64))
 
 
@@ -121,13 +127,61 @@ def _apart(keyed: DataFrame, known: DataFrame) -> DataFrame:
     return one.join(other, ["key", "part"]).where("a > b AND of_a <> of_b").select("a", "b").distinct()
 
 
+def common_tokens(sets: list[np.ndarray]) -> np.ndarray:
+    """How many tokens each two of ``sets`` share."""
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    shared = times > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    out = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, [start, start + 4096])
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        out += holds @ holds.T
+    return out
+
+
+def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """``first`` and ``links``: the documents with other texts of its class that each text is like.
+
+    ``classes`` has ``first``, ``component`` and ``copies`` of every text.  Each two blocks of
+    a class meet once, so no pair is left out or counted twice, and only counts leave a step.
+    """
+    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for (_, low, high), members in itertools.groupby(rows, key=lambda row: row[:3]):
+            block, first, copies, tokens = zip(*(row[3:] for row in members))
+            unpacked_sets, block = [unpacked(t) for t in tokens], np.array(block)
+            sizes = np.array([len(s) for s in unpacked_sets])
+            common = common_tokens(unpacked_sets)
+            linked = common / (sizes[:, None] + sizes - common) >= threshold
+            np.fill_diagonal(linked, False)
+            if low < high:
+                linked &= block[:, None] != block
+            yield pd.DataFrame({"first": first, "links": linked @ np.array(copies)})
+
+    blocks = classes.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    dealt = (classes.join(blocks, "component")
+             .withColumn("block", F.pmod(F.xxhash64("first"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .join(sets.withColumnRenamed("doc_id", "first"), "first")
+             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "block", "first", "copies", "tokens"))
+    meeting = ["component", "low", "high"]
+    return (dealt.repartition(*meeting).sortWithinPartitions(*meeting)
+            .mapInPandas(count, "first long, links long")
+            .groupBy("first").agg(F.sum("links").alias("links")))
+
+
 def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The class of similar documents that each document belongs to.
 
     Columns: ``doc_id``, ``class_id`` (smallest ``doc_id`` of the class),
-    ``class_size`` and ``n_links``: the documents with the same shingles plus the
-    verified links of this text to different texts.  Documents are linked if the
-    Jaccard similarity of their sets of five-word shingles is at least ``threshold``;
+    ``class_size`` and ``n_links``: the number of other documents that it is linked
+    to.  Documents are linked if the Jaccard similarity of their sets of five-word shingles is at least ``threshold``;
     classes join what links connect.  Texts without words (empty or NULL) form one
     class.  Rows without a ``doc_id`` are left out.
     """
@@ -150,9 +204,9 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     links = materialise(_verified(nearest, sets, threshold))
     apart = _apart(keyed.select("doc_id", "key"), components(links))
     links = materialise(links.unionAll(_verified(apart, sets, threshold)).distinct())
-    classes = components(links).select(F.col("node").alias("first"), "component")
-    degrees = (links.select(F.col("a").alias("first")).unionAll(links.select("b"))
-               .groupBy("first").agg(F.count(F.lit(1)).alias("links")))
+    classes = materialise(components(links).select(F.col("node").alias("first"), "component"))
+    copies = members.where("doc_id = first").groupBy("first").agg(F.max("copies").alias("copies"))
+    degrees = _counted(classes.join(copies, "first"), sets, threshold)
     placed = (members.join(classes, "first", "left").join(degrees, "first", "left")
               .select("doc_id", F.coalesce("component", "first").alias("class_id"),
                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))

@@ -199,7 +199,8 @@ def alike(one: set, other: set) -> float:
     return len(one & other) / len(one | other) if one | other else 1.0
 
 
-def test_similar_documents_equal_brute_force(spark, odd_docs, no_docs, unnamed_docs):
+def test_similar_documents_equal_brute_force(spark, odd_docs, no_docs, unnamed_docs, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK", 16)
     base = words(9, 300).split(" ")
     edits = [(100 + k, " ".join("x" if j % 97 == k else w for j, w in enumerate(base))) for k in range(40)]
     docs = odd_docs.select("doc_id", "text").unionAll(spark.createDataFrame(edits, "doc_id long, text string"))
@@ -211,6 +212,8 @@ def test_similar_documents_equal_brute_force(spark, odd_docs, no_docs, unnamed_d
     found = by_id(similar_sets.similar_documents(docs))
     assert {i: r["class_id"] for i, r in found.items()} == label
     assert found[3]["n_links"] == 1 and found[18]["n_links"] == 0
+    assert {i: r["n_links"] for i, r in found.items()} == {
+        i: sum(alike(sets[i], sets[j]) >= 0.8 for j in sets if j != i) for i in sets}
     assert similar_sets.similar_documents(no_docs).count() == 0
     assert {r["class_id"] for r in similar_sets.similar_documents(unnamed_docs).collect()} == {5}
 
