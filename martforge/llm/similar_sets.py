@@ -8,11 +8,9 @@ whether two members of a bucket are linked.
 
 First every set is compared with the smallest member that most of its buckets have.
 That connects most of a group of near copies, however large, with one comparison per
-member.  Buckets whose members are still apart are then split at random until they are
-small, and in each part all pairs that no link connects yet are compared.
-
-At last the links of every text are counted: all members of a class are compared with
-each other, a block of them with a block at a time.
+member.  In buckets whose members are still apart all members are then compared with
+each other, and at last all members of a class, to count the links of every text.  Both
+compare a block of members with a block at a time, so a large group is many small steps.
 """
 
 from __future__ import annotations
@@ -33,9 +31,7 @@ from martforge.llm.text_arrays import mixed, portions, shingles
 THRESHOLD = 0.8
 #: A pair at the threshold misses all buckets with probability 0.54 ** RUNS, about 1 in 20,000.
 RUNS = 16
-#: Members of a part of a bucket in which all pairs are compared.
-PART = 16
-#: Members of a class that meet another such block of it in one step.
+#: Members of a bucket or class that meet another such block of it in one step.
 BLOCK = 256
 _SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64))
 
@@ -112,21 +108,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(jaccard("tokens_a", "tokens_b") >= threshold).select("a", "b"))
 
 
-def _apart(keyed: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs (a, b) of small parts of buckets that ``known`` components do not connect yet."""
-    placed = (keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed_buckets = (placed.groupBy("key")
-                     .agg(F.count(F.lit(1)).alias("members"), F.min("component").alias("low"),
-                          F.max("component").alias("high"))
-                     .where("low < high").select("key", F.ceil(F.col("members") / PART).alias("parts")))
-    parts = placed.join(mixed_buckets, "key").select(
-        "key", F.pmod(F.xxhash64("doc_id", "key"), "parts").alias("part"), "doc_id", "component")
-    one, other = (parts.select("key", "part", F.col("doc_id").alias(side),
-                               F.col("component").alias(f"of_{side}")) for side in "ab")
-    return one.join(other, ["key", "part"]).where("a > b AND of_a <> of_b").select("a", "b").distinct()
-
-
 def common_tokens(sets: list[np.ndarray]) -> np.ndarray:
     """How many tokens each two of ``sets`` share."""
     _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -144,35 +125,63 @@ def common_tokens(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def _meetings(groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members of ``groups`` (``group``, ``doc_id``, ``value``), so that each two blocks of a group meet once."""
+    blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    meeting = ["group", "low", "high"]
+    return (groups.join(blocks, "group")
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .join(sets, "doc_id")
+            .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                    "block", "doc_id", "value", "tokens")
+            .repartition(*meeting).sortWithinPartitions(*meeting))
+
+
+def _compared(batches: Iterable[pd.DataFrame],
+              threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Ids and values of the members of every meeting, and which two of them are linked."""
+    rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+    for (_, low, high), members in itertools.groupby(rows, key=lambda row: row[:3]):
+        block, ids, values, tokens = zip(*(row[3:] for row in members))
+        sets, block = [unpacked(t) for t in tokens], np.array(block)
+        sizes = np.array([len(s) for s in sets])
+        common = common_tokens(sets)
+        linked = common / (sizes[:, None] + sizes - common) >= threshold
+        np.fill_diagonal(linked, False)
+        if low < high:
+            linked &= block[:, None] != block
+        yield np.array(ids), np.array(values), linked
+
+
+def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet."""
+    def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for ids, component, linked in _compared(batches, threshold):
+            a, b = np.nonzero(linked & (component[:, None] > component))
+            if len(a):
+                _, one = np.unique(np.column_stack([component[a], component[b]]), axis=0, return_index=True)
+                yield pd.DataFrame({"a": ids[a[one]], "b": ids[b[one]]})
+
+    placed = (keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select(F.col("key").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("value")))
+    apart = (placed.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+             .where("low < high").select("group"))
+    return _meetings(placed.join(apart, "group"), sets).mapInPandas(join, "a long, b long").distinct()
+
+
 def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """``first`` and ``links``: the documents with other texts of its class that each text is like.
 
-    ``classes`` has ``first``, ``component`` and ``copies`` of every text.  Each two blocks of
-    a class meet once, so no pair is left out or counted twice, and only counts leave a step.
+    ``classes`` has ``first``, ``component`` and ``copies`` of every text.
     """
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        for (_, low, high), members in itertools.groupby(rows, key=lambda row: row[:3]):
-            block, first, copies, tokens = zip(*(row[3:] for row in members))
-            unpacked_sets, block = [unpacked(t) for t in tokens], np.array(block)
-            sizes = np.array([len(s) for s in unpacked_sets])
-            common = common_tokens(unpacked_sets)
-            linked = common / (sizes[:, None] + sizes - common) >= threshold
-            np.fill_diagonal(linked, False)
-            if low < high:
-                linked &= block[:, None] != block
-            yield pd.DataFrame({"first": first, "links": linked @ np.array(copies)})
-
-    blocks = classes.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    dealt = (classes.join(blocks, "component")
-             .withColumn("block", F.pmod(F.xxhash64("first"), "blocks"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .join(sets.withColumnRenamed("doc_id", "first"), "first")
-             .select("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "block", "first", "copies", "tokens"))
-    meeting = ["component", "low", "high"]
-    return (dealt.repartition(*meeting).sortWithinPartitions(*meeting)
-            .mapInPandas(count, "first long, links long")
+        for ids, copies, linked in _compared(batches, threshold):
+            yield pd.DataFrame({"first": ids, "links": linked @ copies})
+
+    groups = classes.select(F.col("component").alias("group"), F.col("first").alias("doc_id"),
+                            F.col("copies").alias("value"))
+    return (_meetings(groups, sets).mapInPandas(count, "first long, links long")
             .groupBy("first").agg(F.sum("links").alias("links")))
 
 
@@ -202,8 +211,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     # Of different texts under one doc_id, always the same one is compared.
     sets = split.groupBy("doc_id").agg(F.max_by("tokens", "same").alias("tokens"))
     links = materialise(_verified(nearest, sets, threshold))
-    apart = _apart(keyed.select("doc_id", "key"), components(links))
-    links = materialise(links.unionAll(_verified(apart, sets, threshold)).distinct())
+    joined = _joined(keyed.select("doc_id", "key"), components(links), sets, threshold)
+    links = materialise(links.unionAll(joined).distinct())
     classes = materialise(components(links).select(F.col("node").alias("first"), "component"))
     copies = members.where("doc_id = first").groupBy("first").agg(F.max("copies").alias("copies"))
     degrees = _counted(classes.join(copies, "first"), sets, threshold)

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from martforge.llm import (byte_bpe, exact_copies, fingerprints, packing, quality, repeated_bytes,
                            repeated_words, similar_sets, suffix_sorting, toxicity, web_archive)
 from martforge.llm.components import components
+from martforge.llm.text_arrays import shingles
 from tests.llm.conftest import odd_texts, words
 
 HERE = os.path.dirname(exact_copies.__file__)
@@ -218,6 +219,17 @@ def test_similar_documents_equal_brute_force(spark, odd_docs, no_docs, unnamed_d
     assert {r["class_id"] for r in similar_sets.similar_documents(unnamed_docs).collect()} == {5}
 
 
+def test_near_copies_are_found_in_a_large_bucket(spark):
+    texts = [words(1000 + k // 2, 60) + (" end" if k % 2 else "") for k in range(600)]
+    sets = spark.createDataFrame(
+        [(k, similar_sets.packed(np.unique((s >> np.uint64(32)).astype("<u4"))))
+         for k, s in enumerate(shingles(texts))], "doc_id long, tokens binary")
+    bucket = spark.range(600).selectExpr("id AS doc_id", "7L AS key")
+    nothing = spark.createDataFrame([], "node long, component long")
+    found = similar_sets._joined(bucket, nothing, sets, 0.8).collect()
+    assert {tuple(r) for r in found} == {(k + 1, k) for k in range(0, 600, 2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 200), (300, 200)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
