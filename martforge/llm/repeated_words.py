@@ -1,10 +1,8 @@
 """Removal of word passages that occur more than once in the corpus.
 
-Documents are parsed relative to reference blocks, the surroundings of repeated
-anchors.  Spark brings together the blocks that share an anchor, and every window of
-their words is indexed.  A factor of a document grows from its anchor as long as the
-next window is found in another block; the windows at its ends are looked up one by
-one, so a passage that several blocks cover together is found whole.
+Spark brings together the surroundings of repeated anchors.  Every window of words that
+holds the anchor is hashed, and windows with equal hashes at the same offset are repeats.
+Only whole windows decide what is removed, so no longest match is needed.
 """
 
 from __future__ import annotations
