@@ -3,12 +3,12 @@ WITH staged AS (
     SELECT DISTINCT ON (order_id) order_id, order_ts, delivery_id, courier_id, address, delivery_ts, rate, sum, tip_sum
     FROM delivery_feed
 ), orders AS (
-    SELECT row_number() OVER (ORDER BY order_id) AS id, order_id,
+    SELECT order_id,
            CAST(time_bucket(INTERVAL 1 SECOND, order_ts + INTERVAL 500 MILLISECOND) AS TIMESTAMP) AS order_ts,
            delivery_id, sum
     FROM staged
 ), deliveries AS (
-    SELECT row_number() OVER (ORDER BY delivery_id) AS id, delivery_id,
+    SELECT delivery_id,
            CAST(time_bucket(INTERVAL 1 SECOND, delivery_ts + INTERVAL 500 MILLISECOND) AS TIMESTAMP) AS delivery_ts,
            courier_id, address, rate, tip_sum
     FROM staged

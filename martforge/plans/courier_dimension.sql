@@ -1,3 +1,3 @@
--- Detail-layer couriers numbered by courier id on the first load.
-SELECT row_number() OVER (ORDER BY id) AS id, id AS courier_id, name
+-- Detail-layer couriers without their surrogate ids, whose values are open.
+SELECT id AS courier_id, name
 FROM (SELECT DISTINCT ON (id) id, name FROM couriers WHERE id IS NOT NULL)

@@ -12,8 +12,7 @@
            sum(payout) AS payouts, sum(tip_sum) AS tips
     FROM rows GROUP BY ALL
 ), names AS (SELECT DISTINCT ON (id) id, name FROM couriers WHERE id IS NOT NULL)
-SELECT row_number() OVER (ORDER BY a.courier_id NULLS FIRST, a.y, a.m) AS id,
-       a.courier_id, nm.name AS courier_name, CAST(a.y AS SMALLINT) AS settlement_year,
+SELECT a.courier_id, nm.name AS courier_name, CAST(a.y AS SMALLINT) AS settlement_year,
        CAST(a.m AS SMALLINT) AS settlement_month, CAST(a.n AS INTEGER) AS orders_count,
        CAST(a.total AS DECIMAL(14,2)) AS orders_total_sum,
        CAST(round(CAST(a.rate_sum AS DECIMAL(38,10)) / a.rate_n, 2) AS DECIMAL(14,2)) AS rate_avg,

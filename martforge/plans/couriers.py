@@ -6,8 +6,9 @@ last page), promoted to detail-layer tables with stable integer surrogate keys,
 and summarised per courier and month: orders, sums, mean rating, the platform
 fee, tiered per-order payouts, tips and the courier's reward.
 
-Scale notes: every promotion is an anti-join on the business key and a
-distributed numbering of the new rows; the ledger is one join on the delivery
+Scale notes: every promotion is an anti-join on the business key; new rows are numbered
+where they are, without a sort.  Loads that overlap leave the same tables as one after
+the other; the ledger is one join on the delivery
 key and one partially aggregated ``groupBy``, so a courier holding a large
 share of deliveries is reduced on the mappers.
 """
@@ -26,8 +27,8 @@ from martforge.operators.latest import first_per_key
 from martforge.operators.quality import orphans
 from martforge.session import pinned, warehouse_root
 from martforge.sources.feed import OFFSET_COL, PAGE_SIZE, pages_from, read_feed
-from martforge.sources.tables import (
-    append, create_table, overwrite, overwrite_partitions, read_or_empty, read_table, table_path)
+from martforge.sources.tables import read_table, table_path
+from martforge.sources.versions import append, extend, overwrite, overwrite_partitions, read_current
 
 FEED_COLS = ["order_id", "order_ts", "delivery_id", "courier_id", "address", "delivery_ts", "rate", "sum",
              "tip_sum"]
@@ -85,10 +86,11 @@ def delivery_rows(staged: DataFrame) -> DataFrame:
                          "address", "rate", "tip_sum")
 
 
-def promote(new_rows: DataFrame, existing: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """New rows (by ``key``) with surrogate ids following the existing maximum."""
+def promote(new_rows: DataFrame, existing: DataFrame, key: str, cols: list[str]) -> DataFrame | None:
+    """New rows (by ``key``) with surrogate ids following the existing maximum; ``None`` if there are none."""
     unseen = new_rows.join(existing.select(key), key, "left_anti")
-    return assign_surrogate_keys(unseen, existing, "id", [key]).select("id", *cols)
+    numbered = assign_surrogate_keys(unseen, existing, "id")
+    return None if numbered is None else numbered.select("id", *cols)
 
 
 def courier_order_payouts(staged: DataFrame) -> DataFrame:
@@ -135,8 +137,10 @@ def ledger_rows(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame) -
 
 def courier_ledger(orders: DataFrame, deliveries: DataFrame, couriers: DataFrame) -> DataFrame:
     """Monthly payouts per courier, computed exactly and rounded once to cents, with row ids."""
-    rows = ledger_rows(orders, deliveries, couriers)
-    return assign_surrogate_keys(rows, None, "id", LEDGER_KEY).select(*LEDGER_COLS)
+    numbered = assign_surrogate_keys(ledger_rows(orders, deliveries, couriers), None, "id")
+    if numbered is None:
+        return orders.sparkSession.createDataFrame([], LEDGER_SCHEMA)
+    return numbered.select(*LEDGER_COLS)
 
 
 def deliveries_unknown_courier(feed: DataFrame, couriers: DataFrame) -> DataFrame:
@@ -153,6 +157,7 @@ class CourierWarehouse:
     def __init__(self, root: str):
         self.stg_couriers = table_path(root, "stg", "couriers")
         self.stg_deliveries = table_path(root, "stg", "deliveries")
+        self.feed_files = table_path(root, "stg", "delivery_feed_files")
         self.bookmarks = table_path(root, "stg", "srv_wf_settings")
         self.dm_couriers = table_path(root, "dds", "dm_couriers")
         self.dm_orders = table_path(root, "dds", "dm_orders")
@@ -164,14 +169,12 @@ class CourierWarehouse:
 
 def stage_couriers(spark: SparkSession, couriers: DataFrame, wh: CourierWarehouse) -> DataFrame:
     """Append unseen courier ids to staging; return the staging table."""
-    staged = create_table(spark, wh.stg_couriers, COURIER_STAGE_SCHEMA)
-    append(new_couriers(couriers, staged), wh.stg_couriers)
-    return spark.read.schema(COURIER_STAGE_SCHEMA).parquet(wh.stg_couriers)
+    return extend(spark, wh.stg_couriers, COURIER_STAGE_SCHEMA, lambda staged: new_couriers(couriers, staged))
 
 
 def saved_offset(spark: SparkSession, wh: CourierWarehouse, src: str = DELIVERIES_SRC) -> int:
     """The highest saved offset of ``src``, or 0."""
-    marks = read_or_empty(spark, wh.bookmarks, BOOKMARK_SCHEMA)
+    marks = read_current(spark, wh.bookmarks, BOOKMARK_SCHEMA)
     return marks.where(F.col("src_name") == src).agg(F.max("max_offset")).first()[0] or 0
 
 
@@ -191,24 +194,20 @@ def stage_deliveries(spark: SparkSession, feed: DataFrame, wh: CourierWarehouse,
     """
     start = saved_offset(spark, wh)
     pages, last_page = pages_from(feed, start, page_size)
-    staged = create_table(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA)
-    append(new_deliveries(pages, staged), wh.stg_deliveries)
+    staged = extend(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA, lambda known: new_deliveries(pages, known))
     save_offset(spark, wh, DELIVERIES_SRC, last_page)
-    return spark.read.schema(DELIVERY_STAGE_SCHEMA).parquet(wh.stg_deliveries)
+    return staged
 
 
 def _promote_into(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: str,
                   cols: list[str]) -> DataFrame:
-    existing = create_table(spark, path, schema)
-    append(promote(rows, existing, key, cols), path)
-    return spark.read.schema(schema).parquet(path)
+    return extend(spark, path, schema, lambda existing: promote(rows, existing, key, cols))
 
 
 def load_detail_layer(spark: SparkSession, wh: CourierWarehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Promote staged couriers, orders and deliveries to the detail layer."""
-    couriers = spark.read.schema(COURIER_STAGE_SCHEMA).parquet(wh.stg_couriers).withColumnRenamed(
-        "id", "courier_id")
-    staged = spark.read.schema(DELIVERY_STAGE_SCHEMA).parquet(wh.stg_deliveries)
+    couriers = read_current(spark, wh.stg_couriers, COURIER_STAGE_SCHEMA).withColumnRenamed("id", "courier_id")
+    staged = read_current(spark, wh.stg_deliveries, DELIVERY_STAGE_SCHEMA)
     dm_couriers = _promote_into(spark, couriers, wh.dm_couriers, COURIER_DIM_SCHEMA, "courier_id",
                                 ["courier_id", "name"])
     dm_orders = _promote_into(spark, order_rows(staged), wh.dm_orders, ORDER_DIM_SCHEMA, "order_id",
@@ -221,13 +220,12 @@ def load_detail_layer(spark: SparkSession, wh: CourierWarehouse) -> tuple[DataFr
 
 def rebuild_ledger(spark: SparkSession, wh: CourierWarehouse) -> DataFrame:
     """Rebuild the ledger in full; rows missing a required value go to a reject table."""
-    dm_couriers = spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers)
-    dm_orders = spark.read.schema(ORDER_DIM_SCHEMA).parquet(wh.dm_orders)
-    dm_deliveries = spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries)
+    dm_couriers = read_current(spark, wh.dm_couriers, COURIER_DIM_SCHEMA)
+    dm_orders = read_current(spark, wh.dm_orders, ORDER_DIM_SCHEMA)
+    dm_deliveries = read_current(spark, wh.dm_deliveries, DELIVERY_DIM_SCHEMA)
     ledger = pinned(courier_ledger(dm_orders, dm_deliveries, dm_couriers))
     overwrite(ledger.where(~_complete()), wh.ledger_rejects)
-    overwrite(ledger.where(_complete()), wh.ledger)
-    return spark.read.parquet(wh.ledger)
+    return overwrite(ledger.where(_complete()), wh.ledger)
 
 
 def _complete() -> Column:
@@ -246,27 +244,26 @@ def refresh_ledger_months(spark: SparkSession, wh: CourierWarehouse, touched: Da
     existing rows keep their ids and new (courier, month) rows get ids after
     the maximum.  Only the partitions of those months are replaced.
     """
-    existing = pinned(read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA))
-    couriers = spark.read.schema(COURIER_DIM_SCHEMA).parquet(wh.dm_couriers)
+    existing = read_current(spark, wh.ledger_by_month, LEDGER_SCHEMA)
+    couriers = read_current(spark, wh.dm_couriers, COURIER_DIM_SCHEMA)
     named = (existing.where(F.col("courier_name").isNull())
                      .join(couriers.where(F.col("name").isNotNull()), "courier_id", "left_semi")
                      .select(F.col("settlement_year").cast("int").alias("__y"),
                              F.col("settlement_month").cast("int").alias("__m")))
     months = (touched.select(F.year("order_ts").alias("__y"), F.month("order_ts").alias("__m"))
                      .unionByName(named).distinct())
-    orders = spark.read.schema(ORDER_DIM_SCHEMA).parquet(wh.dm_orders)
+    orders = read_current(spark, wh.dm_orders, ORDER_DIM_SCHEMA)
     in_months = orders.join(F.broadcast(months), (F.year("order_ts") == F.col("__y"))
                             & (F.month("order_ts") == F.col("__m")), "left_semi")
-    rows = ledger_rows(in_months, spark.read.schema(DELIVERY_DIM_SCHEMA).parquet(wh.dm_deliveries),
+    rows = ledger_rows(in_months, read_current(spark, wh.dm_deliveries, DELIVERY_DIM_SCHEMA),
                        couriers).where(_complete())
     # Keys are never NULL here: such rows are incomplete.
     with_old_ids = rows.join(existing.select(*LEDGER_KEY, "id"), LEDGER_KEY, "left")
     kept = with_old_ids.where(F.col("id").isNotNull())
-    fresh = assign_surrogate_keys(with_old_ids.where(F.col("id").isNull()).drop("id"), existing, "id",
-                                  LEDGER_KEY)
-    refreshed = pinned(kept.unionByName(fresh).select(*LEDGER_COLS))
+    fresh = assign_surrogate_keys(with_old_ids.where(F.col("id").isNull()).drop("id"), existing, "id")
+    refreshed = (kept if fresh is None else kept.unionByName(fresh)).select(*LEDGER_COLS)
     overwrite_partitions(refreshed, wh.ledger_by_month, ["settlement_year", "settlement_month"])
-    return read_or_empty(spark, wh.ledger_by_month, LEDGER_SCHEMA).select(*LEDGER_COLS)
+    return read_current(spark, wh.ledger_by_month, LEDGER_SCHEMA).select(*LEDGER_COLS)
 
 
 def courier_job_incremental(spark: SparkSession, couriers: DataFrame, feed: DataFrame, root: str) -> DataFrame:
@@ -303,7 +300,9 @@ def _wh(spark: SparkSession, folder: str) -> CourierWarehouse:
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
-    return read_feed(spark, f"{folder.rstrip('/')}/delivery_feed.parquet")
+    """The rows of the landed feed from the saved bookmark on."""
+    wh = _wh(spark, folder)
+    return read_feed(spark, f"{folder.rstrip('/')}/delivery_feed.parquet", wh.feed_files, saved_offset(spark, wh))
 
 
 def run_stage_couriers(spark: SparkSession, folder: str) -> DataFrame:
@@ -320,7 +319,7 @@ def run_delivery_bookmark(spark: SparkSession, folder: str) -> DataFrame:
     """Load the delivery feed, then return the latest saved bookmark of the deliveries source."""
     wh = _wh(spark, folder)
     stage_deliveries(spark, _feed(spark, folder), wh)
-    marks = spark.read.schema(BOOKMARK_SCHEMA).parquet(wh.bookmarks)
+    marks = read_current(spark, wh.bookmarks, BOOKMARK_SCHEMA)
     return (marks.where(F.col("src_name") == DELIVERIES_SRC)
                  .groupBy("src_name").agg(F.max_by(F.struct("max_offset", "load_dttm"), "load_dttm").alias("b"))
                  .select("src_name", "b.max_offset", "b.load_dttm"))

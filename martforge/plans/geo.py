@@ -25,7 +25,8 @@ from martforge.functions.time import parse_event_time, utc_to_local
 from martforge.operators.places import Places
 from martforge.operators.proximity import pairs_within_km
 from martforge.session import pinned, warehouse_root
-from martforge.sources.tables import overwrite, read_date_window, read_table, table_path
+from martforge.sources.tables import read_date_window, read_table, table_path
+from martforge.sources.versions import overwrite
 
 # Cities whose name is also an Australian time zone: their zone is "Australia/<name>".
 ANCHOR_CITIES = ("Adelaide", "Brisbane", "Canberra", "Darwin", "Hobart", "Melbourne", "Perth", "Sydney")
@@ -286,15 +287,13 @@ def run_user_local_time(spark: SparkSession, folder: str) -> DataFrame:
 def run_user_geo_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The user geo job: build the user mart and overwrite its lake folder."""
     path = table_path(warehouse_root(spark, folder), "lake_marts", "user_geo_mart")
-    overwrite(user_geo_mart(_inputs(spark, folder).summary()), path)
-    return spark.read.parquet(path)
+    return overwrite(user_geo_mart(_inputs(spark, folder).summary()), path)
 
 
 def run_zone_activity_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The zone job: build the zone mart and overwrite its lake folder."""
     path = table_path(warehouse_root(spark, folder), "lake_marts", "zone_activity_mart")
-    overwrite(zone_activity_mart(_inputs(spark, folder).placed), path)
-    return spark.read.parquet(path)
+    return overwrite(zone_activity_mart(_inputs(spark, folder).placed), path)
 
 
 def run_nearby_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,8 +306,7 @@ def run_friend_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     g = _inputs(spark, folder)
     path = table_path(warehouse_root(spark, folder), "lake_marts", "friend_recommendations")
     summary = pinned(g.summary())
-    overwrite(friend_recommendations(g.flat, summary), path)
-    return spark.read.parquet(path)
+    return overwrite(friend_recommendations(g.flat, summary), path)
 
 
 def build_geo_marts(spark: SparkSession, events_path: str, cities_path: str, out_root: str,
@@ -325,12 +323,13 @@ def build_geo_marts(spark: SparkSession, events_path: str, cities_path: str, out
     summary = pinned(user_summary(placed, as_of))
     paths = {name: f"{out_root.rstrip('/')}/{name}/date={as_of}"
              for name in ("user_geo_mart", "zone_activity_mart", "friend_recommendations")}
-    overwrite(user_geo_mart(summary), paths["user_geo_mart"])
-    overwrite(zone_activity_mart(placed), paths["zone_activity_mart"])
-    overwrite(friend_recommendations(g.flat, summary), paths["friend_recommendations"])
+    written = {"user_geo_mart": overwrite(user_geo_mart(summary), paths["user_geo_mart"]),
+               "zone_activity_mart": overwrite(zone_activity_mart(placed), paths["zone_activity_mart"]),
+               "friend_recommendations": overwrite(friend_recommendations(g.flat, summary),
+                                                   paths["friend_recommendations"])}
     report = None
     for name, path in paths.items():
-        part = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+        part = written[name].agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("mart"), F.lit(path).alias("path"), "rows")
         report = part if report is None else report.unionByName(part)
     return report

@@ -21,7 +21,8 @@ from martforge.operators.quality import (
     tile_balance)
 from martforge.operators.ranking import equal_count_tiles
 from martforge.session import pinned, warehouse_root
-from martforge.sources.tables import overwrite, read_table, table_path
+from martforge.sources.tables import read_table, table_path
+from martforge.sources.versions import overwrite
 
 CLOSED_STATUS = 4
 SINCE = "2021-01-01"
@@ -189,8 +190,7 @@ def publish_segments(spark: SparkSession, segments: DataFrame, root: str) -> Dat
     path = table_path(root, "mart", "rfm_segments")
     staged = pinned(segments)
     check_segments(staged)
-    overwrite(staged, path)
-    return spark.read.parquet(path)
+    return overwrite(staged, path)
 
 
 def run_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,21 +2,20 @@
 
 Each business day's export is staged (repeated export rows removed, the row
 id dropped, a missing status supplied), new cities, items and customers are
-appended to their dimensions (members are never updated), the day's sales land
+appended to their dimensions (later days never change a member), the day's sales land
 in the fact table with refunds negated, and the retention mart for the week
 ending that day is rebuilt.  Every write replaces exactly what it derives from
 its inputs (a day's partition, or the whole mart), so replaying a day, or the
 whole history in order, leaves the same tables.
 
-The dimension functions also have set-based forms over the whole history,
-which give the same members as loading each day in order: a member is the set
-of rows of the earliest business day its key appears on.
+A member is the set of rows of the earliest business day its key appears on.  The
+dimension tables store that day, so loading days in any order, or the whole history at
+once, gives the same members.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +23,9 @@ from pyspark.sql import functions as F
 
 from martforge.operators.joins import anti_join
 from martforge.session import warehouse_root
-from martforge.sources.tables import (
-    append, create_table, overwrite, overwrite_partitions, partition_path, read_or_empty, read_table,
-    replace_partition, table_exists, table_path)
+from martforge.sources.tables import read_table, table_path
+from martforge.sources.versions import (
+    extend, overwrite, overwrite_partitions, partitions_of, read_current, replace_partition, revise)
 
 DEFAULT_DS = "2022-05-31"
 DEFAULT_STATUS = "shipped"
@@ -41,9 +40,9 @@ STAGING_SCHEMA = ("date_time timestamp_ntz, city_id int, city_name string, custo
                   "payment_amount decimal(14,2), status string, business_date date")
 FACT_SCHEMA = ("date_id int, item_id int, customer_id bigint, city_id int, quantity int, "
                "payment_amount decimal(14,2), status string, sale_date date")
-CITY_SCHEMA = "city_id int, city_name string"
-ITEM_SCHEMA = "item_id int, item_name string"
-CUSTOMER_SCHEMA = "customer_id bigint, first_name string, last_name string, city_id int"
+CITY_SCHEMA = "city_id int, city_name string, business_date date"
+ITEM_SCHEMA = "item_id int, item_name string, business_date date"
+CUSTOMER_SCHEMA = "customer_id bigint, first_name string, last_name string, city_id int, business_date date"
 
 
 # --------------------------------------------------------------------------- staging
@@ -81,36 +80,41 @@ def _first_day_rows(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(first, [key]).where(F.col("business_date") == F.col("__first")).drop("__first")
 
 
-def city_dimension(staged: DataFrame) -> DataFrame:
-    """Cities as loaded day by day: each city's names on its first business day."""
+def city_members(staged: DataFrame) -> DataFrame:
+    """Each city's names on its first business day, with that day."""
     pairs = staged.where(F.col("city_id").isNotNull()).select("city_id", "city_name", "business_date").distinct()
-    return _first_day_rows(pairs, "city_id").select("city_id", "city_name").distinct()
+    return _first_day_rows(pairs, "city_id")
 
 
-def item_dimension(staged: DataFrame) -> DataFrame:
-    """Items as loaded day by day: each item's names on its first day; renames are ignored."""
+def item_members(staged: DataFrame) -> DataFrame:
+    """Each item's names on its first business day, with that day; later names are ignored."""
     pairs = staged.where(F.col("item_id").isNotNull()).select("item_id", "item_name", "business_date").distinct()
-    return _first_day_rows(pairs, "item_id").select("item_id", "item_name").distinct()
+    return _first_day_rows(pairs, "item_id")
 
 
-def customer_members(rows: DataFrame) -> DataFrame:
-    """Customers of ``rows`` by name, each with the greatest city id among its rows."""
-    return (rows.where(F.col("customer_id").isNotNull())
-                .groupBy("customer_id", "first_name", "last_name")
-                .agg(F.max("city_id").alias("city_id")))
-
-
-def customer_dimension(staged: DataFrame) -> DataFrame:
-    """Customers as loaded day by day: names and city from their first business day."""
+def customer_members(staged: DataFrame) -> DataFrame:
+    """Each customer's names on their first business day, with that day and its greatest city id."""
     daily = (staged.where(F.col("customer_id").isNotNull())
                    .groupBy("customer_id", "first_name", "last_name", "business_date")
                    .agg(F.max("city_id").alias("city_id")))
-    return _first_day_rows(daily, "customer_id").select("customer_id", "first_name", "last_name", "city_id")
+    return _first_day_rows(daily, "customer_id")
 
 
-def new_members(day: DataFrame, dimension: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """Distinct ``cols`` rows of ``day`` whose non-NULL ``key`` is not yet in ``dimension``."""
-    return anti_join(day.select(*cols).distinct(), dimension, key)
+def load_members(spark: SparkSession, path: str, schema: str, key: str, members: DataFrame) -> DataFrame:
+    """Add the ``members`` that the dimension table lacks; return the table.
+
+    A known member changes only if ``members`` has it on an earlier business day than any
+    load before.
+    """
+    def earlier(known: DataFrame) -> DataFrame:
+        days = known.select(key, F.col("business_date").alias("__known")).distinct()
+        return members.join(days, key).where(F.col("business_date") < F.col("__known")).drop("__known")
+
+    table = extend(spark, path, schema, lambda known: anti_join(members, known, key).select(*known.columns))
+    if earlier(table).isEmpty():
+        return table
+    return revise(spark, path, schema, lambda known: known.join(earlier(known), key, "left_anti")
+                  .unionByName(earlier(known)))
 
 
 # --------------------------------------------------------------------------- calendar and fact
@@ -185,51 +189,24 @@ class SalesWarehouse:
         self.retention = table_path(root, "mart", "f_customer_retention")
 
 
-def _append_new(spark: SparkSession, path: str, schema: str, key: str, members: DataFrame) -> None:
-    existing = create_table(spark, path, schema)
-    append(anti_join(members, existing, key).select(*existing.columns), path)
-
-
 def load_day(spark: SparkSession, log: DataFrame, wh: SalesWarehouse, ds: str) -> None:
     """Stage day ``ds``, add its new dimension members and replace its fact partition."""
     replace_partition(stage_sales_increment(log, ds), wh.staging, "business_date", ds)
-    day = read_or_empty(spark, wh.staging, STAGING_SCHEMA).where(
+    day = read_current(spark, wh.staging, STAGING_SCHEMA).where(
         F.col("business_date") == F.lit(ds).cast("date"))
-    _append_new(spark, wh.cities, CITY_SCHEMA, "city_id",
-                day.where(F.col("city_id").isNotNull()).select("city_id", "city_name").distinct())
-    _append_new(spark, wh.items, ITEM_SCHEMA, "item_id",
-                day.where(F.col("item_id").isNotNull()).select("item_id", "item_name").distinct())
-    _append_new(spark, wh.customers, CUSTOMER_SCHEMA, "customer_id", customer_members(day))
+    load_members(spark, wh.cities, CITY_SCHEMA, "city_id", city_members(day))
+    load_members(spark, wh.items, ITEM_SCHEMA, "item_id", item_members(day))
+    load_members(spark, wh.customers, CUSTOMER_SCHEMA, "customer_id", customer_members(day))
     replace_partition(daily_sales_fact(day), wh.facts, "sale_date", ds)
 
 
-def is_loaded(spark: SparkSession, wh: SalesWarehouse, ds: str) -> bool:
-    """Whether the facts of day ``ds``, the last table a day's load writes, are complete."""
-    return table_exists(spark, partition_path(wh.facts, "sale_date", ds))
-
-
-def publish_version(df: DataFrame, path: str, view: str) -> DataFrame:
-    """Replace the contents of the mart at ``path`` with ``df``; also show them as the temp view ``view``.
-
-    Rows are written as a new version folder, which is then named in a table of
-    versions beside the mart.  :func:`published_version` reads the last one
-    named, so readers see the previous contents until the new ones are complete.
-    """
-    spark, version = df.sparkSession, uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{path}/version={version}")
-    append(spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("published_at")),
-           f"{path}_versions")
-    published = published_version(spark, path)
+def publish_mart(df: DataFrame, path: str, view: str) -> DataFrame:
+    """Replace the mart at ``path`` with ``df`` in one step; also show it as the temp view ``view``."""
+    published = overwrite(df, path)
     published.createOrReplaceTempView(view)
     return published
 
 
-def published_version(spark: SparkSession, path: str) -> DataFrame:
-    """The current contents of a mart written by :func:`publish_version`."""
-    version = spark.read.parquet(f"{path}_versions").agg(F.max_by("version", "published_at")).first()[0]
-    return spark.read.parquet(f"{path}/version={version}")
-
-
 def sales_daily_load(spark: SparkSession, log: DataFrame, root: str, ds: str,
                      catch_up_days: int = CATCH_UP_DAYS) -> DataFrame:
     """The scheduled job for ``ds``: catch up missed days, load ``ds``, refresh retention.
@@ -239,13 +216,15 @@ def sales_daily_load(spark: SparkSession, log: DataFrame, root: str, ds: str,
     """
     wh = SalesWarehouse(root)
     day = dt.date.fromisoformat(ds)
+    # The facts are the last table that a day's load writes.
+    loaded = partitions_of(spark, wh.facts)
     for back in range(catch_up_days, 0, -1):
         missed = (day - dt.timedelta(days=back)).isoformat()
-        if not is_loaded(spark, wh, missed):
+        if f"sale_date={missed}" not in loaded:
             load_day(spark, log, wh, missed)
     load_day(spark, log, wh, ds)
-    facts = read_or_empty(spark, wh.facts, FACT_SCHEMA)
-    publish_version(customer_retention(facts, ds), wh.retention, "f_customer_retention")
+    facts = read_current(spark, wh.facts, FACT_SCHEMA)
+    publish_mart(customer_retention(facts, ds), wh.retention, "f_customer_retention")
     return facts.where(F.col("sale_date") == F.lit(ds).cast("date")).select(*FACT_COLS)
 
 
@@ -259,53 +238,51 @@ def run_stage_sales_increment(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the default business day and return the staged partition."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
     replace_partition(stage_sales_increment(_log(spark, folder), DEFAULT_DS), wh.staging, "business_date", DEFAULT_DS)
-    return (read_or_empty(spark, wh.staging, STAGING_SCHEMA)
+    return (read_current(spark, wh.staging, STAGING_SCHEMA)
             .where(F.col("business_date") == F.lit(DEFAULT_DS).cast("date")).select(*STAGED_COLS))
 
 
 def _load_dimension(spark: SparkSession, folder: str, path: str, schema: str, key: str,
                     members: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    _append_new(spark, path, schema, key, members(staged_sales(_log(spark, folder))))
-    return spark.read.schema(schema).parquet(path)
+    return load_members(spark, path, schema, key, members(staged_sales(_log(spark, folder)))).drop("business_date")
 
 
 def run_city_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the cities of all business days, in order, that the city table lacks; return the table."""
+    """Add the cities of all business days that the city table lacks; return the table."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
-    return _load_dimension(spark, folder, wh.cities, CITY_SCHEMA, "city_id", city_dimension)
+    return _load_dimension(spark, folder, wh.cities, CITY_SCHEMA, "city_id", city_members)
 
 
 def run_item_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the items of all business days, in order, that the item table lacks; return the table."""
+    """Add the items of all business days that the item table lacks; return the table."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
-    return _load_dimension(spark, folder, wh.items, ITEM_SCHEMA, "item_id", item_dimension)
+    return _load_dimension(spark, folder, wh.items, ITEM_SCHEMA, "item_id", item_members)
 
 
 def run_customer_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Add the customers of all business days, in order, that the customer table lacks; return the table."""
+    """Add the customers of all business days that the customer table lacks; return the table."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
-    return _load_dimension(spark, folder, wh.customers, CUSTOMER_SCHEMA, "customer_id", customer_dimension)
+    return _load_dimension(spark, folder, wh.customers, CUSTOMER_SCHEMA, "customer_id", customer_members)
 
 
 def run_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Write the calendar of the whole sales period and return it."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
-    overwrite(calendar_dimension(_log(spark, folder)), wh.calendar)
-    return spark.read.parquet(wh.calendar)
+    return overwrite(calendar_dimension(_log(spark, folder)), wh.calendar)
 
 
 def run_daily_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Load every business date of the export into the fact, replacing those dates' partitions."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
     overwrite_partitions(daily_sales_fact(staged_sales(_log(spark, folder))), wh.facts, ["sale_date"])
-    return read_or_empty(spark, wh.facts, FACT_SCHEMA).select(*FACT_COLS)
+    return read_current(spark, wh.facts, FACT_SCHEMA).select(*FACT_COLS)
 
 
 def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the retention mart for the week ending at the default date, as a new version."""
     wh = SalesWarehouse(warehouse_root(spark, folder))
     mart = customer_retention(daily_sales_fact(staged_sales(_log(spark, folder))), DEFAULT_DS)
-    return publish_version(mart, wh.retention, "f_customer_retention")
+    return publish_mart(mart, wh.retention, "f_customer_retention")
 
 
 def run_sales_daily_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,8 @@ from martforge.operators.keys import assign_surrogate_keys
 from martforge.operators.quality import (
     orphans, repeated_keys, require_all_empty, require_empty, set_difference)
 from martforge.session import pinned, warehouse_root
-from martforge.sources.tables import append, create_table, overwrite, read_table, table_path
+from martforge.sources.tables import read_table, table_path
+from martforge.sources.versions import extend, overwrite
 
 # Shipment states of the log, in lifecycle order ("recieved" is the source's spelling).
 STATES = ("booked", "fulfillment", "queued", "transition", "pending", "recieved", "returned")
@@ -103,26 +104,28 @@ def shipping_agreements(log: DataFrame) -> DataFrame:
             .select(*AGREEMENT_COLS).distinct())
 
 
-def extend_lookup(values: DataFrame, existing: DataFrame, key_cols: list[str], id_col: str) -> DataFrame:
-    """Rows of ``values`` not yet in ``existing`` (NULL-safe), with fresh ids after its maximum."""
+def new_lookup_rows(values: DataFrame, existing: DataFrame, key_cols: list[str], id_col: str) -> DataFrame | None:
+    """Rows of ``values`` not yet in ``existing`` (NULLs are equal), with ids after its maximum."""
     new = values.join(existing, _null_safe(values, existing, key_cols), "left_anti")
-    return assign_surrogate_keys(new, existing, id_col, key_cols).select(id_col, *key_cols)
+    numbered = assign_surrogate_keys(new, existing, id_col)
+    return None if numbered is None else numbered.select(id_col, *key_cols)
+
+
+def _extended(existing: DataFrame, values: DataFrame, key_cols: list[str], id_col: str) -> DataFrame:
+    new = new_lookup_rows(values, existing, key_cols, id_col)
+    return existing if new is None else existing.unionByName(new)
 
 
 def shipping_country_rates(log: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The country lookup: existing rows plus new (country, rate) pairs with new ids."""
-    spark = log.sparkSession
-    existing = existing if existing is not None else spark.createDataFrame([], COUNTRY_SCHEMA)
-    return existing.unionByName(extend_lookup(country_values(log), existing, COUNTRY_KEY,
-                                              "shipping_country_id"))
+    existing = existing if existing is not None else log.sparkSession.createDataFrame([], COUNTRY_SCHEMA)
+    return _extended(existing, country_values(log), COUNTRY_KEY, "shipping_country_id")
 
 
 def shipping_transfers(log: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """The transfer lookup: existing rows plus new (type, model, rate) kinds with new ids."""
-    spark = log.sparkSession
-    existing = existing if existing is not None else spark.createDataFrame([], TRANSFER_SCHEMA)
-    return existing.unionByName(extend_lookup(transfer_values(log), existing, TRANSFER_KEY,
-                                              "transfer_type_id"))
+    existing = existing if existing is not None else log.sparkSession.createDataFrame([], TRANSFER_SCHEMA)
+    return _extended(existing, transfer_values(log), TRANSFER_KEY, "transfer_type_id")
 
 
 # --------------------------------------------------------------------------- shipments
@@ -304,48 +307,38 @@ class ShippingTables:
 def load_lookup(spark: SparkSession, log: DataFrame, path: str, schema: str, key_cols: list[str],
                 id_col: str, values: DataFrame) -> DataFrame:
     """Append unseen lookup values to the table at ``path``; existing ids never change."""
-    existing = create_table(spark, path, schema)
-    # The scan of ``existing`` lists its files now, so appending to the same
-    # table below cannot feed the new rows back into the comparison.
-    append(extend_lookup(values, existing, key_cols, id_col), path)
-    return spark.read.parquet(path)
+    return extend(spark, path, schema, lambda existing: new_lookup_rows(values, existing, key_cols, id_col))
 
 
-def write_lookups(spark: SparkSession, log: DataFrame, t: ShippingTables) -> DataFrame:
-    """Write the three lookups of ``log``; return its shipments with their keys, computed once."""
+def write_lookups(spark: SparkSession, log: DataFrame,
+                  t: ShippingTables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Write the lookups of ``log``; return its shipments, computed once, and the three tables."""
     countries = load_lookup(spark, log, t.countries, COUNTRY_SCHEMA, COUNTRY_KEY,
                             "shipping_country_id", country_values(log))
     transfers = load_lookup(spark, log, t.transfers, TRANSFER_SCHEMA, TRANSFER_KEY,
                             "transfer_type_id", transfer_values(log))
-    overwrite(shipping_agreements(log), t.agreements)
-    agreements = spark.read.parquet(t.agreements)
-    return pinned(shipping_info(log, countries, transfers, agreements))
+    agreements = overwrite(shipping_agreements(log), t.agreements)
+    shipments = pinned(shipping_info(log, countries, transfers, agreements))
+    return shipments, countries, transfers, agreements
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "shipping_log")
 
 
-def _tables(spark: SparkSession, t: ShippingTables):
-    r = spark.read.parquet
-    return r(t.info), r(t.status), r(t.countries), r(t.transfers), r(t.agreements)
-
-
 def run_shipping_datamart(spark: SparkSession, folder: str) -> DataFrame:
     """The shipping job: normalise, check keys, references and equality with the wide log, publish the mart."""
     log = _log(spark, folder)
     t = ShippingTables(warehouse_root(spark, folder))
     described = pinned(shipment_descriptions(log))
-    shipments = write_lookups(spark, described, t)
+    shipments, countries, transfers, agreements = write_lookups(spark, described, t)
     require_empty(repeated_keys(shipments, ["shippingid"]), "shippingid repeated in shipping_info")
-    overwrite(shipments, t.info)
-    overwrite(shipping_status(log), t.status)
-    info, status, countries, transfers, agreements = _tables(spark, t)
+    info = overwrite(shipments, t.info)
+    status = overwrite(shipping_status(log), t.status)
     mart = pinned(shipping_datamart(info, status, countries, transfers, agreements))
     check_normalised(info, status, countries, transfers, agreements,
                      lossless=set_difference(shipping_mart_from_wide_log(described, status), mart))
-    overwrite(mart, t.mart)
-    mart = spark.read.parquet(t.mart)
+    mart = overwrite(mart, t.mart)
     mart.createOrReplaceTempView("shipping_datamart")
     return mart
 
@@ -369,8 +362,7 @@ def run_shipping_transfers(spark: SparkSession, folder: str) -> DataFrame:
 def run_shipping_agreements(spark: SparkSession, folder: str) -> DataFrame:
     """Write the vendor agreements parsed from the log; return them."""
     t = ShippingTables(warehouse_root(spark, folder))
-    overwrite(shipping_agreements(_log(spark, folder)), t.agreements)
-    return spark.read.parquet(t.agreements)
+    return overwrite(shipping_agreements(_log(spark, folder)), t.agreements)
 
 
 def run_shipping_info(spark: SparkSession, folder: str) -> DataFrame:
@@ -380,9 +372,8 @@ def run_shipping_info(spark: SparkSession, folder: str) -> DataFrame:
     stored table then stays as it was, and the repeated ids go to a table beside it.
     """
     t = ShippingTables(warehouse_root(spark, folder))
-    shipments = write_lookups(spark, pinned(shipment_descriptions(_log(spark, folder))), t)
-    overwrite(repeated_keys(shipments, ["shippingid"]), t.info_repeats)
-    repeats = spark.read.parquet(t.info_repeats).count()
+    shipments, *_ = write_lookups(spark, pinned(shipment_descriptions(_log(spark, folder))), t)
+    repeats = overwrite(repeated_keys(shipments, ["shippingid"]), t.info_repeats).count()
     if repeats:
         warnings.warn(f"shipment table not replaced: {repeats} repeated shipments, listed in {t.info_repeats}")
     else:
@@ -393,8 +384,7 @@ def run_shipping_info(spark: SparkSession, folder: str) -> DataFrame:
 def run_shipping_status(spark: SparkSession, folder: str) -> DataFrame:
     """Write the latest status, state and fact times per shipment; return them."""
     t = ShippingTables(warehouse_root(spark, folder))
-    overwrite(shipping_status(_log(spark, folder)), t.status)
-    return spark.read.parquet(t.status)
+    return overwrite(shipping_status(_log(spark, folder)), t.status)
 
 
 def run_shipping_mart_from_wide_log(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,9 @@ reduced on the mappers; the top-k groups are found with a bounded
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +27,8 @@ from martforge.functions.keys import hash_key
 from martforge.operators.quality import orphans, require_empty
 from martforge.session import warehouse_root
 from martforge.sources.files import TooManyRejects, read_csv_with_rejects
-from martforge.sources.tables import (
-    append, create_table, overwrite, read_or_empty, read_table, table_path, write_clustered)
+from martforge.sources.tables import clustered, read_table, table_path, write_clustered
+from martforge.sources.versions import extend, overwrite, read_current
 
 MAX_EVENT_CHARS = 10
 MAX_REJECTS = 1000
@@ -250,19 +253,27 @@ def load_staging(spark: SparkSession, log: DataFrame, vault: Vault,
         raise TooManyRejects(f"{n} rejected rows exceed the limit of {max_rejects}")
     overwrite(rejects, vault.rejects)
     staged = staged_group_log(log).withColumn("event_date", F.to_date("event_dttm"))
-    write_clustered(staged, vault.staging, "group_id", ["event_dttm"], ["event_date"])
-    return read_or_empty(spark, vault.staging, STAGE_SCHEMA).select(*STAGE_COLS)
+    return write_clustered(staged, vault.staging, "group_id", ["event_dttm"], ["event_date"]).select(*STAGE_COLS)
+
+
+def _unseen(rows: DataFrame, existing: DataFrame, key: list[str]) -> DataFrame:
+    """``rows`` whose ``key`` is not in ``existing``; NULLs are equal."""
+    same = functools.reduce(operator.and_, [rows[c].eqNullSafe(existing[c]) for c in key])
+    return rows.join(existing, same, "left_anti")
 
 
 def _append_unseen(spark: SparkSession, rows: DataFrame, path: str, schema: str, key: list[str]) -> DataFrame:
-    existing = create_table(spark, path, schema)
-    cond = None
-    for c in key:
-        t = rows[c].eqNullSafe(existing[c])
-        cond = t if cond is None else cond & t
-    # ``existing`` lists its files now, so the append cannot feed back into the anti-join.
-    append(rows.join(existing, cond, "left_anti"), path)
-    return spark.read.schema(schema).parquet(path)
+    return extend(spark, path, schema, lambda existing: _unseen(rows, existing, key))
+
+
+def load_message_users(spark: SparkSession, dialogs: DataFrame, vault: Vault) -> DataFrame:
+    """Add the authors of new messages to their link; return the link."""
+    return _append_unseen(spark, user_message_link(dialogs), vault.message_users, MSG_USER_SCHEMA, ["message_id"])
+
+
+def load_message_groups(spark: SparkSession, dialogs: DataFrame, vault: Vault) -> DataFrame:
+    """Add the groups of new group messages to their link; return the link."""
+    return _append_unseen(spark, group_dialog_link(dialogs), vault.message_groups, MSG_GROUP_SCHEMA, ["message_id"])
 
 
 def load_vault(spark: SparkSession, log: DataFrame, dialogs: DataFrame, vault: Vault) -> None:
@@ -277,18 +288,12 @@ def load_vault(spark: SparkSession, log: DataFrame, dialogs: DataFrame, vault: V
                            ["group_id", "user_id"])
     require_empty(links.groupBy("hk_l_user_group_activity").count().where("count > 1"), "repeated link key")
     overwrite(unlinked_events(staged, links), vault.unlinked)
-    existing = read_or_empty(spark, vault.satellite, SAT_SCHEMA)
-    fresh = auth_history_satellite(staged, links)
-    natural = ["group_id", "user_id", "user_id_from", "event", "event_dt"]
-    cond = None
-    for c in natural:
-        t = fresh[c].eqNullSafe(existing[c])
-        cond = t if cond is None else cond & t
-    new_rows = fresh.join(existing, cond, "left_anti").withColumn("load_date", F.to_date("load_dt"))
-    write_clustered(new_rows, vault.satellite, "hk_l_user_group_activity", ["load_dt"], ["load_date"],
-                    mode="append")
-    _append_unseen(spark, user_message_link(dialogs), vault.message_users, MSG_USER_SCHEMA, ["message_id"])
-    _append_unseen(spark, group_dialog_link(dialogs), vault.message_groups, MSG_GROUP_SCHEMA, ["message_id"])
+    events = auth_history_satellite(staged, links).withColumn("load_date", F.to_date("load_dt"))
+    extend(spark, vault.satellite, SAT_SCHEMA, lambda existing: clustered(
+        _unseen(events, existing, ["group_id", "user_id", "user_id_from", "event", "event_dt"]),
+        "hk_l_user_group_activity", ["load_dt"], ["load_date"]), ["load_date"])
+    load_message_users(spark, dialogs, vault)
+    load_message_groups(spark, dialogs, vault)
 
 
 GROUP_LOG_CSV_SCHEMA = ("group_id bigint, user_id bigint, user_id_from bigint, event string, "
@@ -313,7 +318,7 @@ def group_vault_job_from_csv(spark: SparkSession, csv_path: str, dialogs: DataFr
 
 def satellite(spark: SparkSession, vault: Vault) -> DataFrame:
     """The membership-event satellite of ``vault`` (empty before the first load)."""
-    return read_or_empty(spark, vault.satellite, SAT_SCHEMA).select(*SAT_COLS)
+    return read_current(spark, vault.satellite, SAT_SCHEMA).select(*SAT_COLS)
 
 
 def group_vault_job(spark: SparkSession, log: DataFrame, dialogs: DataFrame, root: str,
@@ -321,8 +326,7 @@ def group_vault_job(spark: SparkSession, log: DataFrame, dialogs: DataFrame, roo
     """The group job: stage with rejects, load the vault, report conversion of the oldest groups."""
     vault = Vault(root)
     load_vault(spark, log, dialogs, vault)
-    return group_conversion(spark.read.schema(HUB_GROUP_SCHEMA).parquet(vault.hub_groups),
-                            satellite(spark, vault), dialogs, k)
+    return group_conversion(read_current(spark, vault.hub_groups, HUB_GROUP_SCHEMA), satellite(spark, vault), dialogs, k)
 
 
 def tier_satellite_storage(spark: SparkSession, vault: Vault, as_of: str = AGE_AS_OF) -> None:
@@ -352,17 +356,17 @@ def run_group_log_staging_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_hub_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Load the vault; return the group hub."""
-    return spark.read.schema(HUB_GROUP_SCHEMA).parquet(_loaded(spark, folder).hub_groups)
+    return read_current(spark, _loaded(spark, folder).hub_groups, HUB_GROUP_SCHEMA)
 
 
 def run_hub_users(spark: SparkSession, folder: str) -> DataFrame:
     """Load the vault; return the user hub."""
-    return spark.read.schema(HUB_USER_SCHEMA).parquet(_loaded(spark, folder).hub_users)
+    return read_current(spark, _loaded(spark, folder).hub_users, HUB_USER_SCHEMA)
 
 
 def run_user_group_link(spark: SparkSession, folder: str) -> DataFrame:
     """Load the vault; return the user-group link."""
-    return spark.read.schema(LINK_SCHEMA).parquet(_loaded(spark, folder).link)
+    return read_current(spark, _loaded(spark, folder).link, LINK_SCHEMA)
 
 
 def run_auth_history_satellite(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,13 +375,13 @@ def run_auth_history_satellite(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_user_message_link(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the vault; return the message-author link."""
-    return spark.read.schema(MSG_USER_SCHEMA).parquet(_loaded(spark, folder).message_users)
+    """Load the link from messages to their authors; return it."""
+    return load_message_users(spark, read_table(spark, folder, "group_dialogs"), Vault(warehouse_root(spark, folder)))
 
 
 def run_group_dialog_link(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the vault; return the message-group link."""
-    return spark.read.schema(MSG_GROUP_SCHEMA).parquet(_loaded(spark, folder).message_groups)
+    """Load the link from group messages to their groups; return it."""
+    return load_message_groups(spark, read_table(spark, folder, "group_dialogs"), Vault(warehouse_root(spark, folder)))
 
 
 def run_group_conversion(spark: SparkSession, folder: str) -> DataFrame:
@@ -388,8 +392,7 @@ def run_group_conversion(spark: SparkSession, folder: str) -> DataFrame:
 def run_group_conversion_all_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Load the vault and report conversion of every group with an add event."""
     vault = _loaded(spark, folder)
-    return group_conversion(spark.read.schema(HUB_GROUP_SCHEMA).parquet(vault.hub_groups),
-                            satellite(spark, vault), read_table(spark, folder, "group_dialogs"), None)
+    return group_conversion(read_current(spark, vault.hub_groups, HUB_GROUP_SCHEMA), satellite(spark, vault), read_table(spark, folder, "group_dialogs"), None)
 
 
 def run_auth_history_age_tiers(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,10 +405,9 @@ def run_auth_history_age_tiers(spark: SparkSession, folder: str) -> DataFrame:
 def run_vault_integrity_checks(spark: SparkSession, folder: str) -> DataFrame:
     """Load the vault and return every broken key rule (empty when sound)."""
     vault = _loaded(spark, folder)
-    r = spark.read.schema
-    return vault_integrity_checks(r(HUB_GROUP_SCHEMA).parquet(vault.hub_groups),
-                                  r(HUB_USER_SCHEMA).parquet(vault.hub_users),
-                                  r(LINK_SCHEMA).parquet(vault.link), satellite(spark, vault))
+    return vault_integrity_checks(read_current(spark, vault.hub_groups, HUB_GROUP_SCHEMA),
+                                  read_current(spark, vault.hub_users, HUB_USER_SCHEMA),
+                                  read_current(spark, vault.link, LINK_SCHEMA), satellite(spark, vault))
 
 
 def run_group_vault_load(spark: SparkSession, folder: str) -> DataFrame:

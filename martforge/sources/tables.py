@@ -1,9 +1,12 @@
-"""Reading input tables and writing warehouse tables as Parquet folders."""
+"""Input tables, table paths, and the clustered layout of large warehouse tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from martforge.sources.versions import overwrite, read_current
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,94 +34,40 @@ def table_path(root: str, layer: str, name: str) -> str:
 def read_layer_table(spark: SparkSession, root: str, qualified: str) -> DataFrame:
     """Read a layer-qualified warehouse table such as ``"mart.f_sales"`` under ``root``."""
     layer, name = qualified.split(".", 1)
-    return spark.read.parquet(table_path(root, layer, name))
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table has been written at ``path``."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path.suffix("/_SUCCESS")) or (
-        fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
-
-
-def create_table(spark: SparkSession, path: str, schema, if_absent: bool = True) -> DataFrame:
-    """Declare a typed table at ``path``: write it empty unless it exists (or always when not ``if_absent``).
-
-    Incremental loads create their targets this way first, so every later read
-    sees the declared types even before the first row arrives.
-    """
-    if not (if_absent and table_exists(spark, path)):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read the table at ``path``, or an empty frame of ``schema`` if absent."""
-    if table_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
+    return read_current(spark, table_path(root, layer, name))
 
-def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
 
+def fitted(df: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
+    """``df`` with the columns and types of ``schema``, and the rows whose values do not fit.
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; others stay as they are.
-
-    This makes daily loads idempotent: re-running a day rewrites that day.
+    Columns are matched by name, in any order; a column that ``df`` lacks is NULL and other
+    columns are left out.  A row with a value that its column's type cannot hold is
+    rejected: ``raw`` is the row as JSON, ``reason`` names its first such column.
     """
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-
-
-def partition_path(path: str, column: str, value: str) -> str:
-    """Folder of the partition ``column=value`` of the table at ``path``."""
-    return f"{path}/{column}={value}"
-
-
-def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
-    """Make ``df`` the whole content of one partition, also when ``df`` has no rows."""
-    df.drop(column).write.mode("overwrite").parquet(partition_path(path, column, value))
-
-
-def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Add the rows of ``df`` to the table at ``path``; nothing is written when there are none.
-
-    Spark writes one empty file to keep the schema of an empty result, so
-    frequent incremental runs that find nothing new would otherwise pile up
-    empty files in the table.
+    fields = StructType.fromDDL(schema).fields
+    casts = {f.name: F.col(f.name).try_cast(f.dataType) if f.name in df.columns
+             else F.lit(None).cast(f.dataType) for f in fields}
+    reason = F.coalesce(F.lit(None).cast("string"),
+                        *[F.when(F.col(f.name).isNotNull() & casts[f.name].isNull(), F.lit(f.name))
+                          for f in fields if f.name in df.columns])
+    return (df.where(reason.isNull()).select(*[cast.alias(name) for name, cast in casts.items()]),
+            df.where(reason.isNotNull()).select(
+                F.to_json(F.struct(*df.columns)).alias("raw"), F.concat(F.lit("does not fit: "), reason).alias("reason")))
+
+
+def clustered(df: DataFrame, cluster_by: str, sort_by: list[str], partition_by: list[str]) -> DataFrame:
+    """``df`` laid out for a table partitioned by ``partition_by`` with equal ``cluster_by`` close together.
+
+    Rows are dealt to tasks by ranges of a sample of their keys.  A very large group is
+    therefore spread over as many tasks as its size asks for, small groups share a file,
+    and each partition has few files, sorted by ``sort_by``.
     """
-    rows = df.persist()  # the test and the write share one computation
-    try:
-        if rows.isEmpty():
-            return
-        writer = rows.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        rows.unpersist()
+    order = [*partition_by, cluster_by, *sort_by]
+    return (df.repartitionByRange(*order, F.xxhash64(*df.columns))
+              .sortWithinPartitions(*partition_by, *sort_by))
 
 
 def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: list[str],
-                    partition_by: list[str], buckets: int | None = None, mode: str = "overwrite") -> None:
-    """Store rows hash-distributed by ``cluster_by``, sorted, partitioned by date.
-
-    Rows with equal ``cluster_by`` land in the same file of each partition and
-    are sorted inside it, which keeps later joins and range scans cheap.  With
-    no ``buckets`` the shuffle is sized by adaptive execution from the data, so
-    small loads write few files and large ones keep their parallelism.
-    """
-    if mode == "append" and df.isEmpty():
-        return
-    keys = [F.col(c) for c in partition_by] + [F.col(cluster_by)]
-    shuffled = df.repartition(int(buckets), *keys) if buckets else df.repartition(*keys)
-    laid_out = shuffled.sortWithinPartitions(*partition_by, *sort_by)
-    laid_out.write.mode(mode).partitionBy(*partition_by).parquet(path)
+                    partition_by: list[str]) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` in the layout of :func:`clustered`; return it."""
+    return overwrite(clustered(df, cluster_by, sort_by, partition_by), path, partition_by)

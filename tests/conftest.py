@@ -15,7 +15,8 @@ from martforge.session import build_session
 
 TABLES = ["shop_orders", "order_status_log", "shipping_log", "user_order_log", "couriers",
           "delivery_feed", "group_log", "group_dialogs", "geo_events", "geo_cities",
-          "campaign_messages", "restaurant_subscribers", "documents", "pages"]
+          "campaign_messages", "restaurant_subscribers", "sales_export_files", "delivery_pages",
+          "retention_versions", "retention_reads", "documents", "pages"]
 
 
 def data_dir(name: str) -> str:
@@ -99,8 +100,15 @@ def duck_rows(folder, sql, columns=None):
 
 
 def assert_same(df, folder, sql, columns=None):
+    """The rows of ``df`` equal those of ``sql``, which leaves out only surrogate ids (open but unique)."""
+    if columns is None:
+        columns = duck(folder).sql(sql).columns
+        assert set(df.columns).difference(columns) <= {"id"}
+        if "id" in set(df.columns).difference(columns):
+            ids = [r["id"] for r in df.select("id").collect()]
+            assert None not in ids and len(set(ids)) == len(ids)
     got = spark_rows(df, columns)
-    want = duck_rows(folder, sql, columns or df.columns)
+    want = duck_rows(folder, sql, columns)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"first difference: {g} != {w}"

@@ -15,6 +15,7 @@ from martforge.functions.time import round_to_second
 from martforge.plans import couriers
 from martforge.plans.sql import reference_sql
 from martforge.sources.feed import pages_from, read_feed
+from martforge.sources.versions import read_current
 from tests.conftest import assert_same
 
 NAMES = ["stage_couriers", "courier_dimension", "stage_deliveries", "dds_orders", "dds_deliveries",
@@ -36,7 +37,7 @@ def test_courier_query_matches_sql(spark, sf001, name):
 def test_bookmark_is_last_page_start(spark, request, folder):
     path = request.getfixturevalue(folder)
     wh = couriers.CourierWarehouse(_scratch(spark, "bm-"))
-    feed = read_feed(spark, f"{path}/delivery_feed.parquet")
+    feed = read_feed(spark, f"{path}/delivery_feed.parquet", wh.feed_files)
     couriers.stage_deliveries(spark, feed, wh)
     m = spark.read.parquet(f"{path}/delivery_feed.parquet").count()
     assert couriers.saved_offset(spark, wh) == 50 * (m // 50)
@@ -44,7 +45,7 @@ def test_bookmark_is_last_page_start(spark, request, folder):
 
 def test_restart_midway_and_replay_give_the_same_staging(spark, odd):
     path = f"{odd}/delivery_feed.parquet"
-    feed = read_feed(spark, path)
+    feed = read_feed(spark, path, _scratch(spark, "files-"))
     once = couriers.CourierWarehouse(_scratch(spark, "once-"))
     want = sorted(couriers.stage_deliveries(spark, feed, once).collect())
     twice = couriers.CourierWarehouse(_scratch(spark, "twice-"))
@@ -58,7 +59,7 @@ def test_restart_midway_and_replay_give_the_same_staging(spark, odd):
 
 
 def test_feed_offsets_follow_stored_order(spark, sf001):
-    feed = read_feed(spark, f"{sf001}/delivery_feed.parquet")
+    feed = read_feed(spark, f"{sf001}/delivery_feed.parquet", _scratch(spark, "files-"))
     offsets = [r.feed_offset for r in feed.select("feed_offset").collect()]
     assert sorted(offsets) == list(range(len(offsets)))
     _, last = pages_from(feed, 0, 50)
@@ -100,13 +101,13 @@ def test_round_to_second_halves_up(spark):
 
 
 def test_incremental_ledger_equals_full_rebuild(spark, odd):
-    feed = read_feed(spark, f"{odd}/delivery_feed.parquet")
+    feed = read_feed(spark, f"{odd}/delivery_feed.parquet", _scratch(spark, "files-"))
     names = spark.read.parquet(f"{odd}/couriers.parquet")
     root = _scratch(spark, "inc-")
     # A first run that saw the feed up to offset 1,500, then runs over the whole feed.
     couriers.courier_job_incremental(spark, names, feed.where(F.col("feed_offset") < 1500), root)
     first = {tuple(r[c] for c in couriers.LEDGER_KEY): r.id for r in
-             spark.read.parquet(couriers.CourierWarehouse(root).ledger_by_month).collect()}
+             read_current(spark, couriers.CourierWarehouse(root).ledger_by_month).collect()}
     couriers.courier_job_incremental(spark, names, feed, root)
     got = couriers.courier_job_incremental(spark, names, feed, root)
     full = couriers.courier_job(spark, names, feed, _scratch(spark, "full-"))
@@ -118,7 +119,7 @@ def test_incremental_ledger_equals_full_rebuild(spark, odd):
 
 
 def test_incremental_ledger_includes_orders_promoted_before_and_late_names(spark, sf0001):
-    feed = read_feed(spark, f"{sf0001}/delivery_feed.parquet")
+    feed = read_feed(spark, f"{sf0001}/delivery_feed.parquet", _scratch(spark, "files-"))
     names = spark.read.parquet(f"{sf0001}/couriers.parquet")
     root = _scratch(spark, "late-")
     wh = couriers.CourierWarehouse(root)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martforge.functions.text import decimal_comma_to_double, trimmed
 from martforge.plans import sales, vault
 from martforge.sources.files import read_csv, read_csv_with_rejects
+from martforge.sources.versions import partitions_of, read_current
 from martforge.streaming.campaigns import decode_campaigns
 
 
@@ -44,14 +45,14 @@ def test_a_day_without_sales_is_cleared_and_a_stopped_day_is_caught_up(spark, sf
     # A run that stopped after staging the day before.
     sales.replace_partition(sales.stage_sales_increment(log, before), wh.staging, "business_date", before)
     sales.sales_daily_load(spark, log, root, ds)
-    facts = spark.read.schema(sales.FACT_SCHEMA).parquet(wh.facts)
+    facts = read_current(spark, wh.facts)
     for day in (before, ds):
         expected = sales.stage_sales_increment(log, day).count()
         assert facts.where(F.col("sale_date") == dt.date.fromisoformat(day)).count() == expected > 0
     sales.load_day(spark, log.where("false"), wh, ds)
-    assert sales.is_loaded(spark, wh, ds)
+    assert f"sale_date={ds}" in partitions_of(spark, wh.facts)
     for path, column in ((wh.staging, "business_date"), (wh.facts, "sale_date")):
-        assert spark.read.parquet(path).where(F.col(column) == ds).count() == 0
+        assert read_current(spark, path).where(F.col(column) == ds).count() == 0
 
 
 def test_vault_loads_whatever_is_rejected(spark, sf0001):
@@ -60,4 +61,4 @@ def test_vault_loads_whatever_is_rejected(spark, sf0001):
     rejected = rejected.crossJoin(spark.range(1001)).drop("id")
     tables = vault.Vault(tempfile.mkdtemp(prefix="vault-rejects-"))
     vault.load_vault(spark, log.unionByName(rejected), dialogs, tables)
-    assert spark.read.parquet(tables.rejects).count() >= 1001
+    assert read_current(spark, tables.rejects).count() >= 1001

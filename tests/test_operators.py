@@ -51,13 +51,13 @@ def test_latest_and_first_per_key_break_ties(spark):
     assert latest == {1: "b", 2: "d"} and first == {1: "c", 2: "d"}
 
 
-def test_surrogate_keys_continue_after_existing(spark, monkeypatch):
-    from martforge.operators import ranking
-    monkeypatch.setattr(ranking, "ROWS_PER_RANGE", 1)
+def test_surrogate_keys_continue_after_existing(spark):
     existing = spark.createDataFrame([(1, "a"), (7, "b")], "id long, name string")
-    new = spark.createDataFrame([("d",), ("c",)], "name string")
-    got = {r.name: r.id for r in assign_surrogate_keys(new, existing, "id", ["name"]).collect()}
-    assert got == {"c": 8, "d": 9}
+    new = spark.range(100).selectExpr("cast(id as string) AS name").repartition(7)
+    rows = assign_surrogate_keys(new, existing, "id")
+    assert sorted(r.id for r in rows.collect()) == list(range(8, 108))
+    assert {r.name: r.id for r in rows.collect()} == {r.name: r.id for r in rows.collect()}
+    assert assign_surrogate_keys(new.where("false"), existing, "id") is None
 
 
 def test_quality_checks(spark):

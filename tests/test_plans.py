@@ -28,7 +28,7 @@ def pure_plans(spark, folder):
         "shipping_mart_from_wide_log": shipping.shipping_mart_from_wide_log(log),
         "shipping_status": shipping.shipping_status(log),
         "customer_retention": sales.customer_retention(sales.daily_sales_fact(staged)),
-        "customer_dimension": sales.customer_dimension(staged),
+        "customer_dimension": sales.customer_members(staged),
         "courier_payouts": couriers.courier_order_payouts(r("delivery_feed")),
         "hub_groups": vault.hub_groups(r("group_log"), r("group_dialogs")),
         "event_city": g.placed,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martforge.plans import sales
 from martforge.plans.sql import reference_sql
 from martforge.session import warehouse_root
+from martforge.sources.versions import read_current
 from tests.conftest import assert_same
 
 NAMES = ["stage_sales_increment", "city_dimension", "item_dimension", "customer_dimension",
@@ -45,11 +46,11 @@ def test_daily_loads_in_order_and_twice_equal_set_based(spark, sf0001):
         sales.load_day(spark, log, wh, d.isoformat())
     sales.load_day(spark, log, wh, days[len(days) // 2].isoformat())
     staged = sales.staged_sales(log)
-    for path, want in [(wh.cities, sales.city_dimension(staged)), (wh.items, sales.item_dimension(staged)),
-                       (wh.customers, sales.customer_dimension(staged))]:
-        got = spark.read.parquet(path)
+    for path, want in [(wh.cities, sales.city_members(staged)), (wh.items, sales.item_members(staged)),
+                       (wh.customers, sales.customer_members(staged))]:
+        got = read_current(spark, path).drop("business_date")
         assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
-    facts = spark.read.parquet(wh.facts).select(*sales.FACT_COLS)
+    facts = read_current(spark, wh.facts).select(*sales.FACT_COLS)
     assert sorted(facts.collect()) == sorted(sales.daily_sales_fact(staged).collect())
 
 
@@ -60,7 +61,7 @@ def test_daily_job_returns_the_day_and_catches_up(spark, sf0001):
     got = sorted(sales.sales_daily_load(spark, log, root, "2022-05-31").collect())
     want = sales.daily_sales_fact(sales.stage_sales_increment(log, "2022-05-31"))
     assert got == sorted(want.collect())
-    facts = spark.read.parquet(sales.SalesWarehouse(root).facts)
+    facts = read_current(spark, sales.SalesWarehouse(root).facts)
     for day in range(23, 31):
         expected = sales.stage_sales_increment(log, f"2022-05-{day}").count()
         assert facts.where(F.col("sale_date") == dt.date(2022, 5, day)).count() == expected
@@ -74,15 +75,16 @@ def test_dimension_tables_gain_nothing_on_reload(spark, sf0001):
     for name, path in [("city", wh.cities), ("item", wh.items), ("customer", wh.customers)]:
         run = getattr(sales, f"run_{name}_dimension")
         first = sorted(run(spark, sf0001).collect())
-        assert first == sorted(run(spark, sf0001).collect()) == sorted(spark.read.parquet(path).collect())
+        assert first == sorted(run(spark, sf0001).collect()) == sorted(
+            read_current(spark, path).drop("business_date").collect())
 
 
 def test_readers_find_one_version_of_a_mart(spark):
     path = tempfile.mkdtemp(prefix="mart-", dir=os.path.dirname(
         spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:"))) + "/retention"
     for n in (3, 2):
-        sales.publish_version(spark.range(n), path, "numbers")
-        assert sales.published_version(spark, path).count() == n
+        sales.publish_mart(spark.range(n), path, "numbers")
+        assert read_current(spark, path).count() == spark.table("numbers").count() == n
 
 
 def test_missing_status_column_defaults_to_shipped(spark):

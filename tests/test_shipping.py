@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martforge.plans import shipping
 from martforge.plans.sql import reference_sql
 from martforge.session import warehouse_root
-from martforge.sources.tables import table_exists
+from martforge.sources.versions import table_exists
 from tests.conftest import assert_same, spark_rows
 
 

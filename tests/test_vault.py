@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martforge.plans import vault
 from martforge.plans.sql import reference_sql
 from martforge.sources.files import TooManyRejects, read_csv_with_rejects
+from martforge.sources.versions import read_current
 from tests.conftest import assert_same
 
 CASES = [("group_log_staging_load", "group_log_staging_load", None),
@@ -47,10 +48,7 @@ def test_hash_keys_and_integrity(spark, odd):
     v = _fresh_vault(spark, "vault-")
     vault.load_vault(spark, log, dialogs, v)
     vault.load_vault(spark, log, dialogs, v)  # a reload adds nothing
-    r = spark.read.schema
-    groups = r(vault.HUB_GROUP_SCHEMA).parquet(v.hub_groups)
-    users = r(vault.HUB_USER_SCHEMA).parquet(v.hub_users)
-    links = r(vault.LINK_SCHEMA).parquet(v.link)
+    groups, users, links = (read_current(spark, path) for path in (v.hub_groups, v.hub_users, v.link))
     sat = vault.satellite(spark, v)
     assert groups.count() == groups.select("group_id").distinct().count() == groups.select("hk_group_id").distinct().count()
     assert users.count() == users.select("hk_user_id").distinct().count()
@@ -117,5 +115,5 @@ def test_group_job_from_a_csv_export(spark, sf001, tmp_path):
     assert set(report) == {1}
     assert (report[1].cnt_added_users, report[1].cnt_users_in_group_with_messages) == (2, 2)
     assert report[1].group_conversion == 1.0
-    reasons = sorted(r.reason for r in spark.read.parquet(v.rejects + "_file").collect())
+    reasons = sorted(r.reason for r in read_current(spark, v.rejects + "_file").collect())
     assert reasons == ["event longer than 10", "unparsable"]
