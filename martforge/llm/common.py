@@ -37,6 +37,19 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` written to a new shared folder and read again, and that folder."""
+    path = shared_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`stored` has written in this run."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def reference_sql(name: str) -> str:
     """The DuckDB statement ``<name>.sql`` that states what an operator returns."""
     return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
