@@ -15,11 +15,11 @@ one number per portion, and no task holds the vocabulary.
 from __future__ import annotations
 
 import itertools
-import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,10 +29,12 @@ from martforge.llm.text_arrays import mixed, portions, word_hashes
 
 FOLDS, HELD_OUT = 5, 1
 #: Characters of text in a portion, and distinct words and pairs in a bucket, on average.
-PORTION_CHARS = 1 << 22
+PORTION_CHARS = 6 << 20
 BUCKET_KEYS = 1 << 22
 LEAST_BUCKETS = 64
 END = np.uint64(0x5EED0F0E0D0C0B0A)
+#: Pairs are told apart by this many bits: n distinct pairs collide at a rate of n / 2 ** 52.
+PAIR_BITS = 52
 _PAIR = np.uint64(0x9E3779B97F4A7C15)
 #: Probabilities are rounded to this many steps per power of two while weights are learned.
 STEPS = 4
@@ -40,17 +42,19 @@ ITERATIONS = 60
 
 PORTIONS = "doc_ids array<long>, trained array<boolean>, ends binary, words binary, tokens binary, keys long"
 REQUESTS = "portion long, bucket long, words binary, word_counts binary, pairs binary, pair_counts binary"
+KNOWN = "doc_ids array<long>, trained array<boolean>, ends binary, counts binary, pair_counts binary, types long"
 ANSWERS = "portion long, bucket long, words binary, pairs binary, types long"
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
 def _packed(values: np.ndarray) -> bytes:
     """64-bit numbers, compressed; equal bytes of neighbours come together, as high ones are mostly 0."""
-    return zlib.compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+    planes = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1)
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
@@ -94,7 +98,7 @@ class _Portion:
         #: The word before each token; documents begin after an end.
         self.before = np.append(end, self.word[:-1])
         self.trained = np.repeat(trained.astype(bool), np.diff(self.ends, prepend=0))
-        keys = mixed(self.words[self.before] * _PAIR + self.words[self.word])
+        keys = mixed(self.words[self.before] * _PAIR + self.words[self.word]) >> np.uint64(64 - PAIR_BITS)
         self.pairs, self.pair = np.unique(keys, return_inverse=True)
 
     def trained_counts(self) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +106,9 @@ class _Portion:
                 np.bincount(self.pair[self.trained], minlength=len(self.pairs)))
 
 
-def _cuts(ordered: np.ndarray, buckets: int) -> np.ndarray:
-    """Where the hashes of each bucket, an equal range of all hashes, begin and end."""
-    bounds = [k * 2 ** 64 // buckets for k in range(1, buckets)]
+def _cuts(ordered: np.ndarray, buckets: int, bits: int) -> np.ndarray:
+    """Where the hashes of each bucket, an equal range of all hashes of so many bits, begin and end."""
+    bounds = [(k << bits) // buckets for k in range(1, buckets)]
     return np.concatenate([[0], np.searchsorted(ordered, np.array(bounds, np.uint64)), [len(ordered)]])
 
 
@@ -114,7 +118,7 @@ def _requests(rows: DataFrame, buckets: int) -> DataFrame:
         for row in (row for batch in batches for row in batch.itertuples(index=False)):
             part = _Portion(row.words, row.tokens, row.ends, row.trained)
             word_counts, pair_counts = part.trained_counts()
-            w, p = _cuts(part.words, buckets), _cuts(part.pairs, buckets)
+            w, p = _cuts(part.words, buckets, 64), _cuts(part.pairs, buckets, PAIR_BITS)
             yield pd.DataFrame([
                 (row.portion, b, _steps(part.words[w[b]:w[b + 1]]), _packed(word_counts[w[b]:w[b + 1]]),
                  _steps(part.pairs[p[b]:p[b + 1]]), _packed(pair_counts[p[b]:p[b + 1]]))
@@ -146,21 +150,37 @@ def _answered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "types": [types] + [0] * (len(portion) - 1)})
 
 
+def _looked_up(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """The corpus counts of each token and of each token with the one before it."""
+    def look_up(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for row in (row for batch in batches for row in batch.itertuples(index=False)):
+            part = _Portion(row.words, row.tokens, row.ends, row.trained)
+            found = sorted(row.answers, key=lambda answer: answer["bucket"])
+            words, pairs = (np.concatenate([_unpacked(a[kind]) for a in found]) for kind in ("words", "pairs"))
+            yield pd.DataFrame({"doc_ids": [row.doc_ids], "trained": [row.trained], "ends": [row.ends],
+                                "counts": [_packed(words[part.word])], "pair_counts": [_packed(pairs[part.pair])],
+                                "types": [row.types]})
+
+    by_portion = answers.groupBy("portion").agg(
+        F.collect_list(F.struct("bucket", "words", "pairs")).alias("answers"), F.sum("types").alias("types"))
+    return rows.join(by_portion, "portion").mapInPandas(look_up, KNOWN)
+
+
 class _Estimates:
     """Counts and probabilities of a portion's tokens; ``deleted`` leaves out each token's own occurrence."""
 
     def __init__(self, row, tokens: int, types: int, deleted: bool = False):
-        part = self.part = _Portion(row.words, row.tokens, row.ends, row.trained)
-        answers = sorted(row.answers, key=lambda answer: answer["bucket"])
-        word_counts = np.concatenate([_unpacked(a["words"]) for a in answers]).astype(float)
-        pair_counts = np.concatenate([_unpacked(a["pairs"]) for a in answers]).astype(float)
-        self.count = word_counts[part.word] - deleted
-        self.context = np.maximum(word_counts[part.before] - deleted, 0)
-        self.pair = np.divide(np.maximum(pair_counts[part.pair] - deleted, 0), self.context,
-                              out=np.zeros(len(self.count)), where=self.context > 0)
+        self.ends = _unpacked(row.ends).astype(np.int64)
+        self.trained = np.repeat(row.trained.astype(bool), np.diff(self.ends, prepend=0))
+        self.count = _unpacked(row.counts).astype(float)
+        # Documents begin after an end, and the last token of each portion is one.
+        context = np.maximum(np.append(self.count[-1:], self.count[:-1]) - deleted, 0)
+        self.count -= deleted
+        self.pair = np.divide(np.maximum(_unpacked(row.pair_counts).astype(float) - deleted, 0), context,
+                              out=np.zeros(len(self.count)), where=context > 0)
         self.word = np.maximum(self.count, 0) / max(1, tokens - deleted)
         #: Contexts are grouped by the power of two of their frequency; 0 was never seen.
-        self.group = np.frexp(self.context)[1].astype(np.int64)
+        self.group = np.frexp(context)[1].astype(np.int64)
         self.flat = 1 / (types + 1)
 
 
@@ -174,7 +194,7 @@ def _cells(rows: DataFrame, tokens: int, types: int) -> DataFrame:
             found = _Estimates(row, tokens, types, deleted=True)
             # One number per cell: rounded estimates stay below 2 ** 12.
             code = (found.group << 24) + (rounded(found.pair) + 1 << 12) + rounded(found.word) + 1
-            cells, times = np.unique(code[found.part.trained], return_counts=True)
+            cells, times = np.unique(code[found.trained], return_counts=True)
             yield pd.DataFrame({"context": cells >> 24, "pair": (cells >> 12 & 0xFFF) - 1,
                                 "word": (cells & 0xFFF) - 1, "times": times})
 
@@ -212,10 +232,10 @@ def _scored(rows: DataFrame, weights: np.ndarray, tokens: int, types: int) -> Da
             mix = weights[found.group]
             chance = mix[:, 0] * found.pair + mix[:, 1] * found.word + mix[:, 2] * found.flat
             base = (found.count + 0.5) / (tokens + 0.5 * (types + 1))
-            starts = np.append(0, found.part.ends[:-1])
+            starts = np.append(0, found.ends[:-1])
             yield pd.DataFrame({
                 "doc_id": row.doc_ids, "held_out": ~row.trained.astype(bool),
-                "n_tokens": found.part.ends - starts, "n_known": np.add.reduceat(found.count > 0, starts, dtype=int),
+                "n_tokens": found.ends - starts, "n_known": np.add.reduceat(found.count > 0, starts, dtype=int),
                 "train_tokens": tokens, "base_score": np.add.reduceat(np.log10(base), starts),
                 "score": np.add.reduceat(np.log10(chance), starts)})
 
@@ -238,9 +258,7 @@ def score_documents(docs: DataFrame, trained: Column) -> DataFrame:
     keys = rows.agg(F.sum("keys")).first()[0] or 0
     asked = _requests(rows, max(LEAST_BUCKETS, keys // BUCKET_KEYS))
     answers = asked.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_answered, ANSWERS)
-    by_portion = answers.groupBy("portion").agg(
-        F.collect_list(F.struct("bucket", "words", "pairs")).alias("answers"), F.sum("types").alias("types"))
-    known = materialise(rows.join(by_portion, "portion"))
+    known = materialise(_looked_up(rows, answers))
     types = known.agg(F.sum("types")).first()[0] or 0
     tokens = _trained_tokens(rows)
     weights = mixture_weights(_cells(known, tokens, types).toPandas(), types)
