@@ -8,9 +8,11 @@ whether two members of a bucket are linked.
 
 First every set is compared with the smallest member that most of its buckets have.
 That connects most of a group of near copies, however large, with one comparison per
-member.  In buckets whose members are still apart all members are then compared with
-each other, and at last all members of a class, to count the links of every text.  Both
-compare a block of members with a block at a time, so a large group is many small steps.
+member.  Buckets whose members are still apart are split on further shared tokens until
+they are small, which parts documents that only share a passage.  Then all members of a
+bucket are compared with each other, and at last all members of a class, to count the
+links of every text.  Both compare a block of members with a block at a time, so a group
+that no splitting makes small is many small steps.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from martforge.llm.components import components
 from martforge.llm.text_arrays import mixed, portions, shingles
 
 THRESHOLD = 0.8
-#: A pair at the threshold misses all buckets with probability 0.54 ** RUNS, about 1 in 20,000.
+#: A pair at the threshold misses all buckets with probability 0.54 ** RUNS, about 1 in 20,000,
+#: and 0.66 ** RUNS, about 1 in 800, if all of them are split SPLITS times more.
 RUNS = 16
+SPLITS = 3
 #: Members of a bucket or class that meet another such block of it in one step.
 BLOCK = 256
 _SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64))
@@ -154,7 +158,35 @@ def _compared(batches: Iterable[pd.DataFrame],
         yield np.array(ids), np.array(values), linked
 
 
-def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _placed(keyed: DataFrame, known: DataFrame) -> DataFrame:
+    """Members of buckets with at least two ``known`` components, and whether the bucket is ``large``."""
+    placed = (keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select(F.col("key").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("value")))
+    apart = (placed.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"),
+                                         (F.count(F.lit(1)) > BLOCK).alias("large"))
+             .where("low < high").select("group", "large"))
+    return materialise(placed.join(apart, "group"))
+
+
+def _split_again(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """New buckets (``doc_id``, ``key``) of ``members``: each bucket is split on one more shared token."""
+    @F.pandas_udf("array<long>")
+    def split(groups: pd.Series, tokens: pd.Series) -> pd.Series:
+        out = []
+        for keys, data in zip(groups, tokens):
+            own = mixed(unpacked(data).astype(np.uint64))
+            limit = np.uint64(min(2 ** 64 - 1, int(2 ** 64 / (threshold * max(1, len(own))))))
+            paths = mixed(np.asarray(keys, np.int64).view(np.uint64))
+            path, token = np.nonzero(mixed(own[None, :] ^ paths[:, None]) <= limit)
+            out.append(mixed(paths[path] + own[token]).view(np.int64))
+        return pd.Series(out)
+
+    return (members.groupBy("doc_id").agg(F.collect_list("group").alias("groups")).join(sets, "doc_id")
+            .select("doc_id", F.explode(F.array_distinct(split("groups", "tokens"))).alias("key")))
+
+
+def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: float,
+            splits: int = SPLITS) -> DataFrame:
     """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet."""
     def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, component, linked in _compared(batches, threshold):
@@ -163,11 +195,15 @@ def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: floa
                 _, one = np.unique(np.column_stack([component[a], component[b]]), axis=0, return_index=True)
                 yield pd.DataFrame({"a": ids[a[one]], "b": ids[b[one]]})
 
-    placed = (keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select(F.col("key").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("value")))
-    apart = (placed.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-             .where("low < high").select("group"))
-    return _meetings(placed.join(apart, "group"), sets).mapInPandas(join, "a long, b long").distinct()
+    placed = _placed(keyed, known)
+    buckets = placed.where("NOT large")
+    for _ in range(splits):
+        if placed.where("large").isEmpty():
+            break
+        placed = _placed(_split_again(placed.where("large"), sets, threshold), known)
+        buckets = buckets.unionAll(placed.where("NOT large"))
+    buckets = buckets.unionAll(placed.where("large")).drop("large")
+    return _meetings(buckets, sets).mapInPandas(join, "a long, b long").distinct()
 
 
 def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

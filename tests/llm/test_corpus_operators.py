@@ -226,10 +226,21 @@ def test_near_copies_are_found_in_a_large_bucket(spark):
          for k, s in enumerate(shingles(texts))], "doc_id long, tokens binary")
     bucket = spark.range(600).selectExpr("id AS doc_id", "7L AS key")
     nothing = spark.createDataFrame([], "node long, component long")
-    found = similar_sets._joined(bucket, nothing, sets, 0.8).collect()
+    found = similar_sets._joined(bucket, nothing, sets, 0.8, splits=0).collect()
     assert {tuple(r) for r in found} == {(k + 1, k) for k in range(0, 600, 2)}
 
 
+def test_copies_among_many_documents_with_one_passage(spark, monkeypatch):
+    """400 documents share a third of their text; each has one near copy, which splitting must not lose."""
+    monkeypatch.setattr(similar_sets, "BLOCK", 32)
+    passage = words(5, 60)
+    texts = [f"{words(2000 + k // 2, 120)} {passage}" + " end" * (k % 2) for k in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(similar_sets.similar_documents(docs))
+    assert {i: r["class_id"] for i, r in found.items()} == {i: i - i % 2 for i in range(400)}
+    assert {r["n_links"] for r in found.values()} == {1}
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 200), (300, 200)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
