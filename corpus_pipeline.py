@@ -6,6 +6,7 @@ documents; the last one returns the places of token pieces in training sequences
 
 from __future__ import annotations
 
+import functools
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from martforge.llm.similar_sets import keep_one_of_each_class
 from martforge.llm.toxicity import fit_toxicity, reject_toxic
 
 
+BATCH_ROWS = 1000
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not call toxic."""
     return reject_toxic(docs, fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
@@ -43,12 +47,25 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def small_batches(stage):
+    """``stage`` with fewer documents at a time in each Python worker.
+
+    Workers outlive a stage, so the largest batches of all stages add up in their memory.
+    """
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 STAGES = [
-    ("toxicity", drop_toxic),
-    ("exact copies", drop_exact_copies),
-    ("similar documents", drop_near_copies),
-    ("repeated passages", drop_repeated_passages),
-    ("packing", pack_sequences),
+    ("toxicity", small_batches(drop_toxic)),
+    ("exact copies", small_batches(drop_exact_copies)),
+    ("similar documents", small_batches(drop_near_copies)),
+    ("repeated passages", small_batches(drop_repeated_passages)),
+    ("packing", small_batches(pack_sequences)),
 ]
 
 

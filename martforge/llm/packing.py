@@ -26,7 +26,8 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 #: Lengths are fitted in this many steps, so the number of patterns stays near STEPS ** 2 / 12.
 STEPS = 128
-_CACHED = 1_000_000
+#: Characters of words whose ids a worker remembers, before it starts anew.
+_CACHED = 4_000_000
 #: Signs that often end a word, and a control character that separates words.
 _ENDS = ",.;:!?"
 _MARK = "\x01"
@@ -35,13 +36,19 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, first_rank long, slots long, first_sequence long, offset long"
 
 
+class _Known(dict):
+    """Ids of single words, and how many characters those words have."""
+
+    characters = 0
+
+
 @functools.lru_cache(maxsize=1)
 def _tokenizer(definition: str):
-    """The tokenizer and a cache of the ids of single words."""
+    """The tokenizer and the words it has encoded."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_str(definition), {}
+    return Tokenizer.from_str(definition), _Known()
 
 
 def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
@@ -79,9 +86,12 @@ def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
     tokenizer, known = _tokenizer(definition)
     for start in range(0, len(texts), 256):
         words = [text.replace("\n", " ").split(" ") for text in texts[start:start + 256]]
-        if len(known) > _CACHED:
+        if known.characters > _CACHED:
             known.clear()
-        _learn(set().union(*words).difference(known), tokenizer, known)
+            known.characters = 0
+        new = set().union(*words).difference(known)
+        known.characters += sum(map(len, new))
+        _learn(new, tokenizer, known)
         for some in words:
             yield b"".join(map(known.__getitem__, some))
 
