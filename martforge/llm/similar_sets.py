@@ -35,6 +35,8 @@ THRESHOLD = 0.8
 #: and 0.66 ** RUNS, about 1 in 800, if all of them are split SPLITS times more.
 RUNS = 16
 SPLITS = 3
+#: A bucket that is split again takes one of so many choices of tokens.
+CHOICES = 8
 #: Members of a bucket or class that meet another such block of it in one step.
 BLOCK = 256
 _SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64))
@@ -55,6 +57,17 @@ def chosen_paths(tokens: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray
     return np.unique(np.concatenate(keys)).astype(np.int64)
 
 
+def spare_tokens(tokens: np.ndarray, threshold: float = THRESHOLD) -> np.ndarray:
+    """What a set is split on in buckets that stay large: 32-bit hashes, the low bits tell the choice."""
+    if not len(tokens):
+        return np.zeros(0, np.int32)
+    limit = np.uint64(min(2 ** 64 - 1, int(2 ** 64 / (threshold * len(tokens)))))
+    seeds = mixed(np.arange(1, CHOICES + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
+    choice, token = np.nonzero(mixed(tokens[None, :] ^ seeds[:, None]) <= limit)
+    return ((tokens[token] >> np.uint64(32)) // np.uint64(CHOICES) * np.uint64(CHOICES)
+            + choice.astype(np.uint64)).astype(np.uint32).view(np.int32)
+
+
 def _shingled(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
     """Ids and shingle sets of some documents at a time, so that few sets are in memory."""
     for batch in batches:
@@ -90,9 +103,10 @@ def _bucketed(texts: DataFrame) -> DataFrame:
                 "same": [_sum(s) for s in sets],
                 "same_too": [_sum(mixed(s * np.uint64(0x9E3779B97F4A7C15))) for s in sets],
                 "keys": [chosen_paths(s) for s in sets],
+                "spare": [spare_tokens(s) for s in sets],
                 "tokens": [packed(np.unique((s >> np.uint64(32)).astype("<u4"))) for s in sets]})
 
-    return texts.mapInPandas(split, "doc_id long, same long, same_too long, keys array<long>, tokens binary")
+    return texts.mapInPandas(split, "doc_id long, same long, same_too long, keys array<long>, spare array<int>, tokens binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -168,26 +182,19 @@ def _placed(keyed: DataFrame, known: DataFrame) -> DataFrame:
     return materialise(placed.join(apart, "group"))
 
 
-def _split_again(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _split_again(members: DataFrame, spare: DataFrame) -> DataFrame:
     """New buckets (``doc_id``, ``key``) of ``members``: each bucket is split on one more shared token."""
-    @F.pandas_udf("array<long>")
-    def split(groups: pd.Series, tokens: pd.Series) -> pd.Series:
-        out = []
-        for keys, data in zip(groups, tokens):
-            own = mixed(unpacked(data).astype(np.uint64))
-            limit = np.uint64(min(2 ** 64 - 1, int(2 ** 64 / (threshold * max(1, len(own))))))
-            paths = mixed(np.asarray(keys, np.int64).view(np.uint64))
-            path, token = np.nonzero(mixed(own[None, :] ^ paths[:, None]) <= limit)
-            out.append(mixed(paths[path] + own[token]).view(np.int64))
-        return pd.Series(out)
-
-    return (members.groupBy("doc_id").agg(F.collect_list("group").alias("groups")).join(sets, "doc_id")
-            .select("doc_id", F.explode(F.array_distinct(split("groups", "tokens"))).alias("key")))
+    choice = F.pmod("group", F.lit(CHOICES))
+    return (members.join(spare, "doc_id").where(F.pmod("token", F.lit(CHOICES)) == choice)
+            .select("doc_id", F.xxhash64("group", "token").alias("key")))
 
 
 def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: float,
-            splits: int = SPLITS) -> DataFrame:
-    """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet."""
+            spare: DataFrame | None = None) -> DataFrame:
+    """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet.
+
+    With ``spare`` tokens (``doc_id``, ``token``) large buckets are split first.
+    """
     def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, component, linked in _compared(batches, threshold):
             a, b = np.nonzero(linked & (component[:, None] > component))
@@ -197,10 +204,10 @@ def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: floa
 
     placed = _placed(keyed, known)
     buckets = placed.where("NOT large")
-    for _ in range(splits):
+    for _ in range(SPLITS if spare is not None else 0):
         if placed.where("large").isEmpty():
             break
-        placed = _placed(_split_again(placed.where("large"), sets, threshold), known)
+        placed = _placed(_split_again(placed.where("large"), spare), known)
         buckets = buckets.unionAll(placed.where("NOT large"))
     buckets = buckets.unionAll(placed.where("large")).drop("large")
     return _meetings(buckets, sets).mapInPandas(join, "a long, b long").distinct()
@@ -247,7 +254,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     # Of different texts under one doc_id, always the same one is compared.
     sets = split.groupBy("doc_id").agg(F.max_by("tokens", "same").alias("tokens"))
     links = materialise(_verified(nearest, sets, threshold))
-    joined = _joined(keyed.select("doc_id", "key"), components(links), sets, threshold)
+    spare = split.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("spare").alias("token")).distinct()
+    joined = _joined(keyed.select("doc_id", "key"), components(links), sets, threshold, spare)
     links = materialise(links.unionAll(joined).distinct())
     classes = materialise(components(links).select(F.col("node").alias("first"), "component"))
     copies = members.where("doc_id = first").groupBy("first").agg(F.max("copies").alias("copies"))
