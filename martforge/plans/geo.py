@@ -67,12 +67,12 @@ def city_places(cities: DataFrame) -> Places:
 
 # --------------------------------------------------------------------------- events
 
-def lake_events(events: DataFrame) -> DataFrame:
+def lake_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Flatten lake rows: kind, actor, time, point, and the ids the marts need.
 
     Only rows with a readable ``event.datetime`` are kept.  The actor is the
     message author, the reacting user or the subscriber, by event type; a
-    message to a channel is a ``channel_message``.
+    message to a channel is a ``channel_message``.  Columns of ``keep`` stay as they are.
     """
     e = F.col("event")
     etype = F.col("event_type")
@@ -87,17 +87,17 @@ def lake_events(events: DataFrame) -> DataFrame:
         "lat", "lon",
         e["message_id"].alias("message_id"),
         e["message_to"].alias("message_to"),
-        e["subscription_channel"].alias("subscription_channel"))
+        e["subscription_channel"].alias("subscription_channel"), *keep)
         .where(F.col("event_time").isNotNull()))
 
 
-def event_city(events: DataFrame, places: Places) -> DataFrame:
-    """Located events with the nearest city and its distance."""
-    flat = lake_events(events).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+def event_city(events: DataFrame, places: Places, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Located events with the nearest city and its distance, and the columns of ``keep``."""
+    flat = lake_events(events, keep).where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
     return places.attach(flat, "lat", "lon", "__c").select(
         "event_type", "kind", "user_id", "event_time", "lat", "lon", "message_id", "message_to",
         "subscription_channel", F.col("__c.id").alias("city_id"), F.col("__c.city").alias("city"),
-        F.col("__c.timezone").alias("timezone"), F.col("__c.distance_km").alias("distance_km"))
+        F.col("__c.timezone").alias("timezone"), F.col("__c.distance_km").alias("distance_km"), *keep)
 
 
 # --------------------------------------------------------------------------- users
@@ -169,9 +169,13 @@ def zone_activity_mart(placed: DataFrame) -> DataFrame:
                           F.when(F.col("kind") == CHANNEL_MESSAGE, F.lit("message"))
                            .otherwise(F.col("kind")).alias("kind"))
                   .unionByName(firsts))
-    weekly = (kinds.groupBy(F.trunc("__d", "month").alias("month"), F.trunc("__d", "week").alias("week"),
-                            F.col("city_id").alias("zone_id"))
-                   .agg(*[F.count_if(F.col("kind") == k).alias(f"week_{k}") for k in ZONE_KINDS]))
+    return zone_mart_of_weeks(kinds.groupBy(
+        F.trunc("__d", "month").alias("month"), F.trunc("__d", "week").alias("week"), F.col("city_id").alias("zone_id"))
+        .agg(*[F.count_if(F.col("kind") == k).alias(f"week_{k}") for k in ZONE_KINDS]))
+
+
+def zone_mart_of_weeks(weekly: DataFrame) -> DataFrame:
+    """The zone mart from the counts (``week_<kind>``) of every month, week and zone."""
     per_month = Window.partitionBy("month", "zone_id")
     with_month = weekly.select("*", *[F.sum(f"week_{k}").over(per_month).alias(f"month_{k}")
                                       for k in ZONE_KINDS])

@@ -300,6 +300,7 @@ class ShippingTables:
         self.agreements = table_path(root, "shipping", "shipping_agreement")
         self.info = table_path(root, "shipping", "shipping_info")
         self.info_repeats = table_path(root, "shipping", "shipping_info_repeats")
+        self.info_all = table_path(root, "shipping", "shipping_info_with_repeats")
         self.status = table_path(root, "shipping", "shipping_status")
         self.mart = table_path(root, "shipping", "shipping_datamart")
 
@@ -392,6 +393,18 @@ def run_shipping_mart_from_wide_log(spark: SparkSession, folder: str) -> DataFra
     return shipping_mart_from_wide_log(_log(spark, folder))
 
 
+def write_normalised(spark: SparkSession, log: DataFrame, t: ShippingTables) -> tuple[DataFrame, ...]:
+    """Store the log as five tables, repeated shipments included; return them in the mart's order."""
+    shipments, countries, transfers, agreements = write_lookups(spark, pinned(shipment_descriptions(log)), t)
+    return (overwrite(shipments, t.info_all), overwrite(shipping_status(log), t.status), countries, transfers,
+            agreements)
+
+
+def run_shipping_mart_over_normalised_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The shipping mart from the five stored tables alone, after they were written from the log."""
+    return shipping_datamart(*write_normalised(spark, _log(spark, folder), ShippingTables(warehouse_root(spark, folder))))
+
+
 def run_vendor_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor shares over the shipping mart, computed from the wide log.
 
