@@ -50,7 +50,7 @@ def test_exact_copies_and_archives_match_their_sql(spark, size):
     assert sorted(map(tuple, copies.collect())) == rows_of_sql(folder, "documents", "exact_copies.sql")
     records = web_archive.run_archive_round_trip(spark, folder)
     assert records.where("not intact").count() == 0
-    found = [tuple(r)[:5] for r in records.collect()]
+    found = [tuple(r) for r in records.collect()]
     assert sorted(found) == rows_of_sql(folder, "pages", "web_archive.sql")
 
 
