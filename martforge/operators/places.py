@@ -1,14 +1,11 @@
-"""Nearest place for every point, without a join or a shuffle.
+"""Nearest place for every point.
 
-The places (a city list) are read once, checked against a size bound and
-embedded in the plan as constants, so placing points needs no exchange,
-whatever the skew of the points.  Candidates are ranked by the dot product of
-unit vectors, which grows as the great-circle distance shrinks: each point
-costs four trigonometric calls and three multiply-adds per place, instead of a
-haversine per place.  The exact haversine distance is then computed once, to
-the chosen place.  For short lists the ranking is unrolled into expressions
-compiled into the scan's generated code; longer lists use a literal array.
-Lists beyond the bound are refused rather than silently slowed down.
+A short list of places (a city list) is embedded in the plan as constants, so placing
+points needs no exchange, whatever the skew of the points.  Candidates are ranked by the
+dot product of unit vectors, which grows as the great-circle distance shrinks: each point
+costs four trigonometric calls and three multiply-adds per place, instead of a haversine
+per place.  The exact haversine distance is then computed once, to the chosen place.
+Longer lists, of any length, are searched through a spatial index with the same results.
 """
 
 from __future__ import annotations
@@ -19,25 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.geo import haversine_km
+from martforge.operators.place_index import PlaceIndex
 
-MAX_PLACES = 5_000
-# Up to this many places the ranking is unrolled into generated code.
+# Up to this many places are constants of the plan, compiled into its generated code.
 UNROLL_PLACES = 256
 
 
-class TooManyPlaces(ValueError):
-    """The place list is longer than the bound the constant-embedding plan allows."""
-
-
 class Places:
-    """A bounded list of located places, embedded as constants in the plans that use it."""
+    """Located places, ready to be looked up from the points of any table."""
 
     def __init__(self, places: DataFrame, id_col: str, lat_col: str, lon_col: str,
-                 extra: list[str] = (), max_places: int = MAX_PLACES):
+                 extra: list[str] = (), unroll: int = UNROLL_PLACES):
         located = places.where(F.col(lat_col).isNotNull() & F.col(lon_col).isNotNull())
-        rows = located.select(id_col, lat_col, lon_col, *extra).orderBy(id_col).limit(max_places + 1).collect()
-        if len(rows) > max_places:
-            raise TooManyPlaces(f"more than {max_places} places; partition the places spatially instead")
+        rows = located.select(id_col, lat_col, lon_col, *extra).orderBy(id_col).limit(unroll + 1).collect()
+        self.index = None
+        if len(rows) > unroll:
+            self.index = PlaceIndex(located.select(
+                F.col(id_col).alias("id"), F.col(lat_col).cast("double").alias("lat"),
+                F.col(lon_col).cast("double").alias("lon"), *extra), extra)
+            rows = []
         types = dict(located.dtypes)
         self.id_type = types[id_col]
         self.extra = list(extra)
@@ -59,6 +56,13 @@ class Places:
         tmp = f"__{out}"
         empty = ",".join(["distance_km:double", f"id:{self.id_type}",
                           *[f"{c}:{self.extra_types[c]}" for c in self.extra]])
+        if self.index:
+            place = F.col(tmp)
+            return (self.index.attach(df, lat, lon, tmp)
+                    .withColumn(out, F.when(place.isNotNull(), F.struct(
+                        haversine_km(lat_c, lon_c, place["lat"], place["lon"]).alias("distance_km"),
+                        place["id"].alias("id"), *[place[c].alias(c) for c in self.extra])))
+                    .drop(tmp))
         if not self.rows:
             return df.withColumn(out, F.lit(None).cast(f"struct<{empty}>"))
         phi, lmb = F.radians(lat_c), F.radians(lon_c)
@@ -71,12 +75,7 @@ class Places:
         for r in self.rows:
             p, q = math.radians(r[1]), math.radians(r[2])
             units.append((math.cos(p) * math.cos(q), math.cos(p) * math.sin(q), math.sin(p)))
-        if len(self.rows) <= UNROLL_PLACES:
-            dots = F.array(*[x * F.lit(ux) + y * F.lit(uy) + z * F.lit(uz) for ux, uy, uz in units])
-        else:
-            unit_array = F.array(*[F.struct(F.lit(ux).alias("ux"), F.lit(uy).alias("uy"), F.lit(uz).alias("uz"))
-                                   for ux, uy, uz in units])
-            dots = F.transform(unit_array, lambda u: x * u["ux"] + y * u["uy"] + z * u["uz"])
+        dots = F.array(*[x * F.lit(ux) + y * F.lit(uy) + z * F.lit(uz) for ux, uy, uz in units])
         ranked = with_unit.withColumn(f"{tmp}_dots", F.when(located, dots))
         d = F.col(f"{tmp}_dots")
         # Places are ordered by id, so the first position of the largest dot

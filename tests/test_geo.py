@@ -6,12 +6,13 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from martforge.functions.geo import haversine_km
 from martforge.functions.time import utc_to_local
-from martforge.operators import places as places_mod
+from martforge.operators import place_index
 from martforge.operators.places import Places
 from martforge.operators.proximity import pairs_within_km
 from martforge.plans import geo
@@ -67,17 +68,42 @@ def test_nearest_place_prefers_closer_then_smaller_id(spark):
     assert got == [2, 1, None, 1]
 
 
-def test_unrolled_and_array_search_agree(spark, monkeypatch):
+def test_constants_and_index_agree(spark):
     cities = spark.createDataFrame([(i, -40.0 + (i * 7) % 30, 110.0 + (i * 13) % 45, f"c{i}") for i in range(40)]
                                    + [(99, -30.0, 120.0, "dup"), (98, -30.0, 120.0, "dup2")],
                                    "id int, lat double, lon double, name string")
     pts = spark.range(500).select((F.rand(3) * 40 - 45).alias("lat"), (F.rand(4) * 50 + 105).alias("lon"))
     pts = pts.union(spark.createDataFrame([(-30.0, 120.0)], "lat double, lon double"))
     unrolled = Places(cities, "id", "lat", "lon", ["name"]).attach(pts, "lat", "lon", "u")
-    monkeypatch.setattr(places_mod, "UNROLL_PLACES", 1)
-    rows = Places(cities, "id", "lat", "lon", ["name"]).attach(unrolled, "lat", "lon", "a").collect()
-    assert all(r.u == r.a for r in rows)
-    assert rows[-1].u.id == 98 and rows[-1].u.name == "dup2"
+    rows = Places(cities, "id", "lat", "lon", ["name"], unroll=1).attach(unrolled, "lat", "lon", "a").collect()
+    assert len(rows) == 501 and all(r.u == r.a for r in rows)
+    at_double = next(r for r in rows if (r.lat, r.lon) == (-30.0, 120.0))
+    assert at_double.u.id == 98 and at_double.u.name == "dup2"
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_nearest_of_6000_places_equals_brute_force(spark, monkeypatch, broadcast):
+    """Half the places crowd into one town, the rest are spread over the globe, poles and date line included."""
+    if not broadcast:
+        monkeypatch.setattr(place_index, "BROADCAST_CANDIDATES", 0)
+    rng = np.random.default_rng(3)
+    lat = np.concatenate([rng.normal(48.1, 0.02, 3000), np.degrees(np.arcsin(rng.uniform(-1, 1, 2998))), [90, -90]])
+    lon = np.concatenate([rng.normal(11.5, 0.02, 3000), rng.uniform(-180, 180, 3000)])
+    places = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(zip(lat, lon))],
+                                   "id long, lat double, lon double")
+    p_lat = np.concatenate([rng.normal(48.1, 0.05, 300), np.degrees(np.arcsin(rng.uniform(-1, 1, 300))), [0, 89.9]])
+    p_lon = np.concatenate([rng.normal(11.5, 0.05, 300), rng.uniform(-180, 180, 300), [180, 0]])
+    points = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(p_lat, p_lon))]
+    odd_points = [(-1, None, 1.0), (-2, float("nan"), 1.0)]
+    found = {r.n: r.at for r in Places(places, "id", "lat", "lon").attach(
+        spark.createDataFrame(points + odd_points, "n long, lat double, lon double"), "lat", "lon", "at").collect()}
+    assert len(found) == len(points) + 2 and found[-1] is None and found[-2] is None
+    phi, lmb = np.radians(lat), np.radians(lon)
+    for n, a, b in points:
+        h = (np.sin((phi - np.radians(a)) / 2) ** 2
+             + np.cos(phi) * np.cos(np.radians(a)) * np.sin((lmb - np.radians(b)) / 2) ** 2)
+        assert found[n].id == h.argmin()
+        assert found[n].distance_km == pytest.approx(2 * 6371 * np.arcsin(np.sqrt(h.min())), abs=1e-3)
 
 
 def _brute_pairs(points, km):
