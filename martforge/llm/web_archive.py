@@ -1,10 +1,11 @@
 """WARC archives in which repeated payloads are stored once.
 
-Only record headers are grouped by payload digest.  The record with the smallest
-id keeps the payload as a ``response``; the others become ``revisit`` records that
-refer to it.  Records are written by Spark's text writer, whose line separator is
-the blank lines that end a WARC record, so archives land in any storage that
-Spark reaches.
+Only record headers are shuffled by payload digest.  The record with the smallest id keeps
+the payload as a ``response``; the others become ``revisit`` records that refer to it and
+are written from their headers alone.  Payloads meet the decision under their page's own
+id, so copies of one payload, however many, never gather in one task.  Records are written
+by Spark's text writer, whose line separator is the blank lines that end a WARC record, so
+archives land in any storage that Spark reaches.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from martforge.llm.common import shared_folder, whole_text
 
 SMALLEST_SHARED = 100
+#: An archive file is read whole by one task, so its number of records is bounded.
+RECORDS_PER_FILE = 20_000
 END_OF_LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = ("page_id long, record_type string, refers_to long, payload_bytes long, "
@@ -27,22 +30,22 @@ RECORDS = ("page_id long, record_type string, refers_to long, payload_bytes long
 
 
 def resolve_revisits(pages: DataFrame, smallest: int = SMALLEST_SHARED) -> DataFrame:
-    """``page_id``, ``url``, ``payload``, ``digest``, ``refers_to`` of every page.
+    """One record per page: ``page_id``, ``url``, ``payload``, ``payload_bytes``, ``digest``, ``refers_to``.
 
     ``refers_to`` is the smallest ``page_id`` with the same payload where that is
-    another page, and NULL for payloads below ``smallest`` bytes.  A page without
-    ``page_id`` is never referred to and never refers.
+    another page, and NULL for payloads below ``smallest`` bytes; records that refer to
+    another have no ``payload``.  A page without ``page_id`` is never referred to and never
+    refers.  Rows that repeat a page stay, each as a record of its own.
     """
-    payload = pages.select("page_id", "url", whole_text("html").alias("payload"))
-    payload = payload.withColumn("digest", F.sha2("payload", 256))
-    headers = pages.select("page_id", whole_text("html").alias("payload"))
-    firsts = (headers.where((F.octet_length("payload") >= smallest) & F.col("page_id").isNotNull())
-              .groupBy(F.sha2("payload", 256).alias("digest"))
-              .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("copies"))
-              .where(F.col("copies") > 1))
-    return (payload.join(firsts, "digest", "left")
-            .withColumn("refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first")))
-            .drop("first", "copies"))
+    whole = (pages.select("page_id", "url", whole_text("html").alias("payload"))
+             .withColumn("payload_bytes", F.octet_length("payload"))
+             .withColumn("digest", F.sha2("payload", 256)))
+    headers = whole.drop("payload").where((F.col("payload_bytes") >= smallest) & F.col("page_id").isNotNull())
+    firsts = headers.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
+    revisits = (headers.join(firsts.where("last > refers_to").drop("last"), "digest")
+                .where("page_id > refers_to"))
+    responses = whole.join(revisits.select("page_id", "digest"), ["page_id", "digest"], "left_anti")
+    return responses.unionByName(revisits, allowMissingColumns=True)
 
 
 def _uri(page_id: Column) -> Column:
@@ -53,7 +56,7 @@ def record_text(date: str) -> Column:
     """The WARC/1.1 record of a row of :func:`resolve_revisits`, without its closing blank lines."""
     revisit = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END_OF_LINE}Content-Type: text/html; charset=utf-8"
-                          f"{END_OF_LINE}Content-Length: "), F.octet_length("payload").cast("string"),
+                          f"{END_OF_LINE}Content-Length: "), F.col("payload_bytes").cast("string"),
                     F.lit(END_OF_LINE * 2))
     block = F.when(revisit, http).otherwise(F.concat(http, "payload"))
     url = F.regexp_replace(F.coalesce("url", F.lit("about:blank")), r"\p{Cntrl}", "")
@@ -78,7 +81,8 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     one compressed stream.
     """
     records = resolve_revisits(pages).select(record_text(date).alias("value"))
-    records.write.option("lineSep", END_OF_LINE * 2).option("compression", compression).text(path)
+    (records.write.option("lineSep", END_OF_LINE * 2).option("compression", compression)
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 _HEADER = re.compile(rb"([A-Za-z-]+): ?(.*)")
@@ -123,10 +127,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def with_originals(records: DataFrame) -> DataFrame:
-    """Give revisit records the payload size and state of the response they refer to."""
-    originals = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("original_bytes"),
-        F.col("intact").alias("original_intact"), F.col("payload_digest"))
+    """Give revisit records the payload size and state of the response they refer to.
+
+    Of responses that repeat a page with the same payload one stands for all, so every
+    record gives one row.
+    """
+    originals = (records.where("record_type = 'response' AND page_id IS NOT NULL")
+                 .groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
+                 .agg(F.max("payload_bytes").alias("original_bytes"), F.min("intact").alias("original_intact")))
     return (records.join(originals, ["refers_to", "payload_digest"], "left")
             .select("page_id", F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"),
                     "payload_digest", "record_type", "refers_to",

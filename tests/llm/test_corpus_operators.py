@@ -81,6 +81,26 @@ def test_archives_keep_payloads_that_look_like_records(spark, odd_docs):
         assert found[8]["refers_to"] == 7 and found[4]["record_type"] == "response"
 
 
+def test_repeated_pages_give_one_record_each(spark):
+    from martforge.llm.common import shared_folder
+
+    body = "b" * 150
+    rows = [(1, "http://a/", body), (1, "http://a/", body), (1, "http://a/", "c" * 150), (2, None, body),
+            (3, "http://a/", "c" * 150), (4, "", None), (None, "http://b/", body), (5, "http://a/", "b" * 99),
+            (6, "http://a/", "b" * 99)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for some, known in ((pages, [
+            (None, 150, "response", None), (1, 150, "response", None), (1, 150, "response", None),
+            (1, 150, "response", None), (2, 150, "revisit", 1), (3, 150, "revisit", 1), (4, 0, "response", None),
+            (5, 99, "response", None), (6, 99, "response", None)]), (pages.limit(0), [])):
+        path = shared_folder(spark, "test-archives")
+        web_archive.write_archives(some, path)
+        found = web_archive.with_originals(web_archive.read_archives(spark, path))
+        assert found.where("not intact").count() == 0
+        found = found.select("page_id", "payload_bytes", "record_type", "refers_to").collect()
+        assert sorted(map(tuple, found), key=lambda r: r[0] or 0) == known
+
+
 def test_byte_bpe_equals_tiktoken_and_decodes(odd_docs, no_docs):
     path = tokenizer_file(byte_bpe.RANK_FILE)
     known = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=byte_bpe.read_ranks(path), special_tokens={})
