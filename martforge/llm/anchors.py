@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martforge.llm.common import ambiguous_ids
 from martforge.llm.text_arrays import mixed, portions
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -196,14 +197,18 @@ def repeated_spans(texts: DataFrame, rule: Passages,
             .mapInPandas(settle_groups, SPANS))
 
 
-def gathered_spans(spans: DataFrame) -> DataFrame:
-    """One row per document with the array ``spans`` of (start, stop) found in it."""
-    return spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+def gathered_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """One row per document with the array ``spans`` of (start, stop) found in it.
+
+    Ids that ``texts`` gives to different texts are left out: their spans can't be told apart.
+    """
+    return (spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+            .join(ambiguous_ids(texts), "doc_id", "left_anti"))
 
 
 def with_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
     """``texts`` with the array ``spans`` found in each, NULL where there is none."""
-    return texts.join(gathered_spans(spans), "doc_id", "left")
+    return texts.join(gathered_spans(texts, spans), "doc_id", "left")
 
 
 def merged_spans(spans) -> list[tuple[int, int]]:

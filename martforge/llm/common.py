@@ -26,6 +26,16 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", whole_text().alias("text"))
 
 
+def ambiguous_ids(docs: DataFrame) -> DataFrame:
+    """Every ``doc_id`` that stands for more than one text.
+
+    What is found out about one of these texts must not be applied to the others.
+    """
+    text = F.xxhash64(whole_text())
+    return (docs.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+            .where("low < high").select("doc_id"))
+
+
 def shared_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder name in the storage that all executors and the driver share."""
     return f"{checkpoint_dir(spark)}/{purpose}-{uuid.uuid4().hex}"

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.common import read_documents, texts_of
+from martforge.llm.common import ambiguous_ids, read_documents, texts_of
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
@@ -38,8 +38,12 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 
 def keep_first_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the copies that :func:`exact_copies` marks as dropped."""
-    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id")
+    """``docs`` without the copies that :func:`exact_copies` marks as dropped.
+
+    Different texts under one ``doc_id`` all stay, so that no text is lost.
+    """
+    dropped = exact_copies(docs).where(~F.col("kept")).select("doc_id").join(
+        ambiguous_ids(docs), "doc_id", "left_anti")
     return docs.join(dropped, "doc_id", "left_anti")
 
 

@@ -66,7 +66,8 @@ def remove_repeated_bytes(docs: DataFrame, rule: Passages = REPEATED_BYTES) -> D
     and are judged on the input.  ``kept`` holds the remaining UTF-8 bytes, and
     ``n_spans`` counts the removed runs.  NULL texts count as empty.  Rows without a
     ``doc_id`` are left whole and do not count as earlier copies; rows that repeat a
-    ``doc_id`` and text count as one document.
+    ``doc_id`` and text count as one document.  Different texts under one ``doc_id`` are
+    left whole.
     """
     texts = texts_of(docs)
 
@@ -91,7 +92,7 @@ def remove_repeated_bytes(docs: DataFrame, rule: Passages = REPEATED_BYTES) -> D
 def cut_repeated_bytes(docs: DataFrame, rule: Passages = REPEATED_BYTES) -> DataFrame:
     """``docs`` with repeated windows cut out of ``text``, and ``n_chars`` counted anew if there.
 
-    Every row and column stays.  A character of which only some bytes are repeated
+    Every row and column stays; different texts under one ``doc_id`` stay whole.  A character of which only some bytes are repeated
     goes as a whole.  Texts that were NULL become empty.
     """
     @F.pandas_udf("string")
@@ -105,7 +106,8 @@ def cut_repeated_bytes(docs: DataFrame, rule: Passages = REPEATED_BYTES) -> Data
             out.append("".join([*kept, raw[at:].decode(errors="ignore")]))
         return pd.Series(out, dtype=object)
 
-    found = gathered_spans(repeated_spans(texts_of(docs), rule, window_classes))
+    texts = texts_of(docs)
+    found = gathered_spans(texts, repeated_spans(texts, rule, window_classes))
     left = (docs.join(found.withColumnRenamed("spans", "_repeated"), "doc_id", "left")
             .withColumn("text", cut(whole_text(), "_repeated")))
     if "n_chars" in docs.columns:

@@ -58,6 +58,7 @@ def remove_repeated_words(docs: DataFrame, rule: Passages = REPEATED_WORDS) -> D
     judged on the input.  ``kept`` holds the remaining words joined by single spaces.
     NULL texts have no words.  Rows without a ``doc_id`` are left whole and do not
     count as occurrences; rows that repeat a ``doc_id`` and text count as one document.
+    Different texts under one ``doc_id`` are left whole.
     """
     texts = texts_of(docs)
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.common import materialise, read_documents, texts_of
+from martforge.llm.common import ambiguous_ids, materialise, read_documents, texts_of
 from martforge.llm.components import components
 from martforge.llm.text_arrays import mixed, portions, shingles
 
@@ -268,8 +268,12 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
 
 
 def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with only the first document of every class of similar documents."""
-    dropped = similar_documents(docs, threshold).where("doc_id <> class_id").select("doc_id")
+    """``docs`` with only the first document of every class of similar documents.
+
+    Rows without a ``doc_id`` stay, and so do different texts under one ``doc_id``.
+    """
+    dropped = similar_documents(docs, threshold).where("doc_id <> class_id").select("doc_id").join(
+        ambiguous_ids(docs), "doc_id", "left_anti")
     return docs.join(dropped, "doc_id", "left_anti")
 
 

@@ -211,6 +211,18 @@ def test_repeated_words_equal_brute_force(odd_docs, no_docs):
     assert repeated_words.remove_repeated_words(no_docs).count() == 0
 
 
+def test_no_text_is_lost_when_an_id_repeats(spark):
+    one, other = words(31, 90), words(32, 90)
+    docs = spark.createDataFrame([(1, one), (2, one), (2, other), (3, other), (4, one)], "doc_id long, text string")
+    cut = repeated_bytes.cut_repeated_bytes(docs)
+    assert sorted(map(tuple, cut.collect())) == sorted([(1, one), (2, one), (2, other), (3, ""), (4, "")])
+    left = repeated_words.remove_repeated_words(docs).select("doc_id", "kept")
+    assert sorted(map(tuple, left.collect())) == sorted([(1, ""), (2, one), (2, other), (3, ""), (4, "")])
+    for keep in (exact_copies.keep_first_copies, similar_sets.keep_one_of_each_class):
+        kept = {tuple(r) for r in keep(docs).collect()}
+        assert {(1, one), (2, other)} <= kept and (4, one) not in kept
+
+
 def shingle_set(text: str) -> set:
     split = re.findall(r"[^\x20\x09-\x0D]+", text)
     return {tuple(split[k:k + 5]) for k in range(max(1, len(split) - 4))} if split else set()
