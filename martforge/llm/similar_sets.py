@@ -184,16 +184,16 @@ def _placed(keyed: DataFrame, known: DataFrame) -> DataFrame:
 
 def _split_again(members: DataFrame, spare: DataFrame) -> DataFrame:
     """New buckets (``doc_id``, ``key``) of ``members``: each bucket is split on one more shared token."""
-    choice = F.pmod("group", F.lit(CHOICES))
-    return (members.join(spare, "doc_id").where(F.pmod("token", F.lit(CHOICES)) == choice)
-            .select("doc_id", F.xxhash64("group", "token").alias("key")))
+    chosen = F.filter("spare", lambda token: F.pmod(token, F.lit(CHOICES)) == F.pmod("group", F.lit(CHOICES)))
+    return (members.join(spare, "doc_id").select("doc_id", "group", F.explode(chosen).alias("token"))
+            .select("doc_id", F.xxhash64("group", "token").alias("key")).distinct())
 
 
 def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: float,
             spare: DataFrame | None = None) -> DataFrame:
     """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet.
 
-    With ``spare`` tokens (``doc_id``, ``token``) large buckets are split first.
+    With ``spare`` tokens (``doc_id`` and an array ``spare``) large buckets are split first.
     """
     def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, component, linked in _compared(batches, threshold):
@@ -254,8 +254,8 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     # Of different texts under one doc_id, always the same one is compared.
     sets = split.groupBy("doc_id").agg(F.max_by("tokens", "same").alias("tokens"))
     links = materialise(_verified(nearest, sets, threshold))
-    spare = split.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("spare").alias("token")).distinct()
-    joined = _joined(keyed.select("doc_id", "key"), components(links), sets, threshold, spare)
+    joined = _joined(keyed.select("doc_id", "key"), components(links), sets, threshold,
+                     split.select("doc_id", "spare"))
     links = materialise(links.unionAll(joined).distinct())
     classes = materialise(components(links).select(F.col("node").alias("first"), "component"))
     copies = members.where("doc_id = first").groupBy("first").agg(F.max("copies").alias("copies"))

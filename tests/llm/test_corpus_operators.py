@@ -273,6 +273,20 @@ def test_copies_among_many_documents_with_one_passage(spark, monkeypatch):
     assert {r["n_links"] for r in found.values()} == {1}
 
 
+def test_splitting_large_buckets_again_reads_the_documents_once(spark, monkeypatch):
+    """Each round joins its members with their stored tokens; the table of first documents is not built again."""
+    monkeypatch.setattr(similar_sets, "BLOCK", 8)
+    given = []
+    split_again = similar_sets._split_again
+    monkeypatch.setattr(similar_sets, "_split_again",
+                        lambda members, spare: given.append(spare) or split_again(members, spare))
+    passage = words(5, 60)
+    docs = spark.createDataFrame([(k, f"{words(3000 + k, 90)} {passage}") for k in range(120)],
+                                 "doc_id long, text string")
+    similar_sets.similar_documents(docs)
+    assert given and all("Join" not in df._jdf.queryExecution().optimizedPlan().toString() for df in given)
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 200), (300, 200)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
