@@ -189,6 +189,14 @@ def _split_again(members: DataFrame, spare: DataFrame) -> DataFrame:
             .select("doc_id", F.xxhash64("group", "token").alias("key")).distinct())
 
 
+def _without_repeats(buckets: DataFrame) -> DataFrame:
+    """``buckets`` (``group``, ``doc_id``) with one of those that have the same members."""
+    one = (buckets.groupBy("group").agg(F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"),
+                                        F.count(F.lit(1)).alias("size"))
+           .groupBy("members", "size").agg(F.min("group").alias("group")))
+    return buckets.join(one.select("group"), "group")
+
+
 def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: float,
             spare: DataFrame | None = None) -> DataFrame:
     """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet.
@@ -210,7 +218,7 @@ def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: floa
         placed = _placed(_split_again(placed.where("large"), spare), known)
         buckets = buckets.unionAll(placed.where("NOT large"))
     buckets = buckets.unionAll(placed.where("large")).drop("large")
-    return _meetings(buckets, sets).mapInPandas(join, "a long, b long").distinct()
+    return _meetings(materialise(_without_repeats(buckets)), sets).mapInPandas(join, "a long, b long").distinct()
 
 
 def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import sys
 from collections import Counter
 
 import duckdb
@@ -273,6 +274,13 @@ def test_copies_among_many_documents_with_one_passage(spark, monkeypatch):
     assert {r["n_links"] for r in found.values()} == {1}
 
 
+def test_buckets_with_the_same_members_are_compared_once(spark):
+    members = {1: [5, 6], 2: [5, 6], 3: [5, 7], 4: [5, 6, 7], 5: [5, 5, 6], 6: [6, 5]}
+    buckets = spark.createDataFrame([(g, d) for g, ids in members.items() for d in ids], "group long, doc_id long")
+    left = similar_sets._without_repeats(buckets).collect()
+    assert sorted(map(tuple, left)) == sorted((g, d) for g in (1, 3, 4, 5) for d in members[g])
+
+
 def test_splitting_large_buckets_again_reads_the_documents_once(spark, monkeypatch):
     """Each round joins its members with their stored tokens; the table of first documents is not built again."""
     monkeypatch.setattr(similar_sets, "BLOCK", 8)
@@ -287,6 +295,14 @@ def test_splitting_large_buckets_again_reads_the_documents_once(spark, monkeypat
     assert given and all("Join" not in df._jdf.queryExecution().optimizedPlan().toString() for df in given)
 
 
+def test_components_of_stars_need_no_steps(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(sys.modules[components.__module__], "materialise", lambda df: steps.append(df) or df)
+    found = components(spark.createDataFrame([(k, k % 3) for k in range(3, 30)], "a long, b long")).collect()
+    assert dict(map(tuple, found)) == {k: k % 3 for k in range(30)}
+    assert len(steps) == 1
+
+
 def test_components_of_a_long_chain(spark):
     links = [(k, k + 1) for k in range(60)] + [(100, 200), (300, 200)]
     found = components(spark.createDataFrame(links, "a long, b long")).collect()
