@@ -27,9 +27,10 @@ END_OF_DOCUMENT = 0
 #: Lengths are fitted in this many steps, so the number of patterns stays near STEPS ** 2 / 12.
 STEPS = 128
 #: Characters of words whose ids a worker remembers, before it starts anew.
-_CACHED = 4_000_000
-#: Signs that often end a word, and a control character that separates words.
-_ENDS = ",.;:!?"
+_CACHED = 8_000_000
+#: Signs that often end a word, the last Latin letter, and a control character that separates words.
+_ENDS = ",.;:!?#$%&*"
+_LATIN = "\u024f"
 _MARK = "\x01"
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -55,7 +56,7 @@ def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
     """Ids of each word, encoded in groups with a control character between the words."""
     mark = tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
     groups = [f" {_MARK} ".join(words[at:at + 64]) + f" {_MARK}" for at in range(0, len(words), 64)]
-    for encoded in tokenizer.encode_batch(groups, add_special_tokens=False):
+    for encoded in tokenizer.encode_batch_fast(groups, add_special_tokens=False):
         ids = np.array(encoded.ids, "<u4")
         start, raw = 0, ids.tobytes()
         for end in (4 * np.flatnonzero(ids == mark)).tolist():
@@ -66,19 +67,24 @@ def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
 def _learn(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
     """Add the ids of ``words`` to ``known``.
 
-    The vocabulary never joins letters or digits with punctuation, so a sign that ends
-    a word is encoded apart, and the word is learned once for all signs after it.  Only
-    ASCII is split so: other letters can turn into a letter and a mark, which joins the sign.
+    The vocabulary never joins letters or digits with punctuation, so signs that end a
+    word are encoded apart, and the word is learned once for all signs after it.  Only
+    after Latin letters: others can turn into a letter and a mark, which joins the signs.
     """
-    ended = [word for word in words
-             if word[-1:] in _ENDS and word[-2:-1].isalnum() and word[-2:].isascii()]
-    alone = words.difference(ended).union(word[:-1] for word in ended).union(_ENDS).difference(known)
+    ended = [(word, word[:size], word[size:])
+             for word, size in [(word, len(word.rstrip(_ENDS))) for word in words if word[-1:] in _ENDS]
+             if size and word[size - 1].isalnum() and word[size - 1] <= _LATIN and word[size - 1] != "\u0130"]
+    alone = words.difference([word for word, _, _ in ended])
+    for _, stem, signs in ended:
+        alone.add(stem)
+        alone.add(signs)
+    alone = [word for word in alone if word not in known]
     marked = [word for word in alone if _MARK in word]
-    plain = list(alone.difference(marked))
+    plain = [word for word in alone if _MARK not in word] if marked else alone
     known.update(zip(plain, _ids_of_words(plain, tokenizer)))
     for word in marked:
         known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-    known.update([(word, known[word[:-1]] + known[word[-1]]) for word in ended])
+    known.update([(word, known[stem] + known[signs]) for word, stem, signs in ended])
 
 
 def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
@@ -89,7 +95,7 @@ def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
         if known.characters > _CACHED:
             known.clear()
             known.characters = 0
-        new = set().union(*words).difference(known)
+        new = {word for some in words for word in some if word not in known}
         known.characters += sum(map(len, new))
         _learn(new, tokenizer, known)
         for some in words:

@@ -137,6 +137,21 @@ def test_words_learned_apart_give_the_ids_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in known]
 
 
+def test_a_word_is_encoded_once_for_all_signs_after_it(monkeypatch):
+    encoded = []
+    ids_of_words = packing._ids_of_words
+    monkeypatch.setattr(packing, "_ids_of_words",
+                        lambda words, tokenizer: encoded.extend(words) or ids_of_words(words, tokenizer))
+    known = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER_FILE))
+    letters = [chr(c) for c in range(0x30, 0x250) if chr(c).isalnum()]
+    # Made up for the test: every Latin letter and digit with several endings.
+    words = {f"xy{letter}{signs}" for letter in letters for signs in ("", ".", "$$$", ",%%%", "?!")}
+    found = {}
+    packing._learn(words, known, found)
+    assert all(np.frombuffer(found[w], "<u4").tolist() == known.encode(w, add_special_tokens=False).ids for w in words)
+    assert len(encoded) < len(letters) + 20
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [7], [0, 1, 255, 256, 2 ** 31, 2 ** 32 - 1]])
 def test_packed_token_sets_come_back_whole(numbers):
     stored = similar_sets.packed(np.array(numbers, "<u4"))
