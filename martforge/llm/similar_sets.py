@@ -10,13 +10,14 @@ First every set is compared with the smallest member that most of its buckets ha
 That connects most of a group of near copies, however large, with one comparison per
 member.  Buckets whose members are still apart are split on further shared tokens until
 they are small, which parts documents that only share a passage.  Then all members of a
-bucket are compared with each other, and at last all members of a class, to count the
-links of every text.  Both compare a block of members with a block at a time, so a group
-that no splitting makes small is many small steps.
+bucket that are not connected yet are compared with each other, and at last all members of
+a class, to count the links of every text.  Both compare a block of members with a block at
+a time, so a group that no splitting makes small is many small steps.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import zlib
 from collections.abc import Iterable, Iterator
@@ -39,6 +40,8 @@ SPLITS = 3
 CHOICES = 8
 #: Members of a bucket or class that meet another such block of it in one step.
 BLOCK = 256
+#: Members of a large bucket that meet all its blocks, so that near copies in different blocks get connected.
+GUIDES = 16
 _SEEDS = mixed(np.arange(1, RUNS + 1, dtype=np.uint64))
 
 
@@ -143,14 +146,33 @@ def common_tokens(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
-def _meetings(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Members of ``groups`` (``group``, ``doc_id``, ``value``), so that each two blocks of a group meet once."""
+def _in_own_block(groups: DataFrame) -> DataFrame:
+    """Each member of ``groups`` in one block of its group, and about ``GUIDES`` of a group in all its blocks."""
     blocks = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    meeting = ["group", "low", "high"]
+    guide = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * max(1, BLOCK // GUIDES)) == 0
+    own = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return (groups.join(blocks, "group")
+            .withColumn("block", F.explode(F.when(guide, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+                                           .otherwise(own)))
+            .withColumn("other", F.col("block")))
+
+
+def _in_every_block(groups: DataFrame) -> DataFrame:
+    """Members of ``groups`` dealt so that each two blocks of a group meet once, but no two of ``settled`` members."""
+    blocks = groups.groupBy("group").agg(F.ceil(F.count_if(~F.col("settled")) / BLOCK).alias("open"),
+                                         F.ceil(F.count_if("settled") / BLOCK).alias("closed"))
+    place, nothing = F.xxhash64("doc_id"), F.lit(0).cast("long")
     return (groups.join(blocks, "group")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-            .join(sets, "doc_id")
+            .withColumn("block", F.when(F.col("settled"), F.col("open") + F.pmod(place, F.greatest("closed", F.lit(1))))
+                        .otherwise(F.pmod(place, F.greatest("open", F.lit(1)))))
+            .withColumn("other", F.explode(F.sequence(
+                nothing, F.col("open") + F.when(F.col("settled"), nothing).otherwise(F.col("closed")) - 1))))
+
+
+def _meetings(dealt: DataFrame, sets: DataFrame) -> DataFrame:
+    """Members (``group``, ``doc_id``, ``value``) of ``block`` with their token sets, next to those of the ``other``."""
+    meeting = ["group", "low", "high"]
+    return (dealt.join(sets, "doc_id")
             .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
                     "block", "doc_id", "value", "tokens")
             .repartition(*meeting).sortWithinPartitions(*meeting))
@@ -172,21 +194,38 @@ def _compared(batches: Iterable[pd.DataFrame],
         yield np.array(ids), np.array(values), linked
 
 
+def _apart(members: DataFrame) -> DataFrame:
+    """``members`` of buckets (``group``) with at least two components (``value``), and whether one is ``large``."""
+    apart = (members.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"),
+                                          (F.count(F.lit(1)) > BLOCK).alias("large"))
+             .where("low < high").select("group", "large"))
+    return materialise(members.join(apart, "group"))
+
+
 def _placed(keyed: DataFrame, known: DataFrame) -> DataFrame:
     """Members of buckets with at least two ``known`` components, and whether the bucket is ``large``."""
-    placed = (keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select(F.col("key").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("value")))
-    apart = (placed.groupBy("group").agg(F.min("value").alias("low"), F.max("value").alias("high"),
-                                         (F.count(F.lit(1)) > BLOCK).alias("large"))
-             .where("low < high").select("group", "large"))
-    return materialise(placed.join(apart, "group"))
+    return _apart(keyed.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                  .select(F.col("key").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("value")))
 
 
 def _split_again(members: DataFrame, spare: DataFrame) -> DataFrame:
-    """New buckets (``doc_id``, ``key``) of ``members``: each bucket is split on one more shared token."""
+    """``members`` of large buckets in new ones, split on up to ``SPLITS`` more shared tokens until they are small.
+
+    Every document is joined with its stored tokens once, however many buckets and splits it is in.
+    """
     chosen = F.filter("spare", lambda token: F.pmod(token, F.lit(CHOICES)) == F.pmod("group", F.lit(CHOICES)))
-    return (members.join(spare, "doc_id").select("doc_id", "group", F.explode(chosen).alias("token"))
-            .select("doc_id", F.xxhash64("group", "token").alias("key")).distinct())
+    large = materialise(members.groupBy("doc_id").agg(F.collect_set(F.struct("group", "value")).alias("buckets"))
+                        .join(spare, "doc_id")).select("doc_id", "spare", F.inline("buckets"))
+    parts = []
+    for _ in range(SPLITS):
+        placed = _apart(large.select("doc_id", "value", "spare", "group", F.explode(chosen).alias("token"))
+                        .select(F.xxhash64("group", "token").alias("group"), "doc_id", "value", "spare"))
+        parts.append(placed.where("NOT large"))
+        large = placed.where("large").drop("large")
+        if large.isEmpty():
+            break
+    parts.append(placed.where("large"))
+    return functools.reduce(DataFrame.unionAll, parts).select("group", "doc_id", "value", "large").distinct()
 
 
 def _without_repeats(buckets: DataFrame) -> DataFrame:
@@ -202,6 +241,8 @@ def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: floa
     """Links (a, b) inside buckets between ``known`` components: one for each two of them that meet.
 
     With ``spare`` tokens (``doc_id`` and an array ``spare``) large buckets are split first.
+    In buckets that stay large, each member first meets one block and a few guides, which
+    connects most near copies.  Then only members outside the largest component meet all others.
     """
     def join(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for ids, component, linked in _compared(batches, threshold):
@@ -210,15 +251,18 @@ def _joined(keyed: DataFrame, known: DataFrame, sets: DataFrame, threshold: floa
                 _, one = np.unique(np.column_stack([component[a], component[b]]), axis=0, return_index=True)
                 yield pd.DataFrame({"a": ids[a[one]], "b": ids[b[one]]})
 
-    placed = _placed(keyed, known)
-    buckets = placed.where("NOT large")
-    for _ in range(SPLITS if spare is not None else 0):
-        if placed.where("large").isEmpty():
-            break
-        placed = _placed(_split_again(placed.where("large"), spare), known)
-        buckets = buckets.unionAll(placed.where("NOT large"))
-    buckets = buckets.unionAll(placed.where("large")).drop("large")
-    return _meetings(materialise(_without_repeats(buckets)), sets).mapInPandas(join, "a long, b long").distinct()
+    buckets = _placed(keyed, known)
+    if spare is not None and not buckets.where("large").isEmpty():
+        buckets = buckets.where("NOT large").unionByName(_split_again(buckets.where("large"), spare))
+    buckets = materialise(_without_repeats(buckets))
+    links = materialise(_meetings(_in_own_block(buckets), sets).mapInPandas(join, "a long, b long").distinct())
+    large = buckets.where("large").select("doc_id", F.col("group").alias("key"))
+    if large.isEmpty():
+        return links
+    left = _placed(large, components(links.unionAll(known.select("node", "component"))))
+    most = left.groupBy("group").agg(F.mode("value").alias("most"))
+    left = left.join(most, "group").withColumn("settled", F.col("value") == F.col("most"))
+    return links.unionAll(_meetings(_in_every_block(left), sets).mapInPandas(join, "a long, b long"))
 
 
 def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -231,8 +275,8 @@ def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
             yield pd.DataFrame({"first": ids, "links": linked @ copies})
 
     groups = classes.select(F.col("component").alias("group"), F.col("first").alias("doc_id"),
-                            F.col("copies").alias("value"))
-    return (_meetings(groups, sets).mapInPandas(count, "first long, links long")
+                            F.col("copies").alias("value"), F.lit(False).alias("settled"))
+    return (_meetings(_in_every_block(groups), sets).mapInPandas(count, "first long, links long")
             .groupBy("first").agg(F.sum("links").alias("links")))
 
 

@@ -278,6 +278,27 @@ def test_near_copies_are_found_in_a_large_bucket(spark):
     assert {tuple(r) for r in found} == {(k + 1, k) for k in range(0, 600, 2)}
 
 
+def test_comparisons_of_near_copies_grow_with_their_number(spark, monkeypatch):
+    """Members of one large bucket that meet others: twice as many near copies need about twice as many."""
+    monkeypatch.setattr(similar_sets, "BLOCK", 16)
+    met = []
+    meetings = similar_sets._meetings
+    monkeypatch.setattr(similar_sets, "_meetings", lambda members, sets: met.append(
+        meetings(members, sets).count()) or meetings(members, sets))
+    base = words(9, 300).split(" ")
+    nothing = spark.createDataFrame([], "node long, component long")
+    for size in (150, 300):
+        texts = [" ".join(base[:k] + ["x"] + base[k + 1:]) for k in range(size)]
+        sets = spark.createDataFrame(
+            [(k, similar_sets.packed(np.unique((s >> np.uint64(32)).astype("<u4"))))
+             for k, s in enumerate(shingles(texts))], "doc_id long, tokens binary")
+        met.append(0)
+        links = similar_sets._joined(spark.range(size).selectExpr("id AS doc_id", "7L AS key"), nothing, sets, 0.8)
+        assert {r["component"] for r in components(links).collect()} == {0}
+    half = met.index(0, 1)
+    assert sum(met[half:]) < 3 * sum(met[:half]) < 3 * 4 * 150
+
+
 def test_copies_among_many_documents_with_one_passage(spark, monkeypatch):
     """400 documents share a third of their text; each has one near copy, which splitting must not lose."""
     monkeypatch.setattr(similar_sets, "BLOCK", 32)
