@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -32,6 +33,9 @@ _CACHED = 8_000_000
 _ENDS = ",.;:!?#$%&*"
 _LATIN = "\u024f"
 _MARK = "\x01"
+_PAUSES = ",.;:!?"
+#: A pause before a space that does not follow a plain Latin letter, a digit or a space.
+_JOINED_PAUSE = re.compile(f"[^A-Za-z0-9 \u00df-\u00f6\u00f8-\u00ff][{_PAUSES}] ")
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, first_rank long, slots long, first_sequence long, offset long"
@@ -64,12 +68,28 @@ def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
             start = end + 4
 
 
+def _for_letters(tokenizer):
+    """``tokenizer`` without its normal forms and patterns, which change nothing in lower-case Latin letters."""
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    plain = Tokenizer(tokenizer.model)
+    plain.pre_tokenizer = pre_tokenizers.Sequence([
+        pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    return plain
+
+
+def _only_latin(word: str) -> bool:
+    """Whether ``word`` has Latin letters only, each of them with one lower-case letter."""
+    return word.isalpha() and (word.isascii() or max(word) <= _LATIN and "\u0130" not in word)
+
+
 def _learn(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
     """Add the ids of ``words`` to ``known``.
 
     The vocabulary never joins letters or digits with punctuation, so signs that end a
     word are encoded apart, and the word is learned once for all signs after it.  Only
     after Latin letters: others can turn into a letter and a mark, which joins the signs.
+    Words of Latin letters alone, most of all, only need their lower case before they are merged.
     """
     ended = [(word, word[:size], word[size:])
              for word, size in [(word, len(word.rstrip(_ENDS))) for word in words if word[-1:] in _ENDS]
@@ -78,24 +98,36 @@ def _learn(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
     for _, stem, signs in ended:
         alone.add(stem)
         alone.add(signs)
-    alone = [word for word in alone if word not in known]
+    alone = alone.difference(known)
+    letters = list(filter(_only_latin, alone))
+    known.update(zip(letters, _ids_of_words([word.lower() for word in letters], _for_letters(tokenizer))))
+    alone.difference_update(letters)
     marked = [word for word in alone if _MARK in word]
-    plain = [word for word in alone if _MARK not in word] if marked else alone
+    plain = [word for word in alone if _MARK not in word] if marked else list(alone)
     known.update(zip(plain, _ids_of_words(plain, tokenizer)))
     for word in marked:
         known[word] = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
     known.update([(word, known[stem] + known[signs]) for word, stem, signs in ended])
 
 
+def _words(text: str) -> list[str]:
+    """The words of ``text``, most of them without the pause that follows, which always has ids of its own."""
+    text = text.replace("\n", " ")
+    if not _JOINED_PAUSE.search(text):
+        for pause in _PAUSES:
+            text = text.replace(f"{pause} ", f" {pause} ")
+    return text.split(" ")
+
+
 def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
     """Ids of each text.  The vocabulary never joins words, so each distinct word is encoded once."""
     tokenizer, known = _tokenizer(definition)
     for start in range(0, len(texts), 256):
-        words = [text.replace("\n", " ").split(" ") for text in texts[start:start + 256]]
+        words = list(map(_words, texts[start:start + 256]))
         if known.characters > _CACHED:
             known.clear()
             known.characters = 0
-        new = {word for some in words for word in some if word not in known}
+        new = set().union(*words).difference(known)
         known.characters += sum(map(len, new))
         _learn(new, tokenizer, known)
         for some in words:

@@ -130,7 +130,8 @@ def test_words_learned_apart_give_the_ids_of_whole_texts():
     path = tokenizer_file(packing.TOKENIZER_FILE)
     # Made up for the test: signs after letters, marks and signs, and the separating control character.
     texts = TEXTS + ["It's, x's. THE END!! a., b,. é, ΣΑΣ. İ, 12, ½, क़, x\t,y\r\n e.", " , . a",
-                     "a\x01b \x01 \x01\x01, x\x01."]
+                     "a\x01b \x01 \x01\x01, x\x01.", "one, two. Thé: é; it's! 5? , . x", "a., b", "a_, b", "e\u0301, İ. b",
+                     ", a", "a,\u0301 b, \u0301c. d"]
     with open(path, encoding="utf-8") as source:
         found = list(packing._encode(texts, source.read()))
     known = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
@@ -152,6 +153,19 @@ def test_a_word_is_encoded_once_for_all_signs_after_it(monkeypatch):
     assert len(encoded) < len(letters) + 20
 
 
+def test_words_of_letters_are_encoded_without_patterns(monkeypatch):
+    encoded = []
+    ids_of_words = packing._ids_of_words
+    monkeypatch.setattr(packing, "_ids_of_words", lambda words, tokenizer: encoded.append(
+        (tokenizer.normalizer, sorted(words))) or ids_of_words(words, tokenizer))
+    known = Tokenizer.from_file(tokenizer_file(packing.TOKENIZER_FILE))
+    words = {"Thé", "plain", "\u0130x", "it's", "a1", "ΣΑΣ", "e\u0301"}
+    found = {}
+    packing._learn(words, known, found)
+    assert [some for normal, some in encoded if normal is None] == [["plain", "thé"]]
+    assert all(np.frombuffer(found[w], "<u4").tolist() == known.encode(w, add_special_tokens=False).ids for w in words)
+
+
 @pytest.mark.parametrize("numbers", [[], [0], [7], [0, 1, 255, 256, 2 ** 31, 2 ** 32 - 1]])
 def test_packed_token_sets_come_back_whole(numbers):
     stored = similar_sets.packed(np.array(numbers, "<u4"))
