@@ -313,6 +313,16 @@ def test_comparisons_of_near_copies_grow_with_their_number(spark, monkeypatch):
     assert sum(met[half:]) < 3 * sum(met[:half]) < 3 * 4 * 150
 
 
+def test_connected_members_meet_only_those_that_are_not(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BLOCK", 16)
+    groups = spark.range(320).selectExpr("7L AS group", "id AS doc_id", "id AS value", "id >= 8 AS settled")
+    dealt = [(r["doc_id"], r["block"], r["other"]) for r in similar_sets._in_every_block(groups).collect()]
+    assert sorted(i for i, _, _ in dealt if i >= 8) == list(range(8, 320))
+    block = {i: b for i, b, _ in dealt}
+    assert all({other for i, _, other in dealt if i == k} == set(range(21)) for k in range(8))
+    assert {block[k] for k in range(8)} == {0} and {other for i, _, other in dealt if i >= 8} == {0}
+
+
 def test_copies_among_many_documents_with_one_passage(spark, monkeypatch):
     """400 documents share a third of their text; each has one near copy, which splitting must not lose."""
     monkeypatch.setattr(similar_sets, "BLOCK", 32)
