@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -54,8 +56,26 @@ def stored(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
     return df.sparkSession.read.schema(df.schema).parquet(path), path
 
 
+@contextmanager
+def stored_by(df: DataFrame, column: str, purpose: str) -> Iterator[DataFrame]:
+    """``df`` as a table that is dealt by ``column``, so that joins on it do not move its rows again.
+
+    The table lasts as long as the ``with`` block; what is needed later has to be computed inside.
+    """
+    spark = df.sparkSession
+    path, name = shared_folder(spark, purpose), f"{purpose}_{uuid.uuid4().hex}"
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        (df.repartition(parts, column).write.format("parquet").bucketBy(parts, column)
+         .option("path", path).saveAsTable(name))
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        discard(spark, path)
+
+
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a folder that :func:`stored` has written in this run."""
+    """Delete a folder that :func:`stored` or :func:`stored_by` has written in this run."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.llm.common import ambiguous_ids, materialise, read_documents, texts_of
+from martforge.llm.common import ambiguous_ids, materialise, read_documents, stored_by, texts_of
 from martforge.llm.components import components
 from martforge.llm.text_arrays import mixed, portions, shingles
 
@@ -280,29 +280,21 @@ def _counted(classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
             .groupBy("first").agg(F.sum("links").alias("links")))
 
 
-def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The class of similar documents that each document belongs to.
-
-    Columns: ``doc_id``, ``class_id`` (smallest ``doc_id`` of the class),
-    ``class_size`` and ``n_links``: the number of other documents that it is linked
-    to.  Documents are linked if the Jaccard similarity of their sets of five-word shingles is at least ``threshold``;
-    classes join what links connect.  Texts without words (empty or NULL) form one
-    class.  Rows without a ``doc_id`` are left out.
-    """
-    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
-    split = materialise(_bucketed(texts))
+def _classes(split: DataFrame, threshold: float) -> DataFrame:
+    """The result of :func:`similar_documents` from stored token sets, which it does not refer to."""
     same = ["same", "same_too"]
     firsts = split.groupBy(*same).agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies"))
     members = materialise(split.select("doc_id", *same).join(firsts, same).drop(*same))
     heads = members.where("doc_id = first").select("doc_id").distinct()
-    keyed = split.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+    # Dealt by key once, for the ends of every bucket and for the join with them.
+    keyed = (split.join(heads, "doc_id", "left_semi").select("doc_id", F.explode("keys").alias("key"))
+             .repartition("key"))
     ends = (keyed.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
             .where("low < high"))
     keyed = materialise(keyed.join(ends, "key").select("doc_id", "key", "low"))
     nearest = keyed.where("doc_id > low").groupBy(F.col("doc_id").alias("a")).agg(
         F.mode("low", True).alias("b"))
 
-    # Both joins of a check use this distribution by doc_id, so token sets move once for each check.
     # Of different texts under one doc_id, always the same one is compared.
     sets = split.groupBy("doc_id").agg(F.max_by("tokens", "same").alias("tokens"))
     links = materialise(_verified(nearest, sets, threshold))
@@ -311,7 +303,7 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     links = materialise(links.unionAll(joined).distinct())
     classes = materialise(components(links).select(F.col("node").alias("first"), "component"))
     copies = members.where("doc_id = first").groupBy("first").agg(F.max("copies").alias("copies"))
-    degrees = _counted(classes.join(copies, "first"), sets, threshold)
+    degrees = materialise(_counted(classes.join(copies, "first"), sets, threshold))
     placed = (members.join(classes, "first", "left").join(degrees, "first", "left")
               .select("doc_id", F.coalesce("component", "first").alias("class_id"),
                       (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")))
@@ -319,6 +311,21 @@ def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFram
     return placed.join(sizes, "class_id").select("doc_id", "class_id", "class_size", "n_links")
 
 
+def similar_documents(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The class of similar documents that each document belongs to.
+
+    Columns: ``doc_id``, ``class_id`` (smallest ``doc_id`` of the class),
+    ``class_size`` and ``n_links``: the number of other documents that it is linked
+    to.  Documents are linked if the Jaccard similarity of their sets of five-word shingles is at least ``threshold``;
+    classes join what links connect.  Texts without words (empty or NULL) form one
+    class.  Rows without a ``doc_id`` are left out.
+    """
+    texts = texts_of(docs).where(F.col("doc_id").isNotNull())
+    # Token sets are by far the largest columns: they move to their doc_id once, for all joins that follow.
+    with stored_by(_bucketed(texts), "doc_id", "token_sets") as split:
+        return _classes(split, threshold)
+
+
 def keep_one_of_each_class(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with only the first document of every class of similar documents.
 

@@ -172,6 +172,17 @@ def test_packed_token_sets_come_back_whole(numbers):
     assert similar_sets.unpacked(stored).tolist() == numbers
 
 
+def test_token_sets_move_to_their_document_once(spark, odd_docs, monkeypatch):
+    plans, verified = [], similar_sets._verified
+    monkeypatch.setattr(similar_sets, "_verified", lambda pairs, sets, threshold: plans.append(
+        sets._jdf.queryExecution().executedPlan().toString()) or verified(pairs, sets, threshold))
+    before = {t.name for t in spark.catalog.listTables()}
+    found = similar_sets.similar_documents(odd_docs)
+    assert len(plans) == 1 and "max_by" in plans[0] and "Exchange" not in plans[0]
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert found.count() == odd_docs.where("doc_id IS NOT NULL").count()
+
+
 def test_packing_plan_is_near_the_lower_bound():
     rng = np.random.default_rng(1)
     lengths = np.minimum(rng.lognormal(6.3, 0.9, 40_000).astype(int) + 1, 2048)
