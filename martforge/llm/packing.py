@@ -34,6 +34,8 @@ _ENDS = ",.;:!?#$%&*"
 _LATIN = "\u024f"
 _MARK = "\x01"
 _PAUSES = ",.;:!?"
+#: Bytes that are no printable Latin-1 character have letters of their own in the vocabulary.
+_BYTE_LETTERS = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 #: A pause before a space that does not follow a plain Latin letter, a digit or a space.
 _JOINED_PAUSE = re.compile(f"[^A-Za-z0-9 \u00df-\u00f6\u00f8-\u00ff][{_PAUSES}] ")
 
@@ -56,10 +58,19 @@ def _tokenizer(definition: str):
     return Tokenizer.from_str(definition), _Known()
 
 
+def _in_bytes(word: str) -> str:
+    """The UTF-8 bytes of ``word`` as the letters that stand for them in the vocabulary."""
+    return word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+
+
 def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
     """Ids of each word, encoded in groups with a control character between the words."""
-    mark = tokenizer.encode(_MARK, add_special_tokens=False).ids[0]
-    groups = [f" {_MARK} ".join(words[at:at + 64]) + f" {_MARK}" for at in range(0, len(words), 64)]
+    between = _MARK
+    if tokenizer.normalizer is None:
+        between = _in_bytes(_MARK)
+        words = [word if word.isascii() else _in_bytes(word) for word in words]
+    mark = tokenizer.encode(between, add_special_tokens=False).ids[0]
+    groups = [f" {between} ".join(words[at:at + 64]) + f" {between}" for at in range(0, len(words), 64)]
     for encoded in tokenizer.encode_batch_fast(groups, add_special_tokens=False):
         ids = np.array(encoded.ids, "<u4")
         start, raw = 0, ids.tobytes()
@@ -69,12 +80,11 @@ def _ids_of_words(words: list[str], tokenizer) -> Iterator[bytes]:
 
 
 def _for_letters(tokenizer):
-    """``tokenizer`` without its normal forms and patterns, which change nothing in lower-case Latin letters."""
+    """``tokenizer`` for lower-case Latin letters as ``_in_bytes`` writes them: it only merges, nothing else changes them."""
     from tokenizers import Tokenizer, pre_tokenizers
 
     plain = Tokenizer(tokenizer.model)
-    plain.pre_tokenizer = pre_tokenizers.Sequence([
-        pre_tokenizers.CharDelimiterSplit(" "), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    plain.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
     return plain
 
 
@@ -98,7 +108,7 @@ def _learn(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
     for _, stem, signs in ended:
         alone.add(stem)
         alone.add(signs)
-    alone = alone.difference(known)
+    alone = {word for word in alone if word not in known}
     letters = list(filter(_only_latin, alone))
     known.update(zip(letters, _ids_of_words([word.lower() for word in letters], _for_letters(tokenizer))))
     alone.difference_update(letters)
@@ -110,9 +120,19 @@ def _learn(words: set[str], tokenizer, known: dict[str, bytes]) -> None:
     known.update([(word, known[stem] + known[signs]) for word, stem, signs in ended])
 
 
+def _lowered(text: str) -> str:
+    """``text`` in lower case if it is all Latin-1, where this changes no ids, so that fewer words differ."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    # Special tokens such as <|endoftext|> are only those written in lower case.
+    return text if "<|" in text else text.lower()
+
+
 def _words(text: str) -> list[str]:
     """The words of ``text``, most of them without the pause that follows, which always has ids of its own."""
-    text = text.replace("\n", " ")
+    text = _lowered(text).replace("\n", " ")
     if not _JOINED_PAUSE.search(text):
         for pause in _PAUSES:
             text = text.replace(f"{pause} ", f" {pause} ")
@@ -127,11 +147,15 @@ def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
         if known.characters > _CACHED:
             known.clear()
             known.characters = 0
-        new = set().union(*words).difference(known)
+        # The few words of these texts are found faster in a small table than among all known ones.
+        distinct = list(set().union(*words))
+        own = dict(zip(distinct, map(known.get, distinct)))
+        new = {word for word, ids in own.items() if ids is None}
         known.characters += sum(map(len, new))
         _learn(new, tokenizer, known)
+        own.update([(word, known[word]) for word in new])
         for some in words:
-            yield b"".join(map(known.__getitem__, some))
+            yield b"".join(map(own.__getitem__, some))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_LENGTH) -> DataFrame:

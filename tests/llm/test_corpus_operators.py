@@ -172,6 +172,22 @@ def test_packed_token_sets_come_back_whole(numbers):
     assert similar_sets.unpacked(stored).tolist() == numbers
 
 
+def test_words_are_encoded_once_for_all_their_cases(monkeypatch):
+    encoded = []
+    ids_of_words = packing._ids_of_words
+    monkeypatch.setattr(packing, "_ids_of_words",
+                        lambda words, tokenizer: encoded.extend(words) or ids_of_words(words, tokenizer))
+    path = tokenizer_file(packing.TOKENIZER_FILE)
+    # Made up for the test: words in several cases, and a special token that only counts in lower case.
+    texts = ["Casewordé caseWORDÉ, CASEWORDÉ", "casewordé µß ÀÞÿ", "THE <|ENDOFTEXT|> x<|endoftext|>", "J\u030c I\u0307 É’S"]
+    packing._tokenizer.cache_clear()
+    with open(path, encoding="utf-8") as source:
+        found = list(packing._encode(texts, source.read()))
+    known = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in known]
+    assert encoded.count("casewordé") == 1
+
+
 def test_token_sets_move_to_their_document_once(spark, odd_docs, monkeypatch):
     plans, verified = [], similar_sets._verified
     monkeypatch.setattr(similar_sets, "_verified", lambda pairs, sets, threshold: plans.append(
