sales_export_files_load: parse every exported line once

Symptom: Loading CSV exports took thousands of CPU seconds a GB, nearly all of it in splitting lines into fields.
Evidence: Spark moved the filters on the reject reason below the parsing, so the plan split a line up to 69 times to test it, and did so once for sales and once for rejects. These two stages took 45 of 61 task seconds in the four largest stages over 2,063 files.
Fix: Parsed lines are stored once and both tables are filled from them. What depends on a file's header alone is worked out once per file instead of once per line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 573 -> 251 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.07 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 2518 -> 484 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.36 GB, longest task 152 -> 25 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 634 -> 266 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.07 GB, longest task 33 -> 7 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from martforge.operators.latest import first_per_key
 from martforge.plans.sales import DEFAULT_STATUS, REFUNDED, STAGED_COLS, staged_sales
-from martforge.session import warehouse_root
+from martforge.session import pinned, warehouse_root
 from martforge.sources.tables import fitted, read_table, table_path
 from martforge.sources.versions import extend, overwrite_partitions, read_current, replace_partition
 
@@ -47,19 +47,27 @@ def _fields(record: Column) -> Column:
 
 
 def export_lines(files: DataFrame) -> DataFrame:
-    """The sales lines of CSV files (``file_id``, ``content``), typed, each with a ``reason`` if it is bad."""
-    records = F.filter(F.regexp_extract_all("content", F.lit(RECORD), F.lit(1)), lambda r: r != "")
-    lines = (files.select("file_id", records.alias("records"))
-             .select("file_id", _fields(F.get("records", F.lit(0))).alias("header"), F.posexplode("records"))
-             .where("pos > 0").select("file_id", F.col("pos").alias("line"), F.col("col").alias("raw"), "header",
-                                      _fields(F.col("col")).alias("fields")))
+    """The sales lines of CSV files (``file_id``, ``content``), typed, each with a ``reason`` if it is bad.
+
+    Store the lines before filtering them by what was parsed: Spark moves such a filter below
+    the parsing, where it parses a line anew for every value it looks at.
+    """
     columns = StructType.fromDDL(SALE_SCHEMA).fields
     required = F.array(*[F.lit(c.name) for c in columns if c.name != "status"])
-    texts = {c.name: F.get("fields", F.array_position("header", F.lit(c.name)).cast("int") - 1) for c in columns}
-    texts["status"] = F.when(~F.array_contains("header", F.lit("status")), F.lit(DEFAULT_STATUS)).otherwise(
-        texts["status"])
-    named = lines.select("file_id", "line", "raw", F.size(F.array_except(required, "header")).alias("missing"),
-                         (F.size("header") != F.size("fields")).alias("uneven"),
+    records = F.filter(F.regexp_extract_all("content", F.lit(RECORD), F.lit(1)), lambda r: r != "")
+    headers = (files.select("file_id", records.alias("records"))
+               .select("file_id", "records", _fields(F.get("records", F.lit(0))).alias("header"))
+               .select("file_id", "records", F.size("header").alias("width"),
+                       F.size(F.array_except(required, "header")).alias("missing"),
+                       (~F.array_contains("header", F.lit("status"))).alias("no_status"),
+                       *[F.array_position("header", F.lit(c.name)).cast("int").alias(f"{c.name}_at") for c in columns]))
+    # An inner explode would split every file once more, to leave out empty ones first.
+    lines = (headers.select(*[c for c in headers.columns if c != "records"],
+                            F.posexplode_outer("records").alias("line", "raw"))
+             .where("line > 0").withColumn("fields", _fields(F.col("raw"))))
+    texts = {c.name: F.get("fields", F.col(f"{c.name}_at") - 1) for c in columns}
+    texts["status"] = F.when(F.col("no_status"), F.lit(DEFAULT_STATUS)).otherwise(texts["status"])
+    named = lines.select("file_id", "line", "raw", "missing", (F.col("width") != F.size("fields")).alias("uneven"),
                          *[text.alias(f"{name}_text") for name, text in texts.items()])
     reason = F.when(F.col("missing") > 0, "file lacks a column").when(F.col("uneven"), "wrong number of fields")
     reason = reason.when(F.col("id_text").isNull(), "no id")
@@ -78,7 +86,8 @@ def stage_exports(spark: SparkSession, files: DataFrame, root: str) -> DataFrame
     Of lines with one id the first of the smallest file is taken.  Files are expected in the
     order of their ids; those loaded before change nothing.
     """
-    lines = export_lines(files)
+    # Both tables come from one parse; only bad lines are needed as they were written.
+    lines = pinned(export_lines(files).withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))))
     bad = lines.where("reason IS NOT NULL").select("file_id", "line", "raw", "reason")
     extend(spark, table_path(root, "staging", "sales_export_rejects"), REJECT_SCHEMA,
            lambda known: bad.join(known.select("file_id", "line"), ["file_id", "line"], "left_anti"))

@@ -11,6 +11,7 @@ import tempfile
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.plans import delivery_pages, mart_versions, sales, sales_exports
 from martforge.plans.sql import reference_sql
@@ -78,6 +79,30 @@ def test_csv_lines_of_every_kind(spark):
         'A, "b"\r\nc', None, Decimal("7.01"), "shipped")
 
 
+def test_each_export_is_parsed_once_for_sales_and_rejects(spark, tmp_path):
+    """Made-up files: no text, no lines, a header field without a name, an id that repeats, and a bad line."""
+    head = "id,date_time,city_id,city_name,customer_id,first_name,last_name,item_id,item_name,quantity,payment_amount"
+    sale = "2022-05-01 10:00:00,3,a,4,b,c,5,d,6"
+    files = [(1, None), (2, ""), (3, head), (4, f"{head}\n1,{sale},7\n1,{sale},8\nx,{sale},9"),
+             (5, f"{head},\n1,{sale},10,\n2,{sale},11,y"), (6, f"{head},status\n3,{sale},12,\n4,{sale},,refunded")]
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    exports = spark.createDataFrame(files, "file_id long, content string").withColumn(
+        "content", counted.asNondeterministic()("content"))
+    staged = sales_exports.stage_exports(spark, exports, str(tmp_path))
+    assert read.value == len(files)
+    assert sorted((r.id, r.file_id, str(r.payment_amount), r.status) for r in staged.collect()) == [
+        (1, 4, "7.00", "shipped"), (2, 5, "11.00", None), (3, 6, "12.00", None), (4, 6, "None", "refunded")]
+    rejects = read_current(spark, table_path(str(tmp_path), "staging", "sales_export_rejects"))
+    assert [tuple(r) for r in rejects.select("file_id", "line", "raw", "reason").collect()] == [
+        (4, 3, f"x,{sale},9", "bad id")]
+
+
 def test_history_holds_both_sources_and_reloads_change_nothing(spark, sf0001):
     folder = shutil.copytree(sf0001, os.path.join(tempfile.mkdtemp(prefix="history-"), "tables"))
     first = spark_rows(sales_exports.run_sales_history_load(spark, folder))
