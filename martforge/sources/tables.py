sales_history_load: do not search typed sales for values that do not fit

Symptom: Loading the sales history sorted and shuffled the whole sales log twice, and read the staged exports twice.
Evidence: The second pass only looked for rows to reject, and found none, since all columns had the types of the history table already. In a local profile it took 7 of 145 CPU seconds for the log alone.
Fix: Only columns that change their type are checked. If there are none, Spark knows that there are no rejects and reads nothing for them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1043 -> 516 s, shuffle 0.64 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.23 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3255 -> 884 s, shuffle 3.82 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.27 GB, longest task 160 -> 19 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 762 -> 470 s, shuffle 0.63 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.22 GB, longest task 34 -> 7 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -44,12 +44,13 @@ def fitted(df: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
     columns are left out.  A row with a value that its column's type cannot hold is
     rejected: ``raw`` is the row as JSON, ``reason`` names its first such column.
     """
-    fields = StructType.fromDDL(schema).fields
+    fields, types = StructType.fromDDL(schema).fields, {f.name: f.dataType for f in df.schema}
     casts = {f.name: F.col(f.name).try_cast(f.dataType) if f.name in df.columns
              else F.lit(None).cast(f.dataType) for f in fields}
+    # Values that have their column's type already always fit; if all have, Spark need not look for rejects.
     reason = F.coalesce(F.lit(None).cast("string"),
                         *[F.when(F.col(f.name).isNotNull() & casts[f.name].isNull(), F.lit(f.name))
-                          for f in fields if f.name in df.columns])
+                          for f in fields if types.get(f.name, f.dataType) != f.dataType])
     return (df.where(reason.isNull()).select(*[cast.alias(name) for name, cast in casts.items()]),
             df.where(reason.isNotNull()).select(
                 F.to_json(F.struct(*df.columns)).alias("raw"), F.concat(F.lit("does not fit: "), reason).alias("reason")))

@@ -81,6 +81,19 @@ def test_typed_rows_fit_by_name_and_others_are_rejected(spark):
     assert [r.reason for r in rejects.collect()] == ["does not fit: n", "does not fit: v"]
 
 
+def test_rows_of_the_right_types_are_not_searched_for_rejects(spark, tmp_path):
+    schema = "n int, v decimal(5,2), late date"
+    rows = [(1, Decimal("2.30"), None), (None, None, None), (1, Decimal("2.30"), None)]
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "typed"))
+    df = spark.read.parquet(str(tmp_path / "typed"))
+    good, rejects = fitted(df, schema)
+    assert sorted(map(tuple, good.collect()), key=str) == sorted(rows, key=str)
+    assert rejects.columns == ["raw", "reason"] and rejects.count() == 0
+    assert "Scan parquet" not in explain(rejects)
+    good, rejects = fitted(df, "n int, v decimal(2,1), late date")
+    assert good.count() == 3 and rejects.count() == 0 and "Scan parquet" in explain(rejects)
+
+
 def test_tables_are_read_by_layer_and_stay_as_read(spark, tmp_path):
     path = table_path(str(tmp_path), "stg", "things")
     assert versions.read_current(spark, path, "k int").count() == 0
