op2_sequence_packing: split texts and gather word ids with Arrow

Symptom: Packing spent over 90 % of its CPU time in Python, in the step that turns texts into token ids.
Evidence: A profile of that step over 53 MB of text showed that, besides encoding new words, most time went into splitting texts into Python strings and looking up each of 9.4 million words, though only 2.4 million differ within their group of texts.
Fix: Arrow's built-in functions split the texts, number the distinct words of each group and put the ids of each text together. Python looks up only the distinct words.
Effect: at 0.6 GB of input CPU 455 -> 313 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 3130 -> 2468 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 73 -> 52 s, peak JVM execution memory of a task 89 -> 89 MB; with hot keys, at 0.6 GB of input CPU 257 -> 241 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -17,6 +17,8 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -130,32 +132,34 @@ def _lowered(text: str) -> str:
     return text if "<|" in text else text.lower()
 
 
-def _words(text: str) -> list[str]:
-    """The words of ``text``, most of them without the pause that follows, which always has ids of its own."""
+def _spaced(text: str) -> str:
+    """``text`` with spaces between its words and, mostly, before pauses, which always have ids of their own."""
     text = _lowered(text).replace("\n", " ")
     if not _JOINED_PAUSE.search(text):
         for pause in _PAUSES:
             text = text.replace(f"{pause} ", f" {pause} ")
-    return text.split(" ")
+    return text
 
 
 def _encode(texts: list[str], definition: str) -> Iterator[bytes]:
     """Ids of each text.  The vocabulary never joins words, so each distinct word is encoded once."""
     tokenizer, known = _tokenizer(definition)
     for start in range(0, len(texts), 256):
-        words = list(map(_words, texts[start:start + 256]))
+        spaced = pa.array([_spaced(text) for text in texts[start:start + 256]], pa.large_string())
+        words = pc.split_pattern(spaced, " ")
+        numbered = words.values.dictionary_encode()
+        # Much faster than to_pylist(), which makes an Arrow scalar of every word first.
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
         if known.characters > _CACHED:
             known.clear()
             known.characters = 0
-        # The few words of these texts are found faster in a small table than among all known ones.
-        distinct = list(set().union(*words))
-        own = dict(zip(distinct, map(known.get, distinct)))
-        new = {word for word, ids in own.items() if ids is None}
+        found = list(map(known.get, distinct))
+        new = {word for word, ids in zip(distinct, found) if ids is None}
         known.characters += sum(map(len, new))
         _learn(new, tokenizer, known)
-        own.update([(word, known[word]) for word in new])
-        for some in words:
-            yield b"".join(map(own.__getitem__, some))
+        found = [known[word] if ids is None else ids for word, ids in zip(distinct, found)]
+        ids = pa.array(found, pa.large_binary()).take(numbered.indices)
+        yield from pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, size: int = SEQUENCE_LENGTH) -> DataFrame:

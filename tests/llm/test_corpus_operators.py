@@ -138,6 +138,16 @@ def test_words_learned_apart_give_the_ids_of_whole_texts():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in known]
 
 
+def test_ids_stay_with_their_text_in_groups_of_texts():
+    path = tokenizer_file(packing.TOKENIZER_FILE)
+    # Made up for the test: more texts than are encoded together, many of them empty, equal or only spaces.
+    texts = [" " * (i % 4) + " ".join(["Same", f"word{i % 7}", "", "x\x00y", "\U0001f600"][:i % 6]) for i in range(600)]
+    with open(path, encoding="utf-8") as source:
+        found = list(packing._encode(texts, source.read()))
+    known = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [e.ids for e in known]
+
+
 def test_a_word_is_encoded_once_for_all_signs_after_it(monkeypatch):
     encoded = []
     ids_of_words = packing._ids_of_words
